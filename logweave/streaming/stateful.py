@@ -1,0 +1,128 @@
+"""Per-key state kept across micro-batches with ``applyInPandasWithState``.
+
+Used where the result of a record depends on earlier records of its key in
+a way that built-in streaming aggregates cannot express: per-record running
+values, and moving a key from one group to another.  Each key's rows of a
+batch are concatenated and sorted by the order columns; rows not after the
+stored position (repeated deliveries, or older updates that arrive late) are
+skipped, so a record is never applied twice.  Only the per-key state and the
+current batch are held in memory.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+def _after(pdf: pd.DataFrame, order: list[str], last: tuple | None) -> pd.DataFrame:
+    """Rows strictly after ``last`` in lexicographic ``order``, sorted, without copies."""
+    pdf = pdf.drop_duplicates(subset=order).sort_values(order, kind="mergesort")
+    if last is None:
+        return pdf
+    keys = list(zip(*[pdf[c].tolist() for c in order]))
+    mask = [k > last for k in keys]
+    return pdf[np.array(mask, dtype=bool)] if len(mask) else pdf
+
+
+def running_balances(transactions: DataFrame) -> DataFrame:
+    """Balance after each accepted transaction, per account in (partition, offset) order.
+
+    ``transactions``: key, partition, offset, amount, time_ms.  Output:
+    partition, offset, key, count, amount, time_ms (not yet floored at 0).
+    """
+    out_schema = ("partition int, offset bigint, key string, count bigint, "
+                  "amount bigint, time_ms bigint")
+    state_schema = "count bigint, amount bigint, time_ms bigint, partition int, offset bigint"
+
+    def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        count, amount, tmax, last = 0, 0, None, None
+        if state.exists:
+            count, amount, tmax, lp, lo = state.get
+            last = (lp, lo)
+        pdf = _after(pd.concat(list(pdfs), ignore_index=True), ["partition", "offset"], last)
+        if pdf.empty:
+            return
+        n = np.arange(1, len(pdf) + 1, dtype="int64") + count
+        sums = np.cumsum(pdf["amount"].to_numpy(dtype="int64")) + amount
+        times = pdf["time_ms"].to_numpy(dtype="int64")
+        if tmax is not None:
+            times = np.concatenate([[tmax], times])
+            maxes = np.maximum.accumulate(times)[1:]
+        else:
+            maxes = np.maximum.accumulate(times)
+        state.update((int(n[-1]), int(sums[-1]), int(maxes[-1]),
+                      int(pdf["partition"].iloc[-1]), int(pdf["offset"].iloc[-1])))
+        yield pd.DataFrame({"partition": pdf["partition"].to_numpy(), "offset": pdf["offset"].to_numpy(),
+                            "key": key[0], "count": n, "amount": sums, "time_ms": maxes})
+
+    return transactions.groupBy("key").applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def group_moves(updates: DataFrame, key: str, group: str, order: list[str],
+                order_types: list[str]) -> DataFrame:
+    """Moves of keys between groups: (-1 from the old group, +1 to the new one).
+
+    ``updates`` holds key, group and the order columns.  Each update later
+    than the key's stored one emits step 0 (leave the old group, when there
+    is one) and step 1 (join the new group), with the update's order columns.
+    """
+    order_schema = ", ".join(f"{c} {t}" for c, t in zip(order, order_types))
+    out_schema = f"{order_schema}, step int, {group} string, delta int"
+    state_schema = f"{order_schema}, {group} string"
+
+    def step(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        last, current = None, None
+        if state.exists:
+            stored = state.get
+            last, current = tuple(stored[:-1]), stored[-1]
+        pdf = _after(pd.concat(list(pdfs), ignore_index=True), order, last)
+        if pdf.empty:
+            return
+        groups = pdf[group].tolist()
+        previous = [current] + groups[:-1]
+        rows = []
+        for i, (old, new) in enumerate(zip(previous, groups)):
+            at = [pdf[c].iloc[i] for c in order]
+            if old is not None:
+                rows.append(at + [0, old, -1])
+            rows.append(at + [1, new, 1])
+        state.update(tuple(pdf[c].iloc[-1].item() if hasattr(pdf[c].iloc[-1], "item")
+                           else pdf[c].iloc[-1] for c in order) + (groups[-1],))
+        yield pd.DataFrame(rows, columns=order + ["step", group, "delta"])
+
+    return updates.groupBy(key).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def running_group_counts(moves: DataFrame, group: str, order: list[str],
+                         order_types: list[str]) -> DataFrame:
+    """Each move with its group's count after it, in (order, step) order."""
+    order_schema = ", ".join(f"{c} {t}" for c, t in zip(order, order_types))
+    out_schema = f"{order_schema}, step int, {group} string, count bigint"
+    full_order = order + ["step"]
+
+    def step(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        count, last = 0, None
+        if state.exists:
+            stored = state.get
+            count, last = stored[0], tuple(stored[1:])
+        pdf = _after(pd.concat(list(pdfs), ignore_index=True), full_order, last)
+        if pdf.empty:
+            return
+        counts = np.cumsum(pdf["delta"].to_numpy(dtype="int64")) + count
+        tail = pdf.iloc[-1]
+        state.update((int(counts[-1]),) + tuple(
+            tail[c].item() if hasattr(tail[c], "item") else tail[c] for c in full_order))
+        out = pdf[full_order + [group]].copy()
+        out["count"] = counts
+        yield out[order + ["step", group, "count"]]
+
+    state_schema = f"count bigint, {order_schema}, step int"
+    return moves.groupBy(group).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
