@@ -51,10 +51,13 @@ def count_by_key(df: DataFrame, key: str, name: str = "count") -> DataFrame:
 
 
 def running_count(df: DataFrame, key: str, order: list[str], block: list[Column],
-                  name: str = "count") -> DataFrame:
-    """Changelog of :func:`count_by_key`: each row with its key's count so far."""
+                  name: str = "count", dedupe: bool = False) -> DataFrame:
+    """Changelog of :func:`count_by_key`: each row with its key's count so far.
+
+    ``dedupe`` drops identical rows (repeated deliveries) on the way.
+    """
     return running_scan(df, [key], order, block,
-                        [Measure(name, "count", F.lit(1))])
+                        [Measure(name, "count", F.lit(1))], dedupe=dedupe)
 
 
 def regroup_counts(df: DataFrame, key: str, group: str, order: list[str]) -> DataFrame:

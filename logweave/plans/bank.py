@@ -58,44 +58,86 @@ def ingest_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
         "partition", "offset", "key", "amount", "time", "error")
 
 
-# Balance per account computed by DuckDB from the same table; a test compares it
-# with balance_by_key.  Rejects follow the same rules as decode_transactions.
-BALANCE_BY_KEY_SQL = r"""
+_TRANSACTIONS = r"""
 WITH rec AS (
   SELECT DISTINCT partition, "offset", decode(key) AS key,
-         decode(value) AS v
-  FROM bank_transactions WHERE key IS NOT NULL AND value IS NOT NULL
+         CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS v
+  FROM bank_transactions
 ), j AS (
-  SELECT key, v, try_cast(v AS JSON) AS js FROM rec
+  SELECT *, CASE WHEN json_valid(v) THEN v::JSON END AS js FROM rec
 ), f AS (
-  SELECT key, js,
-         json_type(js) AS jt,
+  SELECT *,
          json_exists(js, '$.amount') AS has_amount,
          json_exists(js, '$.time') AS has_time,
          json_extract_string(js, '$.amount') AS amount_text,
          json_extract_string(js, '$.time') AS time_text
-  FROM j WHERE js IS NOT NULL AND json_type(js) = 'OBJECT'
+  FROM j
 ), n AS (
   SELECT *,
-    regexp_full_match(coalesce(amount_text, ''), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AS numeric,
-    regexp_full_match(coalesce(time_text, ''), '([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2})(:([0-9]{2})(\.([0-9]{1,9}))?)?Z') AS iso
-  FROM f WHERE has_amount AND has_time
-), a AS (
-  SELECT key,
-    CASE WHEN numeric THEN trunc(CAST(amount_text AS DOUBLE)) ELSE 0 END AS amt,
-    CASE WHEN iso THEN try_strptime(regexp_extract(time_text, '^([0-9-]+T[0-9:]+)', 1) ||
+    coalesce(regexp_full_match(amount_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'), false) AS numeric,
+    CASE WHEN regexp_full_match(amount_text, '[+-]?[0-9]+(\.[0-9]*)?') THEN try_cast(regexp_extract(amount_text, '^([+-]?[0-9]+)', 1) AS HUGEINT)
+         WHEN regexp_full_match(amount_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(trunc(CAST(amount_text AS DOUBLE)) AS HUGEINT) END AS trunc_amount,
+    CASE WHEN regexp_full_match(time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?Z') THEN
+      epoch_ms(try_strptime(regexp_extract(time_text, '^([0-9-]+T[0-9]{2}:[0-9]{2}(:[0-9]{2})?)', 1) ||
          CASE WHEN length(regexp_extract(time_text, '^[^T]+T([0-9:]+)', 1)) = 5 THEN ':00' ELSE '' END,
-         '%Y-%m-%dT%H:%M:%S') END AS base,
-    CASE WHEN iso THEN CAST(rpad(coalesce(regexp_extract(time_text, '\.([0-9]+)Z$', 1), ''), 3, '0')[1:3] AS BIGINT) END AS ms
+         '%Y-%m-%dT%H:%M:%S'))
+      + CAST(rpad(coalesce(regexp_extract(time_text, '\.([0-9]+)Z$', 1), ''), 3, '0')[1:3] AS BIGINT) END AS time_ms
+  FROM f
+), e AS (
+  SELECT *, CASE
+    WHEN key IS NULL THEN 'null key'
+    WHEN v IS NULL THEN 'null value'
+    WHEN js IS NULL THEN 'malformed json'
+    WHEN NOT coalesce(has_amount, false) THEN 'no amount field'
+    WHEN NOT coalesce(has_time, false) THEN 'no time field'
+    WHEN numeric AND NOT coalesce(trunc_amount BETWEEN -2147483648 AND 2147483647, false) THEN 'amount beyond 32 bits'
+    WHEN time_ms IS NULL THEN 'invalid time' END AS error
   FROM n
-)
-SELECT key, count(*) AS count, CAST(sum(CAST(amt AS BIGINT)) AS BIGINT) AS amount,
-       greatest(max(epoch_ms(base) + ms), 0) AS time_ms
-FROM a
-WHERE base IS NOT NULL AND amt BETWEEN -2147483648 AND 2147483647
-GROUP BY key
+), tx AS (
+  SELECT partition, "offset", key, error,
+         CASE WHEN error IS NULL THEN CAST(CASE WHEN numeric THEN trunc_amount ELSE 0 END AS BIGINT) END AS amount,
+         CASE WHEN error IS NULL THEN time_ms END AS time_ms
+  FROM e
+), ok AS (SELECT * FROM tx WHERE error IS NULL)
+"""
+
+_ISO_TEXT = r"""CASE WHEN {ms} % 1000 = 0 THEN strftime(make_timestamp({ms} * 1000), '%Y-%m-%dT%H:%M:%SZ')
+     ELSE strftime(make_timestamp({ms} * 1000), '%Y-%m-%dT%H:%M:%S.') || lpad(CAST({ms} % 1000 AS VARCHAR), 3, '0') || 'Z' END"""
+
+# DuckDB SQL computing the same results, used by the tests as an independent
+# check of the decoding rules and the aggregates.
+BALANCE_BY_KEY_SQL = _TRANSACTIONS + r"""
+SELECT key, count(*) AS count, CAST(sum(amount) AS BIGINT) AS amount,
+       greatest(max(time_ms), 0) AS time_ms
+FROM ok GROUP BY key
+"""
+
+INGEST_TRANSACTIONS_SQL = _TRANSACTIONS + r"""
+SELECT partition, "offset", key, amount, make_timestamp(time_ms * 1000) AS time, error FROM tx
 """
 
+BANK_BALANCE_SQL = _TRANSACTIONS + r"""
+, b AS (
+  SELECT key, count(*) AS count, CAST(sum(amount) AS BIGINT) AS amount,
+         greatest(max(time_ms), 0) AS time_ms
+  FROM ok GROUP BY key
+), t AS (SELECT key, count, amount, ISO AS time FROM b)
+SELECT key, count, amount, time,
+       '{"count":' || count || ',"amount":' || amount || ',"time":"' || time || '"}' AS value
+FROM t
+""".replace("ISO", _ISO_TEXT.format(ms="time_ms"))
+
+BANK_BALANCE_CHANGELOG_SQL = _TRANSACTIONS + r"""
+, r AS (
+  SELECT partition, "offset", key,
+         count(*) OVER w AS count, CAST(sum(amount) OVER w AS BIGINT) AS amount,
+         greatest(max(time_ms) OVER w, 0) AS time_ms
+  FROM ok
+  WINDOW w AS (PARTITION BY key ORDER BY partition, "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT partition, "offset", key, count, amount, ISO AS time FROM r
+""".replace("ISO", _ISO_TEXT.format(ms="time_ms"))
+
 
 def balance_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed balances: key, count, amount, time_ms."""
@@ -146,3 +188,36 @@ def publish_schema_envelope(spark: SparkSession, source_dir: str) -> DataFrame:
     table = balance_json(balance_by_key(spark, source_dir))
     records = encode_envelope(table, "key", BALANCE_SCHEMA_FIELDS, name="balance")
     return write_table(records, f"{run_dir(spark, 'publish_schema_envelope')}/topic")
+
+
+# A balance as a fold: the state is (count, amount, time_ms).
+BALANCE_STATE = "count bigint, amount bigint, time_ms bigint"
+
+
+def balance_init() -> tuple:
+    return (0, 0, 0)
+
+
+def balance_step(state: tuple, row: dict) -> tuple:
+    count, amount, time_ms = state
+    return (count + 1, amount + int(row["amount"]), max(time_ms, int(row["time_ms"])))
+
+
+def balance_merge(left: tuple, right: tuple) -> tuple:
+    return (left[0] + right[0], left[1] + right[1], max(left[2], right[2]))
+
+
+def fold_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Balances computed by folding each account's transactions in offset order.
+
+    The same result as :func:`balance_by_key`, through the general ordered
+    fold; the balance fold is associative, so hot accounts are folded in
+    offset blocks in parallel and the block states merged.
+    """
+    from logweave.operators.fold import fold_by_key
+
+    tx = accepted(decoded_transactions(spark, source_dir))
+    return fold_by_key(tx, "key", ["partition", "offset"], balance_init, balance_step,
+                       BALANCE_STATE, merge=balance_merge, block=offset_block())
+
+BALANCE_STREAM_SQL = "SELECT key, count, amount, time FROM (" + BANK_BALANCE_SQL + ")"

@@ -90,3 +90,78 @@ def ingest_delimited_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every vote line as a lower-cased (user, color) pair or a reject."""
     records = distinct_records(read_topic(spark, source_dir, TOPIC), "value")
     return decode_pairs(records).select("partition", "offset", "user", "color", "error")
+
+
+# DuckDB SQL computing the same results, used by the tests as an independent
+# check.  The lower-casing is adjusted to the full Unicode mapping (final
+# sigma, dotted capital I), which DuckDB's lower() lacks.
+_LOWER = (r"lower(regexp_replace(replace({x}, 'İ', 'i' || chr(775)), "
+          r"'(\p{{L}})Σ([^\p{{L}}]|$)', '\1ς\2', 'g'))")
+
+_VOTES = r"""
+WITH rec AS (
+  SELECT DISTINCT partition, "offset", decode(value) AS t FROM color_votes WHERE value IS NOT NULL
+), split AS (
+  SELECT partition, "offset", t, regexp_replace(t, ',+$', '') AS s FROM rec
+), pairs AS (
+  SELECT partition, "offset", t, s, string_split(s, ',') AS f FROM split
+), parsed AS (
+  SELECT partition, "offset",
+         CASE WHEN NOT contains(t, ',') THEN 'no comma'
+              WHEN s = '' OR len(f) < 2 THEN 'fewer than two fields' END AS error,
+         f
+  FROM pairs
+), votes AS (
+  SELECT partition, "offset", error,
+         CASE WHEN error IS NULL THEN LOWER_USER END AS "user",
+         CASE WHEN error IS NULL THEN LOWER_COLOR END AS color
+  FROM parsed
+), valid AS (
+  SELECT * FROM votes WHERE error IS NULL AND color IN ('green', 'blue', 'red')
+)
+""".replace("LOWER_USER", _LOWER.format(x="f[1]")).replace("LOWER_COLOR", _LOWER.format(x="f[2]"))
+
+INGEST_DELIMITED_PAIRS_SQL = _VOTES + 'SELECT partition, "offset", "user", color, error FROM votes'
+
+FILTER_ALLOWLIST_SQL = _VOTES + 'SELECT partition, "offset", "user", color FROM valid'
+
+FAVOURITE_COLOR_SQL = _VOTES + r"""
+, cur AS (
+  SELECT "user", color FROM valid
+  QUALIFY row_number() OVER (PARTITION BY "user" ORDER BY partition DESC, "offset" DESC) = 1
+)
+SELECT c.color, count(cur."user") AS count
+FROM (SELECT DISTINCT color FROM valid) c LEFT JOIN cur ON cur.color = c.color
+GROUP BY c.color
+"""
+
+FAVOURITE_COLOR_CHANGELOG_SQL = _VOTES + r"""
+, moves AS (
+  SELECT partition, "offset", color,
+         lag(color) OVER (PARTITION BY "user" ORDER BY partition, "offset") AS prev
+  FROM valid
+), deltas AS (
+  SELECT partition, "offset", 0 AS step, prev AS color, -1 AS delta FROM moves WHERE prev IS NOT NULL
+  UNION ALL
+  SELECT partition, "offset", 1 AS step, color, 1 AS delta FROM moves
+)
+SELECT partition, "offset", CAST(step AS INTEGER) AS step, color,
+       CAST(sum(delta) OVER (PARTITION BY color ORDER BY partition, "offset", step
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS count
+FROM deltas
+"""
+
+FILTER_CONTAINS_SQL = r"""
+SELECT DISTINCT partition, "offset", decode(value) AS value
+FROM color_votes WHERE value IS NOT NULL AND contains(decode(value), ',')
+"""
+
+SELECT_KEY_SQL = r"""
+SELECT partition, "offset", LOWERED AS key, v AS value
+FROM (SELECT DISTINCT partition, "offset", decode(value) AS v FROM color_votes
+      WHERE value IS NOT NULL AND contains(decode(value), ','))
+""".replace("LOWERED", _LOWER.format(x="split_part(v, ',', 1)"))
+
+PUBLISH_COLOR_COUNTS_SQL = (
+    "SELECT encode(color) AS key, from_hex(lpad(hex(count), 16, '0')) AS value FROM ("
+    + FAVOURITE_COLOR_SQL + ")")

@@ -81,3 +81,104 @@ def upsert_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     upsert_batch(docs, root, 1, "id", ORDER)
     return read_index(spark, root, "id", ORDER).select("id", "partition", "offset", "value")
 
+
+
+# DuckDB SQL computing the same results, used by the tests as an independent
+# check.
+_ORDERS = r"""
+WITH rec AS (
+  SELECT DISTINCT partition, "offset", timestamp, decode(value) AS t FROM order_feed
+  WHERE value IS NOT NULL
+), j AS (
+  SELECT *, CASE WHEN json_valid(t) THEN t::JSON END AS js FROM rec
+), f AS (
+  SELECT *,
+    json_type(js) AS jt,
+    json_type(js, '$.id') AS id_t, json_type(js, '$.customerId') AS cust_t,
+    json_type(js, '$.state') AS state_t, json_type(js, '$.product') AS product_t,
+    json_type(js, '$.quantity') AS qty_t, json_type(js, '$.price') AS price_t,
+    json_extract_string(js, '$.id') AS id_s, json_extract_string(js, '$.customerId') AS cust_s,
+    json_extract_string(js, '$.state') AS state_s, json_extract_string(js, '$.product') AS product_s,
+    json_extract_string(js, '$.quantity') AS qty_s, json_extract_string(js, '$.price') AS price_s
+  FROM j
+), c AS (
+  SELECT *,
+    coalesce(state_t, 'NULL') = 'NULL' OR (state_t = 'VARCHAR' AND state_s IN ('CREATED', 'VALIDATED', 'FAILED', 'SHIPPED')) AS state_ok,
+    coalesce(product_t, 'NULL') = 'NULL' OR (product_t = 'VARCHAR' AND product_s IN ('JUMPERS', 'UNDERPANTS', 'STOCKINGS')) AS product_ok,
+    coalesce(id_t, 'NULL') IN ('NULL', 'VARCHAR', 'BIGINT', 'UBIGINT') AS id_ok,
+    coalesce(cust_t, 'NULL') = 'NULL' OR cust_t = 'BIGINT' OR (cust_t = 'UBIGINT' AND try_cast(cust_s AS BIGINT) IS NOT NULL) AS cust_ok,
+    coalesce(qty_t, 'NULL') = 'NULL' OR (
+      (qty_t IN ('BIGINT', 'UBIGINT') OR (qty_t = 'VARCHAR' AND regexp_full_match(qty_s, '[+-]?[0-9]+')))
+      AND try_cast(qty_s AS INTEGER) IS NOT NULL) AS qty_ok,
+    coalesce(price_t, 'NULL') = 'NULL' OR (
+      price_t IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
+      AND regexp_full_match(price_s, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+      AND try_cast(round(try_cast(price_s AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2)) IS NOT NULL) AS price_ok
+  FROM f
+), e AS (
+  SELECT *, CASE
+    WHEN js IS NULL THEN 'malformed json'
+    WHEN jt <> 'OBJECT' THEN 'not a json object'
+    WHEN len(list_filter(json_keys(js), lambda k: k NOT IN ('id', 'customerId', 'state', 'product', 'quantity', 'price'))) > 0 THEN 'unknown field'
+    WHEN NOT id_ok THEN 'bad id'
+    WHEN NOT cust_ok THEN 'bad customerId'
+    WHEN NOT state_ok THEN 'unknown state'
+    WHEN NOT product_ok THEN 'unknown product'
+    WHEN NOT qty_ok THEN 'bad quantity'
+    WHEN NOT price_ok THEN 'bad price' END AS error
+  FROM c
+), o AS (
+  SELECT partition, "offset", timestamp, t AS raw, error,
+    CASE WHEN error IS NULL THEN id_s END AS id,
+    CASE WHEN error IS NULL THEN try_cast(cust_s AS BIGINT) END AS customer_id,
+    CASE WHEN error IS NULL THEN state_s END AS state,
+    CASE WHEN error IS NULL THEN product_s END AS product,
+    CASE WHEN error IS NULL THEN try_cast(qty_s AS INTEGER) END AS quantity,
+    CASE WHEN error IS NULL THEN CAST(round(CAST(price_s AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2)) END AS price
+  FROM e
+), valid AS (SELECT * FROM o WHERE error IS NULL AND id IS NOT NULL)
+"""
+
+INGEST_ORDERS_SQL = _ORDERS + r"""
+SELECT partition, "offset", id, customer_id, state, product, quantity, price, error FROM o
+"""
+
+LATEST_ORDER_STATE_SQL = _ORDERS + r"""
+SELECT id, customer_id, state, product, quantity, price, partition, "offset" FROM valid
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, partition DESC, "offset" DESC) = 1
+"""
+
+UPSERT_SINK_SQL = _ORDERS + r"""
+SELECT id, partition, "offset", raw AS value FROM valid
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, partition DESC, "offset" DESC) = 1
+"""
+
+_STATES = _ORDERS + r"""
+, upd AS (SELECT * FROM valid WHERE state IS NOT NULL)
+"""
+
+ORDER_STATE_COUNTS_SQL = _STATES + r"""
+, cur AS (
+  SELECT id, state FROM upd
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, partition DESC, "offset" DESC) = 1
+)
+SELECT s.state, count(cur.id) AS count
+FROM (SELECT DISTINCT state FROM upd) s LEFT JOIN cur ON cur.state = s.state
+GROUP BY s.state
+"""
+
+ORDER_STATE_CHANGELOG_SQL = _STATES + r"""
+, moves AS (
+  SELECT timestamp, partition, "offset", state,
+         lag(state) OVER (PARTITION BY id ORDER BY timestamp, partition, "offset") AS prev
+  FROM upd
+), deltas AS (
+  SELECT timestamp, partition, "offset", 0 AS step, prev AS state, -1 AS delta FROM moves WHERE prev IS NOT NULL
+  UNION ALL
+  SELECT timestamp, partition, "offset", 1 AS step, state, 1 AS delta FROM moves
+)
+SELECT partition, "offset", CAST(step AS INTEGER) AS step, state,
+       CAST(sum(delta) OVER (PARTITION BY state ORDER BY timestamp, partition, "offset", step
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS count
+FROM deltas
+"""

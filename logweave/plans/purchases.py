@@ -123,3 +123,82 @@ def topic_sink_job(spark: SparkSession, source_dir: str) -> DataFrame:
         read_topic(spark, source_dir, PURCHASES).where(F.col("key").isNotNull()), "key", "value")
     written = topic_sink(decoded(records), f"{run_dir(spark, 'topic_sink')}/topic", 3)
     return written.select("key", "value", "partition", "offset")
+
+
+# DuckDB SQL computing the same results, used by the tests as an independent
+# check.
+_PROFILES = r"""
+WITH prof AS (
+  SELECT decode(key) AS k, CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS v,
+         partition, "offset", timestamp
+  FROM profile_updates WHERE key IS NOT NULL
+), last_rec AS (
+  SELECT * FROM prof
+  QUALIFY row_number() OVER (PARTITION BY k ORDER BY partition DESC, "offset" DESC) = 1
+), pur AS (
+  SELECT DISTINCT partition, "offset", timestamp, decode(key) AS "user", decode(value) AS purchase
+  FROM purchase_events WHERE key IS NOT NULL AND value IS NOT NULL
+)
+"""
+
+LATEST_BY_KEY_SQL = _PROFILES + r"""
+SELECT k AS key, v AS value, partition, "offset", timestamp FROM last_rec WHERE v IS NOT NULL
+"""
+
+COMPACT_CHANGELOG_SQL = _PROFILES + r"""
+SELECT k AS key, v AS value, partition, "offset", timestamp FROM last_rec
+"""
+
+COUNT_BY_KEY_SQL = _PROFILES + r"""
+SELECT "user", count(*) AS count FROM pur GROUP BY "user"
+"""
+
+_TEXT = r"""CASE WHEN prof_v IS NOT NULL
+     THEN 'Purchase=' || purchase || ', UserInfo=[' || prof_v || ']'
+     ELSE 'Purchase=' || purchase || ', UserInfo=null' END"""
+
+ENRICH_PURCHASES_LEFT_SQL = _PROFILES + r"""
+, j AS (
+  SELECT pur.*, t.v AS prof_v FROM pur LEFT JOIN (SELECT * FROM last_rec WHERE v IS NOT NULL) t
+  ON t.k = pur."user"
+)
+SELECT partition, "offset", "user", purchase, TEXT AS value FROM j
+""".replace("TEXT", _TEXT)
+
+ENRICH_PURCHASES_INNER_SQL = _PROFILES + r"""
+, j AS (
+  SELECT pur.*, t.v AS prof_v FROM pur JOIN (SELECT * FROM last_rec WHERE v IS NOT NULL) t
+  ON t.k = pur."user"
+)
+SELECT partition, "offset", "user", purchase, TEXT AS value FROM j
+""".replace("TEXT", _TEXT)
+
+ENRICH_PURCHASES_SQL = _PROFILES + r"""
+, j AS (
+  SELECT pur.*, t.v AS prof_v FROM pur LEFT JOIN (SELECT * FROM last_rec WHERE v IS NOT NULL) t
+  ON t.k = pur."user"
+)
+SELECT 'left' AS output, partition, "offset", "user", purchase, TEXT AS value FROM j
+UNION ALL
+SELECT 'inner' AS output, partition, "offset", "user", purchase, TEXT AS value FROM j
+WHERE prof_v IS NOT NULL
+""".replace("TEXT", _TEXT)
+
+_ASOF = _PROFILES + r"""
+, seen AS (
+  SELECT pur.partition, pur."offset", pur."user", pur.purchase,
+         (SELECT p.v FROM prof p WHERE p.k = pur."user" AND p.timestamp <= pur.timestamp
+          ORDER BY p.timestamp DESC, p.partition DESC, p."offset" DESC LIMIT 1) AS prof_v
+  FROM pur
+)
+"""
+
+ENRICH_PURCHASES_ASOF_LEFT_SQL = _ASOF + r"""
+SELECT partition, "offset", "user", purchase, TEXT AS value FROM seen
+""".replace("TEXT", _TEXT)
+
+ENRICH_PURCHASES_ASOF_INNER_SQL = _ASOF + r"""
+SELECT partition, "offset", "user", purchase, TEXT AS value FROM seen WHERE prof_v IS NOT NULL
+""".replace("TEXT", _TEXT)
+
+PROFILE_TABLE_SQL = "SELECT key, value, partition, \"offset\" FROM (" + LATEST_BY_KEY_SQL + ")"

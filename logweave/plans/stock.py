@@ -29,3 +29,36 @@ def levels(decoded: DataFrame) -> DataFrame:
 def stock_levels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current stock per product."""
     return levels(decode_stock(read_topic(spark, source_dir, TOPIC)))
+
+
+# DuckDB SQL computing the same results, used by the tests as an independent
+# check.
+_STOCK = r"""
+WITH rec AS (SELECT DISTINCT partition, "offset", key, value FROM stock_feed
+), d AS (
+  SELECT partition, "offset", decode(key) AS product,
+         CASE WHEN key IS NULL THEN 'null key'
+              WHEN decode(key) NOT IN ('JUMPERS', 'UNDERPANTS', 'STOCKINGS') THEN 'unknown product'
+              WHEN value IS NOT NULL AND octet_length(value) <> 4 THEN 'value is not 4 bytes' END AS error,
+         value
+  FROM rec
+), typed AS (
+  SELECT partition, "offset", product, error,
+         CASE WHEN error IS NULL AND value IS NOT NULL THEN
+           CAST(CASE WHEN ('0x' || hex(value))::BIGINT >= 2147483648
+                     THEN ('0x' || hex(value))::BIGINT - 4294967296
+                     ELSE ('0x' || hex(value))::BIGINT END AS INTEGER) END AS quantity
+  FROM d
+)
+"""
+
+NUMERIC_TOPIC_TABLE_SQL = _STOCK + 'SELECT partition, "offset", product, quantity, error FROM typed'
+
+STOCK_LEVELS_SQL = _STOCK + r"""
+SELECT product, quantity, partition, "offset" FROM (
+  SELECT * FROM typed WHERE error IS NULL
+  QUALIFY row_number() OVER (PARTITION BY product ORDER BY partition DESC, "offset" DESC) = 1
+) WHERE quantity IS NOT NULL
+"""
+
+STOCK_LEVELS_STREAM_SQL = "SELECT product, quantity FROM (" + STOCK_LEVELS_SQL + ")"

@@ -60,3 +60,57 @@ def schema_envelope_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The connector feed as a typed table (rejects: schemaless or malformed values)."""
     records = distinct_records(read_topic(spark, source_dir, "connect_feed"), "value")
     return decode_envelope(records).where(F.col("error").isNull()).drop("error")
+
+
+# DuckDB SQL computing the same results, used by the tests as an independent
+# check.
+TOPIC_SCAN_SQL = r"""
+SELECT DISTINCT decode(key) AS key, decode(value) AS value, topic, partition, "offset", timestamp
+FROM bank_transactions
+"""
+
+OFFSET_RANGE_SCAN_SQL = r"""
+SELECT DISTINCT decode(key) AS key, decode(value) AS value, partition, "offset", timestamp
+FROM bank_transactions
+WHERE partition = 0 AND "offset" IN (
+  SELECT DISTINCT "offset" FROM bank_transactions WHERE partition = 0 AND "offset" >= 3
+  ORDER BY "offset" LIMIT 5)
+"""
+
+PARTITION_AUDIT_SQL = r"""
+WITH rows AS (
+  SELECT topic, partition, "offset", timestamp FROM bank_transactions
+  UNION ALL SELECT topic, partition, "offset", timestamp FROM color_votes
+  UNION ALL SELECT topic, partition, "offset", timestamp FROM text_lines
+  UNION ALL SELECT topic, partition, "offset", timestamp FROM profile_updates
+  UNION ALL SELECT topic, partition, "offset", timestamp FROM purchase_events
+  UNION ALL SELECT topic, partition, "offset", timestamp FROM tweet_feed
+  UNION ALL SELECT topic, partition, "offset", timestamp FROM connect_feed
+  UNION ALL SELECT topic, partition, "offset", timestamp FROM order_feed
+  UNION ALL SELECT topic, partition, "offset", timestamp FROM stock_feed
+)
+SELECT topic, partition, count(DISTINCT "offset") AS records,
+       count(*) - count(DISTINCT "offset") AS copies,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       max(timestamp) AS last_timestamp
+FROM rows GROUP BY topic, partition
+"""
+
+SCHEMA_ENVELOPE_TABLE_SQL = r"""
+WITH rec AS (
+  SELECT DISTINCT partition, "offset", decode(value) AS t FROM connect_feed WHERE value IS NOT NULL
+), j AS (SELECT *, CASE WHEN json_valid(t) THEN t::JSON END AS js FROM rec)
+SELECT partition, "offset",
+  try_cast(json_extract_string(js, '$.payload.Id') AS BIGINT) AS id,
+  make_timestamp(try_cast(json_extract_string(js, '$.payload.CreatedAt') AS BIGINT) * 1000) AS created_at,
+  json_extract_string(js, '$.payload.Text') AS text,
+  json_extract_string(js, '$.payload.Lang') AS lang,
+  try_cast(json_extract_string(js, '$.payload.Retweet') AS BOOLEAN) AS retweet,
+  CAST(json_extract(js, '$.payload.Hashtags') AS VARCHAR[]) AS hashtags,
+  try_cast(json_extract_string(js, '$.payload.User.Id') AS BIGINT) AS user_id,
+  json_extract_string(js, '$.payload.User.ScreenName') AS screen_name,
+  try_cast(json_extract_string(js, '$.payload.User.FollowersCount') AS INTEGER) AS followers_count
+FROM j
+WHERE json_type(js) = 'OBJECT' AND json_exists(js, '$.schema') AND json_type(js, '$.payload') = 'OBJECT'
+"""

@@ -52,7 +52,7 @@ def word_count_changelog(spark: SparkSession, source_dir: str) -> DataFrame:
     records = read_topic(spark, source_dir, TOPIC).select("value", "timestamp", "partition", "offset")
     words = tokens(records).drop("value")
     counted = running_count(words, "word", ["timestamp", "partition", "offset", "position"],
-                            time_block(), name="count")
+                            time_block(), name="count", dedupe=True)
     return counted.select("partition", "offset", "position", "word",
                           F.col("count").cast("bigint").alias("count"))
 
@@ -77,3 +77,62 @@ def flat_map_values(spark: SparkSession, source_dir: str) -> DataFrame:
     records = distinct_records(read_topic(spark, source_dir, TOPIC), "value")
     return tokens(records, lower=False, name="token").select(
         "partition", "offset", "position", "token")
+
+
+# DuckDB SQL computing the same results, used by the tests as an independent
+# check.  DuckDB's lower() has no final-sigma rule and maps İ to a bare i, so
+# the text is adjusted first to match the full Unicode lower case.
+_LOWER = (r"lower(regexp_replace(replace({x}, 'İ', 'i' || chr(775)), "
+          r"'(\p{{L}})Σ([^\p{{L}}]|$)', '\1ς\2', 'g'))")
+
+WORD_COUNT_SQL = r"""
+WITH rec AS (
+  SELECT DISTINCT partition, "offset", decode(value) AS v FROM text_lines WHERE value IS NOT NULL
+), tok AS (
+  SELECT unnest(CASE WHEN length(v) > 0 AND length(rtrim(v, ' ')) = 0 THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(LOWERED, ' '), ' ') END) AS word
+  FROM rec
+)
+SELECT word, count(*) AS count FROM tok GROUP BY word
+""".replace("LOWERED", _LOWER.format(x="v"))
+
+WORD_COUNT_CHANGELOG_SQL = r"""
+WITH rec AS (
+  SELECT DISTINCT partition, "offset", timestamp, decode(value) AS v
+  FROM text_lines WHERE value IS NOT NULL
+), tok AS (
+  SELECT partition, "offset", timestamp,
+         unnest(CASE WHEN length(v) > 0 AND length(rtrim(v, ' ')) = 0 THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(LOWERED, ' '), ' ') END) AS word,
+         generate_subscripts(CASE WHEN length(v) > 0 AND length(rtrim(v, ' ')) = 0 THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(LOWERED, ' '), ' ') END, 1) - 1 AS position
+  FROM rec
+)
+SELECT partition, "offset", CAST(position AS INTEGER) AS position, word,
+       count(*) OVER (PARTITION BY word ORDER BY timestamp, partition, "offset", position
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
+FROM tok
+""".replace("LOWERED", _LOWER.format(x="v"))
+
+MAP_VALUES_SQL = r"""
+SELECT partition, "offset", decode(key) AS key, LOWERED AS value
+FROM (SELECT DISTINCT partition, "offset", key, decode(value) AS v FROM text_lines WHERE value IS NOT NULL)
+""".replace("LOWERED", _LOWER.format(x="v"))
+
+FLAT_MAP_VALUES_SQL = r"""
+WITH rec AS (
+  SELECT DISTINCT partition, "offset", decode(value) AS v FROM text_lines WHERE value IS NOT NULL
+), parts AS (
+  SELECT partition, "offset",
+         CASE WHEN length(v) > 0 AND length(rtrim(v, ' ')) = 0 THEN []::VARCHAR[]
+              ELSE string_split(rtrim(v, ' '), ' ') END AS toks
+  FROM rec
+)
+SELECT partition, "offset", CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS position,
+       unnest(toks) AS token
+FROM parts
+"""
+
+PUBLISH_NUMERIC_COUNTS_SQL = (
+    "SELECT encode(word) AS key, from_hex(lpad(hex(count), 16, '0')) AS value FROM ("
+    + WORD_COUNT_SQL + ")")
