@@ -72,6 +72,10 @@ def running_scan(df: DataFrame, keys: list[str], order: list[str],
     for n, m in zip(mnames, measures):
         data = data.withColumn(n, m.column)
     part = keys + bnames
+    # Stated once here, these non-null conditions are the ones the optimizer
+    # would otherwise infer for one side of the final join only.
+    for c in part:
+        data = data.where(F.col(c).isNotNull())
     data = data.repartition(*part)
     if dedupe:
         data = data.distinct()
@@ -126,7 +130,11 @@ def running_scan(df: DataFrame, keys: list[str], order: list[str],
             expr = F.last(c, ignorenulls=True).over(within_w)
         within = within.withColumn(f"{n}_in", expr)
 
-    joined = within.join(carry, on=part, how="left")
+    # Every (key, block) of the data has its summary row, so an inner join
+    # loses nothing; unlike an outer join it lets the optimizer infer the same
+    # filters for both sides, which keeps their inputs identical and lets the
+    # summary reuse the data's shuffle instead of reading the input again.
+    joined = within.join(carry, on=part, how="inner")
     for n, m in zip(mnames, measures):
         inner, outer = F.col(f"{n}_in"), F.col(f"{n}_carry")
         if m.kind in ("sum", "count"):
