@@ -54,6 +54,15 @@ def changelog_table(changelog: DataFrame, key: str, seq: str = "seq") -> DataFra
 # ------------------------------------------------------------------ balances
 
 
+def balance_updates(records: DataFrame) -> DataFrame:
+    """Streaming balances per account (update mode), each transaction counted once."""
+    ok = (decode_transactions(records).where(F.col("error").isNull())
+          .dropDuplicates(["partition", "offset"]))
+    return ok.groupBy("key").agg(
+        F.count(F.lit(1)).alias("count"), F.sum("amount").cast("bigint").alias("amount"),
+        F.max("time_ms").alias("time_ms"))
+
+
 def balance_queries(records: DataFrame, root: str) -> tuple[StreamingQuery, StreamingQuery]:
     """Exactly-once balances, plus the rejected transactions set aside.
 
@@ -64,11 +73,8 @@ def balance_queries(records: DataFrame, root: str) -> tuple[StreamingQuery, Stre
     Rejects go to a file sink, which commits each batch exactly once.
     """
     decoded = decode_transactions(records)
-    ok = decoded.where(F.col("error").isNull()).dropDuplicates(["partition", "offset"])
-    balances = ok.groupBy("key").agg(
-        F.count(F.lit(1)).alias("count"), F.sum("amount").cast("bigint").alias("amount"),
-        F.max("time_ms").alias("time_ms"))
-    published = start_update_query(balances, f"{root}/balances", f"{root}/checkpoints/balances")
+    published = start_update_query(balance_updates(records), f"{root}/balances",
+                                   f"{root}/checkpoints/balances")
     rejects = (decoded.where(F.col("error").isNotNull())
                .dropDuplicates(["partition", "offset"])
                .select("partition", "offset", "key", "error"))
