@@ -8,6 +8,7 @@ moving the time back).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +17,14 @@ from logweave.operators.payloads import decode_transactions, encode_envelope
 from logweave.operators.scan import Measure, offset_block, running_scan
 from logweave.session import run_dir
 from logweave.sources.sinks import write_table
-from logweave.sources.topics import distinct_records, read_topic
+from logweave.sources.topics import read_topic, spread
 
 TOPIC = "bank_transactions"
 
 
 def decoded_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every transaction record once, decoded, rejects marked."""
-    records = read_topic(spark, source_dir, TOPIC)
+    records = spread(read_topic(spark, source_dir, TOPIC))
     return decode_transactions(records).distinct()
 
 
@@ -151,10 +152,15 @@ def bank_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     fresh folder of the shared folder and returns the balances written.
     """
     out = run_dir(spark, "bank_balance")
-    decoded = decoded_transactions(spark, source_dir)
-    write_table(decoded.where(F.col("error").isNotNull())
-                .select("partition", "offset", "key", "error"), f"{out}/rejects")
-    return write_table(balance_json(balances(accepted(decoded))), f"{out}/balances")
+    # Both outputs come from the decoded records; keep them rather than decode
+    # twice (lost blocks are recomputed from the input).
+    decoded = decoded_transactions(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(decoded.where(F.col("error").isNotNull())
+                    .select("partition", "offset", "key", "error"), f"{out}/rejects")
+        return write_table(balance_json(balances(accepted(decoded))), f"{out}/balances")
+    finally:
+        decoded.unpersist()
 
 
 def balance_changelog(transactions: DataFrame) -> DataFrame:
@@ -176,7 +182,7 @@ def balance_changelog(transactions: DataFrame) -> DataFrame:
 
 
 def bank_balance_changelog(spark: SparkSession, source_dir: str) -> DataFrame:
-    records = read_topic(spark, source_dir, TOPIC)
+    records = spread(read_topic(spark, source_dir, TOPIC))
     return balance_changelog(accepted(decode_transactions(records)))
 
 

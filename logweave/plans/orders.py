@@ -14,7 +14,7 @@ from logweave.operators.scan import time_block
 from logweave.operators.tables import latest_per_key, regroup_changelog, regroup_counts
 from logweave.session import run_dir
 from logweave.sources.sinks import write_table
-from logweave.sources.topics import distinct_records, read_topic
+from logweave.sources.topics import distinct_records, read_topic, spread
 from logweave.sources.upserts import read_index, upsert_batch
 
 TOPIC = "order_feed"
@@ -23,7 +23,7 @@ ORDER_COLUMNS = ["id", "customer_id", "state", "product", "quantity", "price"]
 
 
 def decoded_orders(spark: SparkSession, source_dir: str, once: bool = True) -> DataFrame:
-    records = read_topic(spark, source_dir, TOPIC)
+    records = spread(read_topic(spark, source_dir, TOPIC))
     if once:
         records = distinct_records(records, "value", "timestamp")
     return decode_orders(records)
@@ -74,7 +74,7 @@ def upsert_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     The whole topic is one batch here; a replay of the same records is
     written as a second batch to show that it changes nothing.
     """
-    decoded = decode_orders(read_topic(spark, source_dir, TOPIC), keep_value=True)
+    decoded = decode_orders(spread(read_topic(spark, source_dir, TOPIC)), keep_value=True)
     docs = valid_orders(decoded).select("id", *ORDER, "value")
     root = f"{run_dir(spark, 'upsert_sink')}/index"
     upsert_batch(docs, root, 0, "id", ORDER)

@@ -82,6 +82,21 @@ def distinct_records(df: DataFrame, *columns: str) -> DataFrame:
     return df.select(*cols).distinct()
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Spread a topic read by (partition, offset) when it has too few input splits.
+
+    Decoding JSON is the costly step of several jobs and runs where the scan
+    runs.  A topic stored as a few large row groups gives a few scan tasks,
+    so then the records are hash-partitioned by (partition, offset) first; a
+    later de-duplication on those columns reuses this partitioning, so no
+    shuffle is added.  A topic with many splits is left alone.
+    """
+    parallelism = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= parallelism:
+        return records
+    return records.repartition(parallelism, "partition", "offset")
+
+
 def topic_scan(records: DataFrame) -> DataFrame:
     """A whole topic from the earliest offset, decoded, each record once."""
     return decoded(distinct_records(records, *RECORD_COLUMNS)).select(*RECORD_COLUMNS)
