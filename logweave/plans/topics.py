@@ -11,6 +11,7 @@ from logweave.operators.payloads import decode_envelope
 from logweave.session import run_dir
 from logweave.sources import topics
 from logweave.sources.resumable import NamedReader, read_reader_output, scan_run
+from logweave.sources.sinks import write_table
 from logweave.sources.topics import distinct_records, read_topic, utf8
 
 TRANSACTIONS = "bank_transactions"
@@ -57,9 +58,17 @@ def resumable_scan(spark: SparkSession, source_dir: str, reader: str = "reader",
 
 
 def schema_envelope_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The connector feed as a typed table (rejects: schemaless or malformed values)."""
+    """The connector feed as a typed table; schemaless or malformed values set aside.
+
+    Writes ``rejects`` (partition, offset, error) and ``table`` under a fresh
+    folder of the shared folder and returns the table written.
+    """
+    out = run_dir(spark, "schema_envelope_table")
     records = distinct_records(read_topic(spark, source_dir, "connect_feed"), "value")
-    return decode_envelope(records).where(F.col("error").isNull()).drop("error")
+    decoded = decode_envelope(records)
+    write_table(decoded.where(F.col("error").isNotNull()).select("partition", "offset", "error"),
+                f"{out}/rejects")
+    return write_table(decoded.where(F.col("error").isNull()).drop("error"), f"{out}/table")
 
 
 # DuckDB SQL computing the same results, used by the tests as an independent

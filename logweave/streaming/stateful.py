@@ -13,20 +13,32 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
-def _after(pdf: pd.DataFrame, order: list[str], last: tuple | None) -> pd.DataFrame:
-    """Rows strictly after ``last`` in lexicographic ``order``, sorted, without copies."""
-    pdf = pdf.drop_duplicates(subset=order).sort_values(order, kind="mergesort")
-    if last is None:
-        return pdf
-    keys = list(zip(*[pdf[c].tolist() for c in order]))
-    mask = [k > last for k in keys]
-    return pdf[np.array(mask, dtype=bool)] if len(mask) else pdf
+def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = list(pdfs)
+    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+
+
+def _new_positions(pdf: pd.DataFrame, order: list[str], last: tuple | None) -> list[int]:
+    """Row positions strictly after ``last`` in ``order``, sorted, one per order value.
+
+    Groups are small per batch, so plain lists beat pandas here.
+    """
+    keys = list(zip(*(pdf[c].tolist() for c in order)))
+    first: dict[tuple, int] = {}
+    for i, k in enumerate(keys):
+        if (last is None or k > last) and k not in first:
+            first[k] = i
+    return [first[k] for k in sorted(first)]
+
+
+def _column(pdf: pd.DataFrame, name: str, rows: list[int]) -> list:
+    values = pdf[name].tolist()
+    return [values[i] for i in rows]
 
 
 def running_balances(transactions: DataFrame) -> DataFrame:
@@ -44,21 +56,21 @@ def running_balances(transactions: DataFrame) -> DataFrame:
         if state.exists:
             count, amount, tmax, lp, lo = state.get
             last = (lp, lo)
-        pdf = _after(pd.concat(list(pdfs), ignore_index=True), ["partition", "offset"], last)
-        if pdf.empty:
+        pdf = _rows(pdfs)
+        rows = _new_positions(pdf, ["partition", "offset"], last)
+        if not rows:
             return
-        n = np.arange(1, len(pdf) + 1, dtype="int64") + count
-        sums = np.cumsum(pdf["amount"].to_numpy(dtype="int64")) + amount
-        times = pdf["time_ms"].to_numpy(dtype="int64")
-        if tmax is not None:
-            times = np.concatenate([[tmax], times])
-            maxes = np.maximum.accumulate(times)[1:]
-        else:
-            maxes = np.maximum.accumulate(times)
-        state.update((int(n[-1]), int(sums[-1]), int(maxes[-1]),
-                      int(pdf["partition"].iloc[-1]), int(pdf["offset"].iloc[-1])))
-        yield pd.DataFrame({"partition": pdf["partition"].to_numpy(), "offset": pdf["offset"].to_numpy(),
-                            "key": key[0], "count": n, "amount": sums, "time_ms": maxes})
+        parts, offs = _column(pdf, "partition", rows), _column(pdf, "offset", rows)
+        counts, sums, maxes = [], [], []
+        for a, t in zip(_column(pdf, "amount", rows), _column(pdf, "time_ms", rows)):
+            count, amount = count + 1, amount + int(a)
+            tmax = int(t) if tmax is None else max(tmax, int(t))
+            counts.append(count)
+            sums.append(amount)
+            maxes.append(tmax)
+        state.update((count, amount, tmax, int(parts[-1]), int(offs[-1])))
+        yield pd.DataFrame({"partition": parts, "offset": offs, "key": [key[0]] * len(rows),
+                            "count": counts, "amount": sums, "time_ms": maxes})
 
     return transactions.groupBy("key").applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
@@ -81,20 +93,24 @@ def group_moves(updates: DataFrame, key: str, group: str, order: list[str],
         if state.exists:
             stored = state.get
             last, current = tuple(stored[:-1]), stored[-1]
-        pdf = _after(pd.concat(list(pdfs), ignore_index=True), order, last)
-        if pdf.empty:
+        pdf = _rows(pdfs)
+        rows = _new_positions(pdf, order, last)
+        if not rows:
             return
-        groups = pdf[group].tolist()
-        previous = [current] + groups[:-1]
-        rows = []
-        for i, (old, new) in enumerate(zip(previous, groups)):
-            at = [pdf[c].iloc[i] for c in order]
-            if old is not None:
-                rows.append(at + [0, old, -1])
-            rows.append(at + [1, new, 1])
-        state.update(tuple(pdf[c].iloc[-1].item() if hasattr(pdf[c].iloc[-1], "item")
-                           else pdf[c].iloc[-1] for c in order) + (groups[-1],))
-        yield pd.DataFrame(rows, columns=order + ["step", group, "delta"])
+        positions = list(zip(*(_column(pdf, c, rows) for c in order)))
+        out = {c: [] for c in order + ["step", group, "delta"]}
+        for at, new in zip(positions, _column(pdf, group, rows)):
+            for stp, grp, delta in ((0, current, -1), (1, new, 1)):
+                if grp is None:
+                    continue
+                for c, v in zip(order, at):
+                    out[c].append(v)
+                out["step"].append(stp)
+                out[group].append(grp)
+                out["delta"].append(delta)
+            current = new
+        state.update(tuple(int(v) for v in positions[-1]) + (current,))
+        yield pd.DataFrame(out)
 
     return updates.groupBy(key).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
@@ -106,23 +122,26 @@ def running_group_counts(moves: DataFrame, group: str, order: list[str],
     order_schema = ", ".join(f"{c} {t}" for c, t in zip(order, order_types))
     out_schema = f"{order_schema}, step int, {group} string, count bigint"
     full_order = order + ["step"]
+    state_schema = f"count bigint, {order_schema}, step int"
 
     def step(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         count, last = 0, None
         if state.exists:
             stored = state.get
             count, last = stored[0], tuple(stored[1:])
-        pdf = _after(pd.concat(list(pdfs), ignore_index=True), full_order, last)
-        if pdf.empty:
+        pdf = _rows(pdfs)
+        rows = _new_positions(pdf, full_order, last)
+        if not rows:
             return
-        counts = np.cumsum(pdf["delta"].to_numpy(dtype="int64")) + count
-        tail = pdf.iloc[-1]
-        state.update((int(counts[-1]),) + tuple(
-            tail[c].item() if hasattr(tail[c], "item") else tail[c] for c in full_order))
-        out = pdf[full_order + [group]].copy()
+        counts = []
+        for d in _column(pdf, "delta", rows):
+            count += int(d)
+            counts.append(count)
+        out = {c: _column(pdf, c, rows) for c in full_order}
+        out[group] = [k[0]] * len(rows)
         out["count"] = counts
-        yield out[order + ["step", group, "count"]]
+        state.update((count,) + tuple(int(out[c][-1]) for c in full_order))
+        yield pd.DataFrame(out)[order + ["step", group, "count"]]
 
-    state_schema = f"count bigint, {order_schema}, step int"
     return moves.groupBy(group).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
