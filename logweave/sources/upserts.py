@@ -40,8 +40,28 @@ def upsert_batch(docs: DataFrame, root: str, batch_id: int, id_col: str,
     return True
 
 
-def read_index(spark: SparkSession, root: str, id_col: str, order: list[str]) -> DataFrame:
-    """The current documents: per id the latest entry, absent if it is a deletion."""
-    entries = read_batches(spark, root).drop("batch_id")
+def read_index(spark: SparkSession, root: str, id_col: str, order: list[str],
+               since: int | None = None) -> DataFrame:
+    """The current documents: per id the latest entry, absent if it is a deletion.
+
+    ``since`` skips batches before a compaction (see :func:`compact_index`);
+    the batch-id filter prunes whole folders.
+    """
+    entries = read_batches(spark, root)
+    if since is not None:
+        entries = entries.where(F.col("batch_id") >= since)
+    entries = entries.drop("batch_id")
     latest = latest_per_key(entries, [id_col], order)
     return latest.where(~F.col("_deleted")).drop("_deleted")
+
+
+def compact_index(spark: SparkSession, root: str, id_col: str, order: list[str],
+                  batch_id: int) -> None:
+    """Fold the index into one batch holding only its current entries.
+
+    Written as batch ``batch_id`` (use a number above every existing batch);
+    reads then only need entries from that batch on, see ``since``.
+    Deletions are kept so that older documents stay deleted.
+    """
+    entries = read_batches(spark, root).drop("batch_id")
+    write_batch(latest_per_key(entries, [id_col], order), root, batch_id)

@@ -9,6 +9,8 @@ with the folder and return the result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,7 @@ from logweave.operators.tables import latest_per_key
 from logweave.plans import colors, orders, purchases, tweets, words
 from logweave.session import run_dir
 from logweave.sources.sinks import read_batches, write_batch
-from logweave.sources.topics import RECORD_COLUMNS, read_topic, read_topic_stream, utf8
+from logweave.sources.topics import RECORD_COLUMNS, read_topic_stream, utf8
 from logweave.streaming.runner import run, start_append_query, start_update_query
 from logweave.streaming.stateful import group_moves, running_balances, running_group_counts
 
@@ -189,23 +191,32 @@ def important_posts_query(records: DataFrame, root: str) -> StreamingQuery:
 
 
 def enrich_query(purchase_records: DataFrame, spark: SparkSession, profiles_dir: str,
-                 root: str) -> StreamingQuery:
+                 root: str, table: Callable[[], DataFrame] | None = None) -> StreamingQuery:
     """Purchases enriched from a profile table that keeps changing.
 
-    Each batch re-reads the profile topic, so profiles added since the last
-    batch are seen; the batch is joined once (left), persisted, and written
-    to both outputs under the batch id.
+    Each batch asks ``table()`` for the current profiles (key, value), so
+    profiles added since the last batch are seen.  By default that is the
+    profile topic under ``profiles_dir`` read as a table; a caller with a
+    maintained current table (for example the output of
+    :func:`latest_value_query`, or a compacted copy) passes a loader for it
+    instead, which keeps the per-batch read proportional to the number of
+    users rather than to the whole changelog.  The batch is joined once
+    (left), persisted, and written to both outputs under the batch id.
     """
     events = (purchase_records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
               .dropDuplicates(["partition", "offset"])
               .select("partition", "offset", utf8("key").alias("user"),
                       utf8("value").alias("purchase")))
 
+    def current_profiles() -> DataFrame:
+        if table is not None:
+            return table()
+        return purchases.table_from_changelog(purchases.profile_changes(spark, profiles_dir))
+
     def enrich(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        table = purchases.table_from_changelog(purchases.profile_changes(spark, profiles_dir))
-        profiles = table.select(F.col("key").alias("user"), F.col("value").alias("_profile"))
+        profiles = current_profiles().select(F.col("key").alias("user"), F.col("value").alias("_profile"))
         joined = batch.join(profiles, "user", "left").select(
             "partition", "offset", "user", "purchase", "_profile",
             purchases.enriched_text(F.col("purchase"), F.col("_profile")).alias("value")).persist()
@@ -315,7 +326,3 @@ def enrich_purchases_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     run(enrich_query(_stream(spark, source_dir, purchases.PURCHASES), spark, source_dir, root))
     return read_enriched(spark, root)
 
-
-def batch_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """The same topic read as a batch, for comparing a stream's result."""
-    return read_topic(spark, source_dir, table)

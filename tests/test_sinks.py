@@ -116,3 +116,18 @@ def test_topic_sink_keeps_keys_together_and_in_order(spark, tmp_path):
     for p in {r.partition for r in out}:
         offs = sorted(r.offset for r in out if r.partition == p)
         assert offs == list(range(len(offs)))
+
+
+def test_compacted_index_reads_the_same(spark, tmp_path):
+    from logweave.sources.upserts import compact_index
+
+    root = str(tmp_path / "index")
+    order = ["timestamp", "partition", "offset"]
+    upsert_batch(docs(spark, [("1", 1, 0, 1, "a"), ("2", 2, 0, 2, "b")]), root, 0, "id", order)
+    gone = spark.createDataFrame([("2", 3, 0, 3)], "id string, timestamp bigint, partition int, offset bigint")
+    upsert_batch(docs(spark, [("1", 4, 0, 4, "c")]), root, 1, "id", order, deletes=gone)
+    before = {tuple(r) for r in read_index(spark, root, "id", order).collect()}
+    compact_index(spark, root, "id", order, 2)
+    assert {tuple(r) for r in read_index(spark, root, "id", order, since=2).collect()} == before
+    upsert_batch(docs(spark, [("2", 1, 0, 0, "older than its deletion")]), root, 3, "id", order)
+    assert {r.id for r in read_index(spark, root, "id", order, since=2).collect()} == {"1"}
