@@ -217,3 +217,35 @@ def test_enrichment_sees_profiles_added_later(spark, tmp_path):
                    ("left", 2, "Purchase=Hat (3), UserInfo=[First=Bo]"),
                    ("inner", 2, "Purchase=Hat (3), UserInfo=[First=Bo]")}
     assert read_batches(spark, f"{root}/left").select("batch_id").distinct().count() == 2
+
+
+def test_streaming_fold_equals_batch_fold(spark, data_dir, src, tmp_path):
+    from pyspark.sql import functions as F
+
+    from logweave.operators.fold import fold_by_key, fold_by_key_stream
+    from logweave.operators.payloads import decode_transactions
+    from logweave.operators.tables import latest_per_key
+    from logweave.streaming.runner import start_append_query
+
+    folder, root = str(tmp_path / "in"), str(tmp_path / "out")
+    stage(data_dir, "bank_transactions", folder, 4, upto=2)
+
+    def accepted(records):
+        return decode_transactions(records).where(F.col("error").isNull()).select(
+            "key", "partition", "offset", "amount", "time_ms")
+
+    def start():
+        folded = fold_by_key_stream(accepted(stream(spark, folder)), "key", ["partition", "offset"],
+                                    ["int", "bigint"], bank.balance_init, bank.balance_step,
+                                    bank.BALANCE_STATE)
+        return start_append_query(folded, f"{root}/states", f"{root}/checkpoint")
+
+    run(start())
+    stage(data_dir, "bank_transactions", folder, 4)
+    run(start())
+    states = latest_per_key(spark.read.parquet(f"{root}/states"), ["key"], ["partition", "offset"])
+    batch = fold_by_key(accepted(spark.read.parquet(f"{src}/bank_transactions.parquet")).distinct(),
+                        "key", ["partition", "offset"], bank.balance_init, bank.balance_step,
+                        bank.BALANCE_STATE)
+    cols = ("key", "count", "amount", "time_ms")
+    assert as_set(states, *cols) == as_set(batch, *cols)
