@@ -53,15 +53,17 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
 def topic_sink(records: DataFrame, path: str, partitions: int,
                order: tuple[str, str] = ("partition", "offset"),
                compression: str = "zstd") -> DataFrame:
-    """Append keyed records to a new topic of ``partitions`` partitions.
+    """Append records to a new topic of ``partitions`` partitions.
 
     Equal keys go to the same partition (a hash of the key), and within a
     partition new offsets follow the input order, so each key keeps its
-    order.  Offsets are dense per output partition; they are assigned by a
-    block scan, not by one task per output partition.  Records with a null
-    key must be removed first.  Returns the written topic.
+    order.  Records without a key are spread by a hash of their input
+    position.  Offsets are dense per output partition; they are assigned by a
+    block scan, not by one task per output partition.  Returns the written
+    topic.
     """
-    out_part = F.pmod(F.xxhash64(F.col("key")), F.lit(partitions)).cast("int")
+    out_part = F.pmod(F.when(F.col("key").isNull(), F.xxhash64(F.col(order[0]), F.col(order[1])))
+                      .otherwise(F.xxhash64(F.col("key"))), F.lit(partitions)).cast("int")
     staged = (records.withColumn("_out_partition", out_part)
               .withColumnRenamed(order[0], "_in_partition")
               .withColumnRenamed(order[1], "_in_offset"))

@@ -44,15 +44,16 @@ def read_topic_stream(spark: SparkSession, path: str, table: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a topic stored as Parquet files under ``path``.
 
-    With ``table`` set, only ``<table>.parquet`` files in the folder are read,
-    so a folder of several topic tables can feed one stream per topic.  Each
-    micro-batch takes new files; ``max_files_per_trigger`` bounds a batch.
+    With ``table`` set, the stream reads ``<path>/<table>.parquet``, whether
+    that is one file or a folder of part files, so a folder of several topic
+    tables feeds one stream per topic.  Each micro-batch takes new files;
+    ``max_files_per_trigger`` bounds a batch.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
-    if table is not None:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if table is not None:
+        return reader.parquet(f"{topic_path(path, table)}*")
     return reader.parquet(path)
 
 

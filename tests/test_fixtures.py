@@ -219,3 +219,14 @@ def test_stock(spark, topic_dir):
     assert table[:2] == [(0, "UNDERPANTS", 20), (1, "JUMPERS", 10)]
     assert rows_of(stock.stock_levels(spark, src), "product", "quantity") == [
         ("JUMPERS", 10), ("STOCKINGS", -5)]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, topic_dir):
+    src = topic_dir({"bank_transactions": TRANSACTIONS})
+    utc = rows_of(bank.bank_balance_changelog(spark, src), "offset", "time")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = rows_of(bank.bank_balance_changelog(spark, src), "offset", "time")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc

@@ -131,3 +131,10 @@ def test_compacted_index_reads_the_same(spark, tmp_path):
     assert {tuple(r) for r in read_index(spark, root, "id", order, since=2).collect()} == before
     upsert_batch(docs(spark, [("2", 1, 0, 0, "older than its deletion")]), root, 3, "id", order)
     assert {r.id for r in read_index(spark, root, "id", order, since=2).collect()} == {"1"}
+
+
+def test_topic_sink_spreads_unkeyed_records(spark, tmp_path):
+    rows = [(None, f"v{o}", 0, o) for o in range(60)]
+    df = spark.createDataFrame(rows, "key string, value string, partition int, offset bigint")
+    out = topic_sink(df, str(tmp_path / "topic"), 3).collect()
+    assert len(out) == 60 and len({r.partition for r in out}) == 3
