@@ -39,7 +39,8 @@ def asof_lookup(events: DataFrame, changes: DataFrame, key: str, time: str,
 
     Both inputs are merged into one ordered stream per key and the last
     change is carried forward with a block scan, so a hot key is split by
-    time slices rather than sent to one task.
+    time slices rather than sent to one task.  Identical rows (repeated
+    deliveries) are dropped inside the scan.
     """
     change_rows = changes.select(
         F.col(key), F.col(time), *[F.col(c) for c in order],

@@ -54,15 +54,19 @@ def time_block(ts: str = "timestamp", size_ms: int = TIME_BLOCK_MS) -> list[Colu
 
 def running_scan(df: DataFrame, keys: list[str], order: list[str],
                  block: list[Column], measures: list[Measure],
-                 inclusive: bool = True, dedupe: bool = False) -> DataFrame:
+                 inclusive: bool = True, dedupe: bool = True) -> DataFrame:
     """Add each measure's running value per ``keys`` in ``order``.
 
     ``order`` must be unique within a key.  With ``inclusive`` the current row
     counts; otherwise the value covers the rows before it (null where there
     are none, 0 for sums and counts).  ``keys`` may be empty for one global
-    order.  ``dedupe`` drops identical rows after the repartition, which
-    removes repeated deliveries without another shuffle.  Key columns must
-    not be null.
+    order.  Key columns must not be null.
+
+    ``dedupe`` (the default) drops identical rows after the repartition,
+    which removes repeated deliveries without another shuffle.  It also
+    keeps the optimizer from narrowing the summary branch's input, so both
+    branches share one shuffle of the data; without it the summary reads a
+    pruned copy and the input is computed twice.
     """
     bnames = [f"_blk{i}" for i in range(len(block))]
     mnames = [f"_m_{m.name}" for m in measures]

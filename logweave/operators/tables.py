@@ -51,7 +51,7 @@ def count_by_key(df: DataFrame, key: str, name: str = "count") -> DataFrame:
 
 
 def running_count(df: DataFrame, key: str, order: list[str], block: list[Column],
-                  name: str = "count", dedupe: bool = False) -> DataFrame:
+                  name: str = "count", dedupe: bool = True) -> DataFrame:
     """Changelog of :func:`count_by_key`: each row with its key's count so far.
 
     ``dedupe`` drops identical rows (repeated deliveries) on the way.
@@ -77,7 +77,8 @@ def regroup_counts(df: DataFrame, key: str, group: str, order: list[str]) -> Dat
 
 
 def regroup_changelog(df: DataFrame, key: str, group: str, order: list[str],
-                      key_block: list[Column], group_block: list[Column]) -> DataFrame:
+                      key_block: list[Column], group_block: list[Column],
+                      dedupe: bool = True) -> DataFrame:
     """Changelog of :func:`regroup_counts`.
 
     Each update emits the old group's count after the key leaves it
@@ -85,10 +86,11 @@ def regroup_changelog(df: DataFrame, key: str, group: str, order: list[str],
     count after the key joins it (``step`` 1), even when the group is
     unchanged.  Both the previous group of a key and the running count of a
     group are block scans, so neither a hot key nor a hot group (there may
-    be only three) is gathered into one task.
+    be only three) is gathered into one task.  ``dedupe`` removes repeated
+    deliveries (identical rows) inside the first scan's shuffle.
     """
-    prev = running_scan(df, [key], order, key_block,
-                        [Measure("_prev", "last", F.col(group))], inclusive=False)
+    prev = running_scan(df.select(key, group, *order), [key], order, key_block,
+                        [Measure("_prev", "last", F.col(group))], inclusive=False, dedupe=dedupe)
     moves = prev.select(*order, F.explode(F.array(
         F.struct(F.lit(0).alias("step"), F.col("_prev").alias("_g"), F.lit(-1).alias("delta")),
         F.struct(F.lit(1).alias("step"), F.col(group).alias("_g"), F.lit(1).alias("delta")),

@@ -51,9 +51,8 @@ def favourite_color(spark: SparkSession, source_dir: str) -> DataFrame:
 def favourite_color_changelog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each colour count change per valid vote: old colour (step 0), new (step 1)."""
     pairs = decode_pairs(read_topic(spark, source_dir, TOPIC))
-    votes = distinct_records(valid_votes(pairs), "user", "color")
-    return regroup_changelog(votes, "user", "color", ["partition", "offset"],
-                             offset_block(), offset_block())
+    return regroup_changelog(valid_votes(pairs), "user", "color", ["partition", "offset"],
+                             offset_block(), offset_block(), dedupe=True)
 
 
 def publish_color_counts(spark: SparkSession, source_dir: str) -> DataFrame:

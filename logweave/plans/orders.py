@@ -63,8 +63,8 @@ def order_state_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_state_changelog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per record: the old state's count after leaving (step 0), the new one's (step 1)."""
-    updates = _state_updates(spark, source_dir, once=True)
-    out = regroup_changelog(updates, "id", "state", ORDER, time_block(), time_block())
+    updates = _state_updates(spark, source_dir, once=False)
+    out = regroup_changelog(updates, "id", "state", ORDER, time_block(), time_block(), dedupe=True)
     return out.select("partition", "offset", "step", "state", "count")
 
 

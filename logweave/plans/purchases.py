@@ -26,11 +26,13 @@ def profile_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return decoded(read_topic(spark, source_dir, PROFILES).where(F.col("key").isNotNull()))
 
 
-def purchases(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each purchase once: partition, offset, timestamp, user, purchase."""
+def purchases(spark: SparkSession, source_dir: str, once: bool = True) -> DataFrame:
+    """Purchases: partition, offset, timestamp, user, purchase (each once with ``once``)."""
     records = read_topic(spark, source_dir, PURCHASES).where(
         F.col("key").isNotNull() & F.col("value").isNotNull())
-    return decoded(distinct_records(records, "key", "value", "timestamp")).select(
+    if once:
+        records = distinct_records(records, "key", "value", "timestamp")
+    return decoded(records).select(
         "partition", "offset", "timestamp", F.col("key").alias("user"),
         F.col("value").alias("purchase"))
 
@@ -98,7 +100,8 @@ def enrich_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
 def _asof(spark: SparkSession, source_dir: str, how: str) -> DataFrame:
     changes = profile_changes(spark, source_dir).select(
         F.col("key").alias("user"), "timestamp", "partition", "offset", "value")
-    events = purchases(spark, source_dir)
+    # Repeated purchases are dropped inside the scan's shuffle.
+    events = purchases(spark, source_dir, once=False)
     seen = asof_lookup(events, changes, "user", "timestamp", ["partition", "offset"],
                        "value", time_block())
     if how == "inner":
@@ -119,8 +122,8 @@ def enrich_purchases_asof_left(spark: SparkSession, source_dir: str) -> DataFram
 
 def topic_sink_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purchases re-published to a 3-partition topic, keys kept together and in order."""
-    records = distinct_records(
-        read_topic(spark, source_dir, PURCHASES).where(F.col("key").isNotNull()), "key", "value")
+    records = read_topic(spark, source_dir, PURCHASES).where(F.col("key").isNotNull()).select(
+        "key", "value", "partition", "offset")
     written = topic_sink(decoded(records), f"{run_dir(spark, 'topic_sink')}/topic", 3)
     return written.select("key", "value", "partition", "offset")
 

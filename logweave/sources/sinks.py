@@ -59,8 +59,8 @@ def topic_sink(records: DataFrame, path: str, partitions: int,
     partition new offsets follow the input order, so each key keeps its
     order.  Records without a key are spread by a hash of their input
     position.  Offsets are dense per output partition; they are assigned by a
-    block scan, not by one task per output partition.  Returns the written
-    topic.
+    block scan, not by one task per output partition; repeated deliveries
+    (identical rows) are dropped there.  Returns the written topic.
     """
     out_part = F.pmod(F.when(F.col("key").isNull(), F.xxhash64(F.col(order[0]), F.col(order[1])))
                       .otherwise(F.xxhash64(F.col("key"))), F.lit(partitions)).cast("int")
