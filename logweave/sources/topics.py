@@ -121,7 +121,7 @@ def offset_range_scan(records: DataFrame, partition: int, start_offset: int,
             .where(F.col("_rank") <= F.lit(n))
             .drop("_rank"))
     return decoded(head.select("key", "value", "partition", "offset", "timestamp")
-                   .distinct())
+                   .distinct()).orderBy("offset")
 
 
 def partition_audit(records: DataFrame) -> DataFrame:
