@@ -24,6 +24,15 @@ from logweave.sources.topics import utf8
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
+def with_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated once per row.
+
+    The expression sits in a generator, which the optimizer does not inline
+    into later filters and projections.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def _first_error(*cases: tuple[Column, str]) -> Column:
     expr = None
     for cond, reason in cases:
@@ -36,22 +45,29 @@ def _first_error(*cases: tuple[Column, str]) -> Column:
 def decode_transactions(records: DataFrame) -> DataFrame:
     """Bank transactions: JSON ``{"name", "amount", "time"}`` keyed by account.
 
+    A value that is not a JSON object (malformed, an array, a scalar) is a
+    reject.
+
     The record key is the account; the JSON name is ignored.  amount is an
     integer, a fraction or a numeric string truncated toward zero, and JSON
     null or other text counts as 0; beyond 32 bits it is a reject.  time is an
     ISO-8601 instant with a Z, kept as epoch milliseconds (floored).
     Output: partition, offset, key, amount (bigint), time_ms, time, error.
     """
-    parsed = with_json(records, utf8("value"), "_v")
-    v = F.col("_v")
-    # Each step reads the previous step's columns, so every field is parsed
-    # and converted once per record.
+    # Types do not matter here (a number and a numeric string read alike), so
+    # the document is parsed into a map of field texts: one parse gives both
+    # the presence of a field (even when JSON null) and its text.
+    parsed = with_column(records, "_m", F.from_json(utf8("value"), "map<string,string>"))
+    m = F.col("_m")
+    # Each step reads the previous step's columns, so every field is converted
+    # once per record.
     fields = parsed.select(
         "partition", "offset", utf8("key").alias("key"),
-        F.col("value").isNull().alias("_no_value"), v.isNull().alias("_bad_json"),
-        json_has(v, "$.amount").alias("_has_amount"), json_has(v, "$.time").alias("_has_time"),
-        json_text(v, "$.amount").alias("_amount_text"),
-        iso_instant_millis(json_text(v, "$.time")).alias("_time_ms"))
+        F.col("value").isNull().alias("_no_value"), m.isNull().alias("_bad_json"),
+        F.coalesce(F.map_contains_key(m, "amount"), F.lit(False)).alias("_has_amount"),
+        F.coalesce(F.map_contains_key(m, "time"), F.lit(False)).alias("_has_time"),
+        F.try_element_at(m, F.lit("amount")).alias("_amount_text"),
+        iso_instant_millis(F.try_element_at(m, F.lit("time"))).alias("_time_ms"))
     typed = fields.select(
         "*", is_numeric_text(F.col("_amount_text")).alias("_numeric"),
         truncated_number(F.col("_amount_text")).alias("_trunc"))
@@ -59,14 +75,16 @@ def decode_transactions(records: DataFrame) -> DataFrame:
     error = _first_error(
         (F.col("key").isNull(), "null key"),
         (F.col("_no_value"), "null value"),
-        (F.col("_bad_json"), "malformed json"),
+        (F.col("_bad_json"), "not a json object"),
         (~F.col("_has_amount"), "no amount field"),
         (~F.col("_has_time"), "no time field"),
         (numeric & ~F.coalesce(trunc.between(INT32_MIN, INT32_MAX), F.lit(False)),
          "amount beyond 32 bits"),
         (F.col("_time_ms").isNull(), "invalid time"),
     )
-    checked = typed.select("*", error.alias("error"))
+    # A filter on ``error`` (accepted rows) stays above this generator instead
+    # of being pushed down with the whole decoding copied into it.
+    checked = with_column(typed, "error", error)
     ok = F.col("error").isNull()
     out = checked.select(
         "partition", "offset", "key",

@@ -88,7 +88,7 @@ WITH rec AS (
   SELECT *, CASE
     WHEN key IS NULL THEN 'null key'
     WHEN v IS NULL THEN 'null value'
-    WHEN js IS NULL THEN 'malformed json'
+    WHEN js IS NULL OR json_type(js) <> 'OBJECT' THEN 'not a json object'
     WHEN NOT coalesce(has_amount, false) THEN 'no amount field'
     WHEN NOT coalesce(has_time, false) THEN 'no time field'
     WHEN numeric AND NOT coalesce(trunc_amount BETWEEN -2147483648 AND 2147483647, false) THEN 'amount beyond 32 bits'
