@@ -107,15 +107,14 @@ def decode_pairs(records: DataFrame, key_field: str = "user",
     """
     text = utf8("value")
     fields = split_fields(text, ",")
-    error = _first_error(
-        (~text.contains(","), "no comma"),
-        (F.size(fields) < 2, "fewer than two fields"),
-    )
-    return (records.where(F.col("value").isNotNull())
-            .select("partition", "offset",
-                    F.when(error.isNull(), lower_text(F.get(fields, 0))).alias(key_field),
-                    F.when(error.isNull(), lower_text(F.get(fields, 1))).alias(value_field),
-                    error.alias("error")))
+    rows = with_column(records.where(F.col("value").isNotNull()), "_fields", fields)
+    checked = with_column(rows, "error", F.when(~text.contains(","), F.lit("no comma"))
+                          .when(F.size("_fields") < 2, F.lit("fewer than two fields")))
+    ok = F.col("error").isNull()
+    return checked.select("partition", "offset",
+                          F.when(ok, lower_text(F.get("_fields", 0))).alias(key_field),
+                          F.when(ok, lower_text(F.get("_fields", 1))).alias(value_field),
+                          "error")
 
 
 # ---------------------------------------------------------------- orders
@@ -187,8 +186,9 @@ def decode_orders(records: DataFrame, keep_value: bool = False) -> DataFrame:
         (~qty_ok, "bad quantity"),
         (~price_ok, "bad price"),
     )
-    ok = error.isNull()
-    return (parsed
+    checked = with_column(parsed, "_error", error)
+    ok = F.col("_error").isNull()
+    return (checked
             .select("partition", "offset", "timestamp",
                     F.when(ok, json_text(v, "$.id")).alias("id"),
                     F.when(ok, F.try_variant_get(v, "$.customerId", "bigint")).alias("customer_id"),
@@ -196,7 +196,7 @@ def decode_orders(records: DataFrame, keep_value: bool = False) -> DataFrame:
                     F.when(ok, product_text).alias("product"),
                     F.when(ok, qty_value.cast("int")).alias("quantity"),
                     F.when(ok, price_value).alias("price"),
-                    error.alias("error"),
+                    F.col("_error").alias("error"),
                     *([utf8("value").alias("value")] if keep_value else [])))
 
 
@@ -231,10 +231,11 @@ def decode_stock(records: DataFrame, products: list[str] = PRODUCTS) -> DataFram
         (F.col("value").isNotNull() & (F.length("value") != 4),
          "value is not 4 bytes"),
     )
-    return records.select(
+    checked = with_column(records, "_error", error)
+    return checked.select(
         "partition", "offset", "timestamp", product.alias("product"),
-        F.when(error.isNull(), bytes_to_int(F.col("value"), 4)).alias("quantity"),
-        error.alias("error"))
+        F.when(F.col("_error").isNull(), bytes_to_int(F.col("value"), 4)).alias("quantity"),
+        F.col("_error").alias("error"))
 
 
 def numeric_records(table: DataFrame, key: str, value: str, width: int = 8) -> DataFrame:
@@ -291,12 +292,13 @@ def decode_envelope(records: DataFrame) -> DataFrame:
         (~json_has(v, "$.schema"), "no schema"),
         (~F.coalesce(payload_kind.startswith("OBJECT"), F.lit(False)), "payload is not an object"),
     )
-    ok = error.isNull()
+    checked = with_column(parsed, "_error", error)
+    ok = F.col("_error").isNull()
 
     def field(path: str, type_: str) -> Column:
         return F.when(ok, F.try_variant_get(v, f"$.payload.{path}", type_))
 
-    return (parsed
+    return (checked
             .select("partition", "offset",
                     field("Id", "bigint").alias("id"),
                     F.timestamp_millis(field("CreatedAt", "bigint")).alias("created_at"),
@@ -307,7 +309,7 @@ def decode_envelope(records: DataFrame) -> DataFrame:
                     field("User.Id", "bigint").alias("user_id"),
                     field("User.ScreenName", "string").alias("screen_name"),
                     field("User.FollowersCount", "int").alias("followers_count"),
-                    error.alias("error")))
+                    F.col("_error").alias("error")))
 
 
 def connect_schema(fields: list[tuple[str, str]], name: str | None = None) -> dict:
