@@ -51,8 +51,8 @@ def resumable_scan(spark: SparkSession, source_dir: str, reader: str = "reader",
         "partition", "offset", utf8("key").alias("key"), utf8("value").alias("value"))
     named = NamedReader(spark, root, reader, cap)
     scan_run(named, records, max_batches=first_run_batches)
-    while scan_run(named, records):
-        pass
+    # A restarted reader: same name, resumes after the first run's commit.
+    scan_run(NamedReader(spark, root, reader, cap), records)
     return read_reader_output(spark, named.output_path()).select(
         "reader", "batch_id", "partition", "offset", "key", "value")
 

@@ -260,7 +260,9 @@ def changelog_sink(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bank_balance_stream_exactly_once(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_dir(spark, "bank_balance_stream")
-    for q in balance_queries(_stream(spark, source_dir, "bank_transactions"), root):
+    # The balance and reject queries are independent and run side by side.
+    queries = balance_queries(_stream(spark, source_dir, "bank_transactions"), root)
+    for q in queries:
         run(q)
     return read_balances(spark, root)
 
