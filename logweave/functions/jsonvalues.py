@@ -1,4 +1,4 @@
-"""Loosely typed numbers in JSON documents.
+"""Fields of JSON documents, and loosely typed numbers in them.
 
 Producers write numbers as JSON numbers, fractions or numeric strings.  The
 readers here accept all three and truncate toward zero, as a lenient JSON
@@ -24,14 +24,19 @@ def parse_json(col: str | Column) -> Column:
     return F.try_parse_json(c)
 
 
-def with_json(df: DataFrame, text: Column, name: str = "_json") -> DataFrame:
-    """Add the parsed VARIANT of ``text`` as column ``name``, parsed once per row.
+def with_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated once per row.
 
-    The parse sits in a generator, which the optimizer does not inline into
-    later filters and projections; every field read then works on the parsed
-    value instead of parsing the text again.
+    The expression sits in a generator, which the optimizer does not inline
+    into later filters and projections (it does inline plain projections,
+    copying costly expressions into each use).
     """
-    return df.select("*", F.explode(F.array(parse_json(text))).alias(name))
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
+def with_json(df: DataFrame, text: Column, name: str = "_json") -> DataFrame:
+    """Add the parsed VARIANT of ``text`` as column ``name``, parsed once per row."""
+    return with_column(df, name, parse_json(text))
 
 
 def json_text(variant: Column, path: str) -> Column:
@@ -67,8 +72,3 @@ def truncated_number(text: Column) -> Column:
     truncated = F.when(scaled >= 0, F.floor(scaled)).otherwise(F.ceil(scaled))
     return (F.when(text.rlike(PLAIN_DECIMAL), int_part.try_cast("decimal(38,0)"))
             .when(text.rlike(NUMERIC_TEXT), truncated.try_cast("decimal(38,0)")))
-
-
-def lenient_int(text: Column) -> Column:
-    """Truncated number, with 0 for null, non-numeric text or overflow of 38 digits."""
-    return F.coalesce(truncated_number(text), F.lit(0).cast("decimal(38,0)"))

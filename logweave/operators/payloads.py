@@ -16,23 +16,14 @@ from pyspark.sql import functions as F
 
 from logweave.functions.binary import bytes_to_int, int_to_bytes
 from logweave.functions.instants import iso_instant_millis
-from logweave.functions.numbers import (
-    is_numeric_text, json_has, json_kind, json_text, truncated_number, with_json)
+from logweave.functions.jsonvalues import (
+    is_numeric_text, json_has, json_kind, json_text, truncated_number, with_column, with_json)
 from logweave.functions.text import lower_text, split_fields
 from logweave.sources.topics import utf8
 
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
-def with_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Add ``expr`` as column ``name``, evaluated once per row.
-
-    The expression sits in a generator, which the optimizer does not inline
-    into later filters and projections.
-    """
-    return df.select("*", F.explode(F.array(expr)).alias(name))
-
-
 def _first_error(*cases: tuple[Column, str]) -> Column:
     expr = None
     for cond, reason in cases:

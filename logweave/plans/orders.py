@@ -68,6 +68,23 @@ def order_state_changelog(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("partition", "offset", "step", "state", "count")
 
 
+def customer_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: orders, items and value over each order's current record.
+
+    An order counts for the customer named by its latest valid record; items
+    sum the quantities and value sums quantity times price (null fields count
+    as nothing).  One customer may hold a large share of the orders; the
+    per-customer sums are combined before the shuffle.
+    """
+    valid = valid_orders(decoded_orders(spark, source_dir, once=False))
+    current = latest_per_key(valid, ["id"], ORDER).where(F.col("customer_id").isNotNull())
+    line_value = (F.col("quantity").cast("decimal(28,2)") * F.col("price"))
+    return (current.groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("items"),
+                 F.coalesce(F.sum(line_value), F.lit(0)).cast("decimal(38,2)").alias("value")))
+
+
 def upsert_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid orders upserted by id into an index; returns the index.
 
@@ -182,3 +199,13 @@ SELECT partition, "offset", CAST(step AS INTEGER) AS step, state,
                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS count
 FROM deltas
 """
+
+CUSTOMER_ORDER_TOTALS_SQL = _ORDERS + r"""
+, cur AS (
+  SELECT * FROM valid
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, partition DESC, "offset" DESC) = 1
+)
+SELECT customer_id, count(*) AS orders, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS items,
+       CAST(coalesce(sum(CAST(quantity AS DECIMAL(28, 2)) * price), 0) AS DECIMAL(38, 2)) AS value
+FROM cur WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.binary import bytes_to_int, int_to_bytes
 from logweave.functions.instants import format_instant_millis, iso_instant_millis, utc_date
-from logweave.functions.numbers import is_numeric_text, truncated_number
+from logweave.functions.jsonvalues import is_numeric_text, truncated_number
 from logweave.functions.text import lower_text, mentions_any, split_fields, split_on_spaces
 
 
