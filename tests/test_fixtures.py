@@ -32,8 +32,8 @@ def test_word_count_changelog_and_totals(spark, topic_dir):
     assert totals == [("kafka", 2), ("streams", 1), ("streams2", 1), ("testing", 2)]
 
 
-VOTES = [(None, "stephane,blue", 0, 0), (None, "john,green", 0, 1),
-         (None, "stephane,red", 0, 2), (None, "alice,red", 0, 3)]
+VOTES = [(None, "sofia,blue", 0, 0), (None, "john,green", 0, 1),
+         (None, "sofia,red", 0, 2), (None, "alice,red", 0, 3)]
 
 
 def test_favourite_color_keeps_emptied_colour(spark, topic_dir):
@@ -112,13 +112,13 @@ def profile_topics():
     # seq is the offset and the second of the timestamp in both topics.
     users = [("john", "First=John,Last=Doe,Email=mail", 0, 1),
              ("john", "First=Johny,Last=Updated Doe,Email=mail222", 0, 4),
-             ("stephane", "First=Stephane,Last=Last,Email=mail2", 0, 7),
-             ("stephane", None, 0, 9),
+             ("sofia", "First=Sofia,Last=Last,Email=mail2", 0, 7),
+             ("sofia", None, 0, 9),
              ("alice", "First=Alice,Last=Alice,Email=mail2", 0, 10),
              ("alice", None, 0, 11)]
     buys = [("john", "Apples and bananas (1)", 0, 2), ("bob", "Test purchase (2)", 0, 3),
-            ("john", "Orange (3)", 0, 5), ("stephane", "Computer (4)", 0, 6),
-            ("stephane", "Book (4)", 0, 8), ("alice", "some stuff (5)", 0, 12)]
+            ("john", "Orange (3)", 0, 5), ("sofia", "Computer (4)", 0, 6),
+            ("sofia", "Book (4)", 0, 8), ("alice", "some stuff (5)", 0, 12)]
     return {"profile_updates": users, "purchase_events": buys}
 
 
@@ -136,7 +136,7 @@ def test_enrichment_snapshot_and_asof(spark, topic_dir):
     asof = dict(rows_of(purchases.enrich_purchases_asof_left(spark, src), "offset", "value"))
     assert asof[2] == "Purchase=Apples and bananas (1), UserInfo=[First=John,Last=Doe,Email=mail]"
     assert asof[5] == f"Purchase=Orange (3), {johny}"
-    assert asof[8] == "Purchase=Book (4), UserInfo=[First=Stephane,Last=Last,Email=mail2]"
+    assert asof[8] == "Purchase=Book (4), UserInfo=[First=Sofia,Last=Last,Email=mail2]"
     assert asof[6].endswith("UserInfo=null") and asof[12].endswith("UserInfo=null")
     assert [r[0] for r in rows_of(purchases.enrich_purchases_asof_inner(spark, src), "offset")] == [2, 5, 8]
     both = rows_of(purchases.enrich_purchases(spark, src), "output", "offset")
@@ -144,7 +144,7 @@ def test_enrichment_snapshot_and_asof(spark, topic_dir):
     table = rows_of(purchases.latest_by_key(spark, src), "key", "offset")
     assert table == [("john", 4)]
     compacted = rows_of(purchases.compact_changelog_job(spark, src), "key", "offset")
-    assert compacted == [("alice", 11), ("john", 4), ("stephane", 9)]
+    assert compacted == [("alice", 11), ("john", 4), ("sofia", 9)]
 
 
 def test_profile_at_same_millisecond_counts(spark, topic_dir):
