@@ -3,8 +3,9 @@
 A changelog of an aggregate is a running aggregate: the value after each
 record, in the key's order.  Written as one window over ``partitionBy(key)``
 it puts a whole key into one task, and a single key may hold a third of a
-topic.  The scan here splits each key's order into blocks whose size is
-bounded by construction (an offset range or a time slice), then:
+topic.  The scan here splits each key's order into bounded blocks (an offset
+range bounds a block by construction; a time slice bounds it by the topic's
+rate), then:
 
 1. windows over (key, block), which bounds every task;
 2. summarises each (key, block) into one row (sum, count, max, last value);
@@ -17,7 +18,9 @@ repartitioned once by (key, block), and the summary aggregate, the bounded
 window and the join all reuse that partitioning.  The block column must be a
 non-decreasing function of the order (for example ``offset div 2^20`` within a
 partition, or the minute of the timestamp), so that blocks sort like their
-rows.
+rows.  With no key (one global order, as for numbering a whole topic) the
+carry window runs in one task over the block summaries only: one row per
+block, not per record.
 """
 
 from __future__ import annotations
