@@ -2,9 +2,10 @@
 
 A reader's progress is a commit log in the shared folder: after a run's
 batches are written, it records the highest offset delivered per topic
-partition and the last batch id.  The next run starts after those offsets,
-so different reader names progress independently and a new name starts from
-the earliest offset.
+partition and the last batch id.  The next run starts after those offsets
+(as a predicate pushed to the scan, or as Kafka starting offsets), so
+different reader names progress independently and a new name starts from the
+earliest offset.
 
 Batches are cut from one global order, (partition, offset), by a block scan
 that numbers the pending records without sending them to one task; batch
@@ -16,6 +17,7 @@ the repeated rows.  Nothing is deleted.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,17 +61,32 @@ class NamedReader:
         return 0 if row[0] is None else int(row[0]) + 1
 
     # -------------------------------------------------------------- batches
+    def committed_offsets(self) -> dict[int, int]:
+        """Committed high-water offset per topic partition.
+
+        One entry per partition of the topic, so this small table is read
+        on the driver.
+        """
+        return {int(r["partition"]): int(r["_committed"]) for r in self.positions().collect()}
+
     def pending(self, records: DataFrame, max_batches: int | None = None) -> DataFrame:
         """The next batches: uncommitted records with ``batch_id``, each record once.
 
-        The commit table has one row per topic partition, a size fixed by the
-        topic, so it is broadcast.
+        The committed positions become a predicate on (partition, offset),
+        which reaches the Parquet scan: row groups that hold only committed
+        offsets are skipped, so a run reads what is new rather than the
+        whole topic.
         """
         start = self.next_batch_id()
-        committed = F.broadcast(self.positions())
-        fresh = (records.join(committed, "partition", "left")
-                 .where(F.col("_committed").isNull() | (F.col("offset") > F.col("_committed")))
-                 .drop("_committed"))
+        committed = self.committed_offsets()
+        fresh = records
+        if committed:
+            seen = F.col("partition").isin(*committed)
+            after = None
+            for p, o in sorted(committed.items()):
+                cond = (F.col("partition") == p) & (F.col("offset") > F.lit(o))
+                after = cond if after is None else after | cond
+            fresh = records.where(~seen | after)
         ranked = running_scan(fresh, [], ["partition", "offset"], offset_block(),
                               [Measure("_rank", "count", F.lit(1))], dedupe=True)
         batched = ranked.withColumn(
@@ -78,6 +95,11 @@ class NamedReader:
             batched = batched.where(F.col("batch_id") < F.lit(start + max_batches))
         return batched.drop("_rank")
 
+    def kafka_starting_offsets(self, topic: str) -> str:
+        """The reader's position as a Kafka ``startingOffsets`` option value."""
+        positions = {str(p): o + 1 for p, o in self.committed_offsets().items()}
+        return json.dumps({topic: positions}) if positions else "earliest"
+
     def commit(self, delivered: DataFrame) -> None:
         """Record what ``delivered`` (rows with partition, offset, batch_id) covered."""
         marks = delivered.groupBy("partition").agg(

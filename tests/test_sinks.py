@@ -138,3 +138,22 @@ def test_topic_sink_spreads_unkeyed_records(spark, tmp_path):
     df = spark.createDataFrame(rows, "key string, value string, partition int, offset bigint")
     out = topic_sink(df, str(tmp_path / "topic"), 3).collect()
     assert len(out) == 60 and len({r.partition for r in out}) == 3
+
+
+def test_resumed_reader_prunes_committed_offsets(spark, tmp_path):
+    import os
+
+    from logweave.sources.topics import read_topic
+
+    folder = tmp_path / "topics"
+    rows = [(f"k{o}".encode(), b"v", "t", o % 2, o, None) for o in range(400)]
+    from logweave.sources.topics import RECORD_SCHEMA
+    spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(str(folder / "t.parquet"))
+    records = read_topic(spark, str(folder), "t").select("partition", "offset", "key", "value")
+    reader = NamedReader(spark, str(tmp_path / "readers"), "a", cap=50)
+    scan_run(reader, records, max_batches=2)
+    assert reader.committed_offsets() == {0: 198}
+    plan = reader.pending(records)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(offset,198)" in plan
+    assert reader.kafka_starting_offsets("t") == '{"t": {"0": 199}}'
+    assert os.path.isdir(reader.output_path())
