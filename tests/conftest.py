@@ -28,15 +28,16 @@ def spark(tmp_path_factory):
         sys.path.insert(0, REPO)
     from pyspark.sql import SparkSession
 
-    shared = tmp_path_factory.mktemp("shared")
     session = (SparkSession.builder.master("local[4]")
                .appName("logweave-tests")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "4")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.checkpoint.dir", str(shared))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    # Jobs write under the session's shared folder; name one only if unset.
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 
