@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,11 +43,20 @@ def write_batch(df: DataFrame, root: str, batch_id: int,
 
 
 def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    """All batches written by :func:`write_batch`, one copy of each row per batch."""
+    """All batches written by :func:`write_batch`, one copy of each row per batch.
+
+    With ``schema`` (the rows' columns), a sink that has written nothing yet
+    reads as an empty table instead of failing.
+    """
     reader = spark.read.option("basePath", root)
     if schema:
         reader = reader.schema(schema + ", batch_id bigint, attempt string")
-    df = reader.parquet(f"{root}/batch_id=*/attempt=*")
+    try:
+        df = reader.parquet(f"{root}/batch_id=*/attempt=*")
+    except AnalysisException as err:
+        if schema is None or "PATH_NOT_FOUND" not in str(err):
+            raise
+        df = spark.createDataFrame([], schema + ", batch_id bigint, attempt string")
     return df.drop("attempt").distinct()
 
 

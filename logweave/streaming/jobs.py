@@ -45,7 +45,8 @@ def word_count_query(records: DataFrame, root: str) -> StreamingQuery:
 
 def read_changelog(spark: SparkSession, root: str) -> DataFrame:
     """The word-count changelog records: word, count, seq."""
-    return read_batches(spark, f"{root}/changelog").select("word", "count", "seq")
+    return read_batches(spark, f"{root}/changelog", "word string, count bigint, seq bigint").select(
+        "word", "count", "seq")
 
 
 def changelog_table(changelog: DataFrame, key: str, seq: str = "seq") -> DataFrame:
@@ -85,7 +86,9 @@ def balance_queries(records: DataFrame, root: str) -> tuple[StreamingQuery, Stre
 
 
 def read_balances(spark: SparkSession, root: str) -> DataFrame:
-    latest = latest_per_key(read_batches(spark, f"{root}/balances"), ["key"], ["batch_id"])
+    rows = read_batches(spark, f"{root}/balances",
+                        "key string, count bigint, amount bigint, time_ms bigint")
+    latest = latest_per_key(rows, ["key"], ["batch_id"])
     return latest.select(
         "key", "count", "amount",
         format_instant_millis(F.greatest(F.col("time_ms"), F.lit(0).cast("bigint"))).alias("time"))
@@ -98,8 +101,12 @@ def per_record_balance_query(records: DataFrame, root: str) -> StreamingQuery:
     return start_append_query(running_balances(ok), f"{root}/changelog", f"{root}/checkpoint")
 
 
+PER_RECORD_SCHEMA = ("partition int, offset bigint, key string, count bigint, "
+                     "amount bigint, time_ms bigint")
+
+
 def read_per_record_balances(spark: SparkSession, root: str) -> DataFrame:
-    rows = spark.read.parquet(f"{root}/changelog")
+    rows = spark.read.schema(PER_RECORD_SCHEMA).parquet(f"{root}/changelog")
     return rows.select(
         "partition", "offset", "key", "count", "amount",
         format_instant_millis(F.greatest(F.col("time_ms"), F.lit(0).cast("bigint"))).alias("time"))
@@ -115,25 +122,33 @@ def vote_moves_query(records: DataFrame, root: str) -> StreamingQuery:
     return start_append_query(moves, f"{root}/moves", f"{root}/checkpoints/moves")
 
 
-def group_count_query(spark: SparkSession, root: str, group: str) -> StreamingQuery:
+def moves_schema(group: str, order: list[str], order_types: list[str]) -> str:
+    """Columns of a move log: the order columns, step, the group and the delta."""
+    cols = ", ".join(f"{c} {t}" for c, t in zip(order, order_types))
+    return f"{cols}, step int, {group} string, delta int"
+
+
+def group_count_query(spark: SparkSession, root: str, group: str, order: list[str],
+                      order_types: list[str]) -> StreamingQuery:
     """Counts per group from the move log; each batch publishes the changed groups.
 
     A group that loses all its keys stays with count 0.
     """
-    moves = spark.readStream.schema(spark.read.parquet(f"{root}/moves").schema).parquet(f"{root}/moves")
+    moves = spark.readStream.schema(moves_schema(group, order, order_types)).parquet(f"{root}/moves")
     counts = moves.groupBy(group).agg(F.sum("delta").cast("bigint").alias("count"))
     return start_update_query(counts, f"{root}/counts", f"{root}/checkpoints/counts")
 
 
 def read_group_counts(spark: SparkSession, root: str, group: str) -> DataFrame:
-    latest = latest_per_key(read_batches(spark, f"{root}/counts"), [group], ["batch_id"])
+    rows = read_batches(spark, f"{root}/counts", f"{group} string, count bigint")
+    latest = latest_per_key(rows, [group], ["batch_id"])
     return latest.select(group, "count")
 
 
 def group_changelog_query(spark: SparkSession, root: str, group: str, order: list[str],
                           order_types: list[str]) -> StreamingQuery:
     """Every count change per move, from the move log."""
-    moves = spark.readStream.schema(spark.read.parquet(f"{root}/moves").schema).parquet(f"{root}/moves")
+    moves = spark.readStream.schema(moves_schema(group, order, order_types)).parquet(f"{root}/moves")
     counted = running_group_counts(moves, group, order, order_types)
     return start_append_query(counted, f"{root}/changelog", f"{root}/checkpoints/changelog")
 
@@ -164,9 +179,10 @@ def latest_value_query(rows: DataFrame, key: str, value_cols: list[str], root: s
     return start_update_query(flat, f"{root}/changes", f"{root}/checkpoint")
 
 
-def read_latest_values(spark: SparkSession, root: str, key: str, present: str) -> DataFrame:
+def read_latest_values(spark: SparkSession, root: str, key: str, present: str,
+                       schema: str | None = None) -> DataFrame:
     """The current table: per key the newest published row, unless deleted."""
-    rows = read_batches(spark, f"{root}/changes").drop("batch_id")
+    rows = read_batches(spark, f"{root}/changes", schema).drop("batch_id")
     latest = latest_per_key(rows, [key], ["partition", "offset"])
     return latest.where(F.col(present).isNotNull())
 
@@ -174,6 +190,10 @@ def read_latest_values(spark: SparkSession, root: str, key: str, present: str) -
 # ------------------------------------------------------------------ archive and filters
 
 
+ARCHIVE_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
+                  "timestamp timestamp, date date")
+
+
 def archive_query(records: DataFrame, root: str) -> StreamingQuery:
     """Records landed in a date-partitioned folder, each (partition, offset) once."""
     once = records.dropDuplicates(["partition", "offset"]).select(
@@ -233,7 +253,8 @@ def enrich_query(purchase_records: DataFrame, spark: SparkSession, profiles_dir:
 
 
 def read_enriched(spark: SparkSession, root: str) -> DataFrame:
-    parts = [read_batches(spark, f"{root}/{o}").select(
+    schema = "partition int, offset bigint, user string, purchase string, value string"
+    parts = [read_batches(spark, f"{root}/{o}", schema).select(
         F.lit(o).alias("output"), "partition", "offset", "user", "purchase", "value")
         for o in ("inner", "left")]
     return parts[0].unionByName(parts[1])
@@ -276,7 +297,7 @@ def stream_emit_per_record(spark: SparkSession, source_dir: str) -> DataFrame:
 def favourite_color_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_dir(spark, "favourite_color_stream")
     run(vote_moves_query(_stream(spark, source_dir, colors.TOPIC), root))
-    run(group_count_query(spark, root, "color"))
+    run(group_count_query(spark, root, "color", ["partition", "offset"], ["int", "bigint"]))
     return read_group_counts(spark, root, "color")
 
 
@@ -284,14 +305,16 @@ def favourite_color_changelog_stream(spark: SparkSession, source_dir: str) -> Da
     root = run_dir(spark, "favourite_color_changelog_stream")
     run(vote_moves_query(_stream(spark, source_dir, colors.TOPIC), root))
     run(group_changelog_query(spark, root, "color", ["partition", "offset"], ["int", "bigint"]))
-    return spark.read.parquet(f"{root}/changelog").select(
-        "partition", "offset", "step", "color", "count")
+    return spark.read.schema(
+        "partition int, offset bigint, step int, color string, count bigint"
+    ).parquet(f"{root}/changelog")
 
 
 def order_state_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_dir(spark, "order_state_counts_stream")
     run(order_moves_query(_stream(spark, source_dir, orders.TOPIC), root))
-    run(group_count_query(spark, root, "state"))
+    run(group_count_query(spark, root, "state", ["ts_us", "partition", "offset"],
+                          ["bigint", "int", "bigint"]))
     return read_group_counts(spark, root, "state")
 
 
@@ -300,7 +323,8 @@ def profile_table_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = (_stream(spark, source_dir, purchases.PROFILES).where(F.col("key").isNotNull())
             .select(utf8("key").alias("key"), utf8("value").alias("value"), "partition", "offset"))
     run(latest_value_query(rows, "key", ["value"], root))
-    return read_latest_values(spark, root, "key", "value").select("key", "value", "partition", "offset")
+    return read_latest_values(spark, root, "key", "value",
+                              "key string, value string, partition int, offset bigint")
 
 
 def stock_levels_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -308,19 +332,22 @@ def stock_levels_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     valid = decode_stock(_stream(spark, source_dir, "stock_feed")).where(F.col("error").isNull())
     run(latest_value_query(valid.select("product", "quantity", "partition", "offset"),
                            "product", ["quantity"], root))
-    return read_latest_values(spark, root, "product", "quantity").select("product", "quantity")
+    return read_latest_values(spark, root, "product", "quantity",
+                              "product string, quantity int, partition int, offset bigint"
+                              ).select("product", "quantity")
 
 
 def topic_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_dir(spark, "topic_archive")
     run(archive_query(_stream(spark, source_dir, orders.TOPIC), root))
-    return spark.read.parquet(f"{root}/archive").select(*RECORD_COLUMNS, "date")
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{root}/archive").select(*RECORD_COLUMNS, "date")
 
 
 def important_tweets_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_dir(spark, "important_tweets_stream")
     run(important_posts_query(_stream(spark, source_dir, tweets.TOPIC), root))
-    return spark.read.parquet(f"{root}/topic").select("partition", "offset", "timestamp", "value")
+    return spark.read.schema("partition int, offset bigint, timestamp timestamp, value string") \
+        .parquet(f"{root}/topic")
 
 
 def enrich_purchases_stream(spark: SparkSession, source_dir: str) -> DataFrame:

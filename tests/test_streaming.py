@@ -127,7 +127,7 @@ def test_colour_streams(spark, data_dir, src, tmp_path):
     run(jobs.vote_moves_query(stream(spark, folder), root))
     stage(data_dir, "color_votes", folder, 4)
     run(jobs.vote_moves_query(stream(spark, folder), root))
-    run(jobs.group_count_query(spark, root, "color"))
+    run(jobs.group_count_query(spark, root, "color", ["partition", "offset"], ["int", "bigint"]))
     run(jobs.group_changelog_query(spark, root, "color", ["partition", "offset"], ["int", "bigint"]))
     assert as_set(jobs.read_group_counts(spark, root, "color"), "color", "count") == \
         as_set(colors.favourite_color(spark, src), "color", "count")
@@ -140,7 +140,8 @@ def test_order_state_stream(spark, data_dir, src, tmp_path):
     folder, root = str(tmp_path / "in"), str(tmp_path / "out")
     stage(data_dir, "order_feed", folder, 3)
     run(jobs.order_moves_query(stream(spark, folder), root))
-    run(jobs.group_count_query(spark, root, "state"))
+    run(jobs.group_count_query(spark, root, "state", ["ts_us", "partition", "offset"],
+                               ["bigint", "int", "bigint"]))
     assert as_set(jobs.read_group_counts(spark, root, "state"), "state", "count") == \
         as_set(orders.order_state_counts(spark, src), "state", "count")
 
@@ -156,7 +157,9 @@ def test_profile_table_stream(spark, data_dir, src, tmp_path):
             .select(utf8("key").alias("key"), utf8("value").alias("value"), "partition", "offset"))
     run(jobs.latest_value_query(rows, "key", ["value"], root))
     cols = ("key", "value", "partition", "offset")
-    assert as_set(jobs.read_latest_values(spark, root, "key", "value"), *cols) == \
+    assert as_set(jobs.read_latest_values(spark, root, "key", "value",
+                                          "key string, value string, partition int, offset bigint"),
+                  *cols) == \
         as_set(purchases.latest_by_key(spark, src), *cols)
 
 
@@ -249,3 +252,15 @@ def test_streaming_fold_equals_batch_fold(spark, data_dir, src, tmp_path):
                         bank.BALANCE_STATE)
     cols = ("key", "count", "amount", "time_ms")
     assert as_set(states, *cols) == as_set(batch, *cols)
+
+
+def test_streams_over_an_empty_topic(spark, tmp_path):
+    from logweave.sources.topics import RECORD_SCHEMA
+
+    folder = tmp_path / "empty"
+    spark.createDataFrame([], RECORD_SCHEMA).write.parquet(str(folder / "color_votes.parquet"))
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert jobs.favourite_color_stream(spark, str(folder)).count() == 0
+    assert jobs.favourite_color_changelog_stream(spark, str(folder)).count() == 0
+    spark.createDataFrame([], RECORD_SCHEMA).write.parquet(str(folder / "text_lines.parquet"))
+    assert jobs.word_count_stream(spark, str(folder)).count() == 0
