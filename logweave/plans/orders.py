@@ -96,7 +96,8 @@ def upsert_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     root = f"{run_dir(spark, 'upsert_sink')}/index"
     upsert_batch(docs, root, 0, "id", ORDER)
     upsert_batch(docs, root, 1, "id", ORDER)
-    return read_index(spark, root, "id", ORDER).select("id", "partition", "offset", "value")
+    schema = "id string, timestamp timestamp, partition int, offset bigint, value string"
+    return read_index(spark, root, "id", ORDER, schema=schema).select("id", "partition", "offset", "value")
 
 
 

@@ -41,13 +41,14 @@ def upsert_batch(docs: DataFrame, root: str, batch_id: int, id_col: str,
 
 
 def read_index(spark: SparkSession, root: str, id_col: str, order: list[str],
-               since: int | None = None) -> DataFrame:
+               since: int | None = None, schema: str | None = None) -> DataFrame:
     """The current documents: per id the latest entry, absent if it is a deletion.
 
     ``since`` skips batches before a compaction (see :func:`compact_index`);
-    the batch-id filter prunes whole folders.
+    the batch-id filter prunes whole folders.  With ``schema`` (the document
+    columns) an index that has never been written reads as empty.
     """
-    entries = read_batches(spark, root)
+    entries = read_batches(spark, root, None if schema is None else schema + ", _deleted boolean")
     if since is not None:
         entries = entries.where(F.col("batch_id") >= since)
     entries = entries.drop("batch_id")

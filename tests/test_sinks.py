@@ -157,3 +157,16 @@ def test_resumed_reader_prunes_committed_offsets(spark, tmp_path):
     assert "GreaterThan(offset,198)" in plan
     assert reader.kafka_starting_offsets("t") == '{"t": {"0": 199}}'
     assert os.path.isdir(reader.output_path())
+
+
+def test_jobs_over_empty_topics(spark, tmp_path):
+    from logweave.plans import bank, orders, tweets
+    from logweave.sources.topics import RECORD_SCHEMA
+
+    folder = tmp_path / "empty"
+    for table in ("order_feed", "tweet_feed", "bank_transactions"):
+        spark.createDataFrame([], RECORD_SCHEMA).write.parquet(str(folder / f"{table}.parquet"))
+    assert orders.upsert_sink(spark, str(folder)).count() == 0
+    assert tweets.tweet_index(spark, str(folder)).count() == 0
+    assert bank.bank_balance(spark, str(folder)).count() == 0
+    assert bank.bank_balance_changelog(spark, str(folder)).count() == 0
