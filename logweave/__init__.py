@@ -6,6 +6,11 @@ turn tables back into changelogs, enrich events from lookup tables and write
 results through restart-safe sinks, in batch and in Structured Streaming.
 """
 
-from logweave.sources.topics import RECORD_SCHEMA, read_topic, read_topic_stream
+import sys
 
-__all__ = ["RECORD_SCHEMA", "read_topic", "read_topic_stream"]
+from pyspark import cloudpickle
+
+# Functions of this package that run in Python workers (per-key streaming
+# state, ordered folds) are shipped with the task by value, so executors do
+# not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -22,8 +22,6 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # Python workers (pandas state functions) import the package from here.
-    os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
     if REPO not in sys.path:
         sys.path.insert(0, REPO)
     from pyspark.sql import SparkSession
