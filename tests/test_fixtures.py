@@ -81,7 +81,7 @@ TRANSACTIONS = [
     (None, '{"name":"x","amount":1,"time":"2019-12-01T10:00:00Z"}', 0, 5),
     ("bob", '{"name":"bob","amount":1,"time":"2019-12-01"}', 0, 6),
     ("bob", '{"name":"bob","amount":3000000000,"time":"2019-12-01T10:00:00Z"}', 0, 7),
-    ("bob", '{"name":"bob","amount":', 0, 8),
+    ("bob", '{"name":"bob","amount":', 0, 8),  # truncated on purpose
     ("carol", '{"name":"carol","amount":null,"time":"2019-12-01T10:00:00Z"}', 0, 9),
     ("carol", '{"name":"carol","amount":"n/a","time":"2019-12-01T10:00:01Z"}', 0, 10),
     ("carol", '{"name":"carol","time":"2019-12-01T10:00:01Z"}', 0, 11),
@@ -161,7 +161,7 @@ POSTS = [
     (None, '{"id_str":"3","text":"sport"}', 0, 2),
     (None, '{"id_str":"1","text":"bitcoin","user":{"followers_count":"20000"}}', 0, 3),
     (None, '{"delete":{"status":{"id_str":"2"}}}', 0, 4),
-    (None, '{bad', 0, 5),
+    (None, '{bad', 0, 5),  # malformed on purpose
 ]
 
 
@@ -185,7 +185,7 @@ def test_orders(spark, topic_dir):
     src = topic_dir({"order_feed": [
         ("0", sample, 0, 0),
         ("0", '{"id":"0","customerId":20,"state":"VALIDATED","product":"UNDERPANTS","quantity":"3","price":"5.005"}', 0, 1),
-        ("1", '{"id":"1","state":', 0, 2),
+        ("1", '{"id":"1","state":', 0, 2),  # truncated on purpose
         ("1", '{"id":"1","state":"LOST"}', 0, 3),
         ("1", '{"id":"1","state":"CREATED","colour":"red"}', 0, 4),
         ("1", '{"id":"1","state":"CREATED","product":"HATS"}', 0, 5),

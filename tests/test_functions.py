@@ -1,4 +1,8 @@
-"""Column expressions against hand-worked and brute-force expectations."""
+"""Column expressions against hand-worked and brute-force expectations.
+
+All texts, numbers and instants below are made up for the tests, malformed
+ones on purpose.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""The block scan and the ordered fold against brute-force Python."""
+"""The block scan and the ordered fold against brute-force Python.
+
+Rows are random or made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Named readers, the upsert index, batch logs and the keyed topic sink."""
+"""Named readers, the upsert index, batch logs and the keyed topic sink.
+
+Keys, values and documents below are made up for the tests.
+"""
 
 from __future__ import annotations
 
