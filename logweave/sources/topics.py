@@ -83,19 +83,22 @@ def distinct_records(df: DataFrame, *columns: str) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def spread(records: DataFrame) -> DataFrame:
+def spread(records: DataFrame, fan_out: int = 8) -> DataFrame:
     """Spread a topic read by (partition, offset) when it has too few input splits.
 
     Decoding JSON is the costly step of several jobs and runs where the scan
     runs.  A topic stored as a few large row groups gives a few scan tasks,
     so then the records are hash-partitioned by (partition, offset) first; a
     later de-duplication on those columns reuses this partitioning, so no
-    shuffle is added.  A topic with many splits is left alone.
+    shuffle is added.  A topic with many splits is left alone, and each
+    split fans out to at most ``fan_out`` tasks, so a small table on a large
+    cluster does not turn into thousands of tiny tasks.
     """
     parallelism = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= parallelism:
+    splits = records.rdd.getNumPartitions()
+    if splits >= parallelism:
         return records
-    return records.repartition(parallelism, "partition", "offset")
+    return records.repartition(min(parallelism, fan_out * max(splits, 1)), "partition", "offset")
 
 
 def topic_scan(records: DataFrame) -> DataFrame:
