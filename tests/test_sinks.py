@@ -173,3 +173,27 @@ def test_jobs_over_empty_topics(spark, tmp_path):
     assert tweets.tweet_index(spark, str(folder)).count() == 0
     assert bank.bank_balance(spark, str(folder)).count() == 0
     assert bank.bank_balance_changelog(spark, str(folder)).count() == 0
+
+
+def test_compacted_changelog_reads_back_as_the_same_table(spark, data_dir):
+    import os
+
+    from logweave.operators.tables import table_from_changelog
+    from logweave.plans import purchases
+
+    src = os.path.join(data_dir, "odd")
+    compacted = purchases.compact_changelog_job(spark, src)
+    assert compacted.count() == compacted.select("key").distinct().count()
+    again = table_from_changelog(compacted).select("key", "value")
+    direct = purchases.latest_by_key(spark, src).select("key", "value")
+    assert {tuple(r) for r in again.collect()} == {tuple(r) for r in direct.collect()}
+
+
+def test_spread_leaves_many_split_inputs_alone(spark):
+    from logweave.sources.topics import spread
+
+    many = spark.range(100).selectExpr("CAST(id % 3 AS INT) AS partition", "id AS offset").repartition(64)
+    assert spread(many) is many
+    few = many.coalesce(1)
+    spread_out = spread(few)
+    assert 1 < spread_out.rdd.getNumPartitions() <= 8
