@@ -197,3 +197,26 @@ def test_spread_leaves_many_split_inputs_alone(spark):
     few = many.coalesce(1)
     spread_out = spread(few)
     assert 1 < spread_out.rdd.getNumPartitions() <= 8
+
+
+def test_indexer_resumes_from_its_commit(spark, data_dir, tmp_path):
+    import os
+
+    from logweave.plans import tweets
+    from logweave.sources.topics import read_topic
+
+    src = os.path.join(data_dir, "sf0.001")
+    records = read_topic(spark, src, tweets.TOPIC)
+    root = str(tmp_path)
+    reader = NamedReader(spark, f"{root}/readers", "indexer", cap=20)
+    first = tweets.index_run(reader, records, f"{root}/index", f"{root}/rejects", True, max_batches=3)
+    assert first == 60
+    resumed = NamedReader(spark, f"{root}/readers", "indexer", cap=20)
+    rest = tweets.index_run(resumed, records, f"{root}/index", f"{root}/rejects", True)
+    assert first + rest == records.select("partition", "offset").distinct().count()
+    assert tweets.index_run(resumed, records, f"{root}/index", f"{root}/rejects", True) == 0
+    schema = "id string, timestamp timestamp, partition int, offset bigint, value string"
+    got = read_index(spark, f"{root}/index", "id", tweets.ORDER, schema=schema)
+    want = tweets.tweet_index_with_deletes(spark, src)
+    cols = ("id", "partition", "offset")
+    assert {tuple(r) for r in got.select(*cols).collect()} == {tuple(r) for r in want.select(*cols).collect()}
