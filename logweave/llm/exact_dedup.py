@@ -115,8 +115,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "sha")
     suspects = rows.where("maybe")
-    groups = suspects.groupBy("sha").agg(F.max(F.struct("id", "row")).alias("keep"),
-                                         F.count(F.lit(1)).alias("group_size"))
+    # Stored, so that the join below can split the rows of one very common text.
+    groups = store(suspects.groupBy("sha").agg(F.max(F.struct("id", "row")).alias("keep"),
+                                               F.count(F.lit(1)).alias("group_size")), "exact_dedup_groups")
     together = suspects.join(groups, "sha").select(
         "id", F.col("keep.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "sha")
