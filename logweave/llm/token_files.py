@@ -88,7 +88,8 @@ class WordEncoder:
         self._known: dict[str, list[int]] = {}
 
     def __call__(self, texts: list[str]) -> list[list[int]]:
-        split = [text.split() for text in texts]
+        # Rarer kinds of white space stay inside a word for the tokenizer to judge.
+        split = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
         if len(self._known) >= REMEMBERED:
             self._known = {}
         known = self._known
