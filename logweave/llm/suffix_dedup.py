@@ -93,8 +93,6 @@ def _parted(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
             new_high.append(moved[at[sort[cut[1:] - 1]]] + 1)
         low, high = np.concatenate(new_low), np.concatenate(new_high)
         new = ~parted[high]
-        # An interval that ends with the text's end or at a known place may still
-        # start what was not seen; its own end says nothing new.
         parted[high[new]] = True
         low, high = low[new], high[new]
         if not len(low):
@@ -115,3 +113,123 @@ def repeated_starts(texts: list[np.ndarray], length: int) -> list[np.ndarray]:
     found = np.empty(len(joined), dtype=bool)
     found[order] = shared
     return [found[start:start + len(text) - length + 1] for start, text in zip(starts, texts)]
+
+
+def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of every ``width`` values in a row."""
+    n = len(values)
+    if n < width:
+        return values[:0]
+    padded = np.full(-(-n // width) * width, np.iinfo(np.uint64).max, dtype=np.uint64)
+    padded[:n] = values
+    rows = padded.reshape(-1, width)
+    left = np.minimum.accumulate(rows, axis=1).ravel()
+    right = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(right[:n - width + 1], left[width - 1:n])
+
+
+def passages(data: np.ndarray, starts: np.ndarray, length: int, anchor: int) -> dict[str, np.ndarray]:
+    """Passages of all texts: text number, first window, end (bytes in the text), anchor and content hash.
+
+    Every window of ``length`` bytes lies in exactly one passage.
+    """
+    hasher = RangeHasher(data)
+    hashes = hasher.every(anchor)
+    # The leftmost of equal hashes wins: the position fills the low bits.
+    least = _least_in_window((hashes >> np.uint64(28) << np.uint64(28)) | np.arange(len(hashes), dtype=np.uint64),
+                             length - anchor + 1)
+    window = np.arange(len(least))
+    owner = np.searchsorted(starts, window, "right") - 1
+    inside = starts[owner + 1] - window >= length
+    window, owner = window[inside], owner[inside]
+    at = (least[inside] & np.uint64((1 << 28) - 1)).astype(np.int64)
+    if not len(window):
+        return {c: np.zeros(0, np.int64) for c in ("text", "start", "end", "anchor", "content")}
+    first = np.flatnonzero(np.r_[True, (at[1:] != at[:-1]) | (owner[1:] != owner[:-1])])
+    begin, end = window[first], window[np.r_[first[1:], len(window)] - 1] + length
+    text = owner[first]
+    return {"text": text, "start": begin - starts[text], "end": end - starts[text],
+            "anchor": hashes[at[first]].view(np.int64), "content": hasher(begin, end).view(np.int64)}
+
+
+def _find_passages(texts: DataFrame, length: int, anchor: int) -> DataFrame:
+    """Passages of the binary column ``text``, under the texts' ``row`` number."""
+    names = ["row", "start", "end", "anchor", "content"]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            found = passages(*pack(batch.column("text")), length, anchor)
+            columns = [batch.column("row").to_numpy()[found["text"]], found["start"].astype(np.int32),
+                       found["end"].astype(np.int32), found["anchor"], found["content"]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+
+    return texts.select("row", "text").mapInArrow(
+        find, "row long, start int, end int, anchor long, content long")
+
+
+def _cut_out(passage: DataFrame, texts: DataFrame) -> DataFrame:
+    """The bytes of passages (row, start, end), with their other columns."""
+    spans = passage.groupBy("row").agg(F.collect_list(F.struct(
+        "anchor", "content", "start", "end", "known")).alias("spans"))
+    return spans.join(texts, "row").select("text", F.explode("spans").alias("s")).select(
+        "s.anchor", "s.content", "s.known", F.expr("substring(text, s.start + 1, s.end - s.start)").alias("text"))
+
+
+def _search_classes(classes: DataFrame, length: int) -> DataFrame:
+    """Repeated stretches (start, end) of each passage, found among the passages of its class."""
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[int, int, bool, np.ndarray]] = []
+        size = 0
+
+        def found() -> pa.RecordBatch:
+            marks = repeated_starts([h[3] for h in held], length)
+            out = []
+            for (anchor, content, known, _), mark in zip(held, marks):
+                if not known and mark.any():
+                    edge = np.flatnonzero(np.diff(np.r_[False, mark, False].astype(np.int8)))
+                    out.append((anchor, content, [{"start": int(a), "end": int(b) + length - 1}
+                                                  for a, b in zip(edge[::2], edge[1::2])]))
+            columns = list(zip(*out)) or [[], [], []]
+            return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
+                                               pa.array(columns[2], kind)], names=["anchor", "content", "stretches"])
+
+        for batch in batches:
+            data, starts = pack(batch.column("text"))
+            for k, row in enumerate(zip(*(batch.column(c).to_pylist() for c in ("anchor", "content", "known")))):
+                if size >= BLOCK_BYTES and row[0] != held[-1][0]:  # classes stay whole
+                    yield found()
+                    held, size = [], 0
+                held.append((*row, data[starts[k]:starts[k + 1]].copy()))
+                size += len(held[-1][3])
+        if held:
+            yield found()
+
+    return (classes.repartition("anchor").sortWithinPartitions("anchor")
+            .mapInArrow(search, "anchor long, content long, stretches array<struct<start:int,end:int>>"))
+
+
+def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
+    """Per text (``row``), the byte ranges covered by strings of ``length`` bytes that occur again anywhere.
+
+    ``texts`` has a unique bigint ``row`` and binary ``text`` without nulls.
+    """
+    found = store(_find_passages(texts, length, min(ANCHOR, length)), "passages")
+    distinct = store(found.groupBy("anchor", "content").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start", "end")).alias("one")), "distinct_passages")
+    width = F.col("one.end") - F.col("one.start")
+    classes = store(distinct.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("passages"), F.min("n").alias("rarest"), F.sum(width.cast("long")).alias("bytes"))
+        .where("passages > 1 and rarest = 1"), "passage_classes")
+    open_passages = distinct.join(classes, "anchor").select(
+        "anchor", "content", F.col("one.row").alias("row"), F.col("one.start").alias("start"),
+        F.col("one.end").alias("end"), (F.col("n") > 1).alias("known"), (F.col("bytes") > CLASS_BYTES).alias("large"))
+    open_passages = store(_cut_out(open_passages.where("not large"), texts), "open_passages") if True else None
+    partly = _search_classes(open_passages, length)
+    whole = distinct.where("n > 1").select("anchor", "content", F.array(F.struct(
+        F.lit(0).alias("start"), width.alias("end"))).alias("stretches"))
+    repeated = store(whole.unionByName(partly), "repeated_passages")
+    return found.join(repeated, ["anchor", "content"]).select(
+        "row", F.explode(F.transform("stretches", lambda s: F.struct(
+            (F.col("start") + s["start"]).alias("start"), (F.col("start") + s["end"]).alias("end")))).alias("stretch"))

@@ -28,6 +28,7 @@ END_ID = 1
 BLOCK_IDS = 1 << 20
 REMEMBERED = 300_000
 SELECT_EVERY = 256
+BATCH_WORDS = 10_000
 
 BLOCK = ("part int, block int, doc_ids array<long>, n_ids long, width int, ids binary, "
          "low_bits int, low binary, high binary")
@@ -77,26 +78,30 @@ class Select:
 
 
 class WordEncoder:
-    """Ids of whole texts, where every distinct word goes through the tokenizer once.
+    """Packed ids of whole texts, where every distinct word goes through the tokenizer once.
 
-    For vocabularies that drop white space, so that no token depends on two words.
+    For vocabularies that drop white space, so that no token depends on two
+    words.  Ids are little-endian integers of ``width`` bytes.
     """
 
     def __init__(self, tokenizer: str):
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, list[int]] = {}
+        self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self._known: dict[str, bytes] = {}
 
-    def __call__(self, texts: list[str]) -> list[list[int]]:
+    def __call__(self, texts: list[str]) -> list[bytes]:
         # Rarer kinds of white space stay inside a word for the tokenizer to judge.
         split = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
         if len(self._known) >= REMEMBERED:
             self._known = {}
         known = self._known
-        new = list({word for words in split for word in words if word not in known})
-        for word, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-            known[word] = found.ids
-        return [[i for word in words for i in known[word]] for words in split]
+        new = list(set().union(*split).difference(known))
+        for first in range(0, len(new), BATCH_WORDS):
+            part = new[first:first + BATCH_WORDS]
+            for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                known[word] = np.array(found.ids, dtype=f"<u{self.width}").tobytes()
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 def write_token_table(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -113,14 +118,15 @@ def write_token_table(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
     def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = WordEncoder(tokenizer.value)
         doc_ids: list[int | None] = []
-        parts: list[np.ndarray] = []
+        parts: list[bytes] = []
+        width = encode.width
+        end = end_id.to_bytes(width, "little")
         size = number = 0
 
         def block() -> pa.RecordBatch:
-            ids = np.concatenate(parts)
-            width = 2 if ids.max() < 1 << 16 else 4
-            low_bits, low, high = Select.encode(np.cumsum([len(p) for p in parts]))
-            values = [part, number, doc_ids, len(ids), width, ids.astype(f"<u{width}").tobytes(), low_bits, low, high]
+            ends = np.cumsum([len(p) // width for p in parts])
+            low_bits, low, high = Select.encode(ends)
+            values = [part, number, doc_ids, int(ends[-1]), width, b"".join(parts), low_bits, low, high]
             return pa.RecordBatch.from_arrays(
                 [pa.array([v], t) for v, t in zip(values, (
                     pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.int64(), pa.int32(), pa.binary(),
@@ -132,8 +138,8 @@ def write_token_table(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
             texts = [text or "" for text in batch.column("text").to_pylist()]
             for doc_id, ids in zip(batch.column("id").to_pylist(), encode(texts)):
                 doc_ids.append(doc_id)
-                parts.append(np.array([*ids, end_id], dtype=np.uint32))
-                size += len(ids) + 1
+                parts.append(ids + end)
+                size += len(parts[-1]) // width
                 if size >= BLOCK_IDS:
                     yield block()
                     doc_ids, parts, size, number = [], [], 0, number + 1
