@@ -19,7 +19,6 @@ windows, which need no search at all.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -170,9 +169,22 @@ def _find_passages(texts: DataFrame, length: int, anchor: int) -> DataFrame:
 def _cut_out(passage: DataFrame, texts: DataFrame) -> DataFrame:
     """The bytes of passages (row, start, end), with their other columns."""
     spans = passage.groupBy("row").agg(F.collect_list(F.struct(
-        "anchor", "content", "start", "end", "known")).alias("spans"))
+        "anchor", "content", "start", "end", "known", "large")).alias("spans"))
     return spans.join(texts, "row").select("text", F.explode("spans").alias("s")).select(
-        "s.anchor", "s.content", "s.known", F.expr("substring(text, s.start + 1, s.end - s.start)").alias("text"))
+        "s.anchor", "s.content", "s.known", "s.large", F.expr("substring(text, s.start + 1, s.end - s.start)").alias("text"))
+
+
+def _count_windows(large: DataFrame, length: int) -> DataFrame:
+    """As :func:`_search_classes`, for passages of classes too large for a task.
+
+    Each window is its own anchor here, so counting equal windows decides.
+    """
+    texts = large.select(F.xxhash64("anchor", "content").alias("row"), "text", "anchor", "content", "known")
+    windows = store(_find_passages(texts, length, length), "large_class_windows")
+    again = windows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    return (windows.join(again, "anchor").groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
+            .join(texts.where("not known").select("row", "anchor", "content"), "row")
+            .select("anchor", "content", "stretches"))
 
 
 def _search_classes(classes: DataFrame, length: int) -> DataFrame:
@@ -211,25 +223,68 @@ def _search_classes(classes: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
-    """Per text (``row``), the byte ranges covered by strings of ``length`` bytes that occur again anywhere.
+    """Per text (``row``), byte ranges covered by strings of ``length`` bytes that occur again anywhere.
 
     ``texts`` has a unique bigint ``row`` and binary ``text`` without nulls.
     """
     found = store(_find_passages(texts, length, min(ANCHOR, length)), "passages")
+    width = F.col("one.end") - F.col("one.start")
     distinct = store(found.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start", "end")).alias("one")), "distinct_passages")
-    width = F.col("one.end") - F.col("one.start")
     classes = store(distinct.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("passages"), F.min("n").alias("rarest"), F.sum(width.cast("long")).alias("bytes"))
         .where("passages > 1 and rarest = 1"), "passage_classes")
-    open_passages = distinct.join(classes, "anchor").select(
-        "anchor", "content", F.col("one.row").alias("row"), F.col("one.start").alias("start"),
-        F.col("one.end").alias("end"), (F.col("n") > 1).alias("known"), (F.col("bytes") > CLASS_BYTES).alias("large"))
-    open_passages = store(_cut_out(open_passages.where("not large"), texts), "open_passages") if True else None
-    partly = _search_classes(open_passages, length)
+    unclear = distinct.join(classes, "anchor").select(
+        "anchor", "content", "one.row", "one.start", "one.end", (F.col("n") > 1).alias("known"),
+        (F.col("bytes") > CLASS_BYTES).alias("large"))
+    unclear = store(_cut_out(unclear, texts), "unclear_passages")
+    partly = _search_classes(unclear.where("not large"), length).unionByName(
+        _count_windows(unclear.where("large"), length))
     whole = distinct.where("n > 1").select("anchor", "content", F.array(F.struct(
         F.lit(0).alias("start"), width.alias("end"))).alias("stretches"))
     repeated = store(whole.unionByName(partly), "repeated_passages")
     return found.join(repeated, ["anchor", "content"]).select(
         "row", F.explode(F.transform("stretches", lambda s: F.struct(
             (F.col("start") + s["start"]).alias("start"), (F.col("start") + s["end"]).alias("end")))).alias("stretch"))
+
+
+def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            length: int = LENGTH) -> DataFrame:
+    """Take every byte out of the texts that lies in a repeated string of ``length`` bytes.
+
+    Strings are compared as they stand in the input, overlaps included, and
+    never cross texts.  Output per input row: the id, ``n_bytes``, ``n_removed``,
+    ``n_spans`` (longest removed runs) and ``kept`` (the remaining bytes; they
+    may cut a character).  A null text is empty.  ``docs`` must give the same
+    rows in the same order whenever it is read, as a table of files does.
+    """
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    removed = repeated_stretches(texts.select("row", "text"), length).groupBy("row").agg(
+        F.sort_array(F.collect_set("stretch")).alias("stretches"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for text, stretches in zip(batch.column("text").to_pylist(), batch.column("stretches").to_pylist()):
+                kept, at, gone, runs = [], 0, 0, 0
+                for stretch in stretches or []:
+                    if stretch["start"] > at or not runs:
+                        kept.append(text[at:stretch["start"]])
+                        at, runs = stretch["start"], runs + 1
+                    gone += max(0, stretch["end"] - at)
+                    at = max(at, stretch["end"])
+                out.append((len(text), gone, runs, b"".join([*kept, text[at:]])))
+            columns = list(zip(*out)) or [[]] * 4
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(c, t) for c, t in zip(
+                columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
+                names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    return texts.join(removed, "row", "left").select("id", "text", "stretches").mapInArrow(
+        cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)
+
+
+def deduplicate_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of the ``documents`` table without repeated strings of 400 bytes."""
+    return remove_repeated_strings(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -26,7 +26,7 @@ from logweave.llm.tables import read_table, store
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 BLOCK_IDS = 1 << 20
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 SELECT_EVERY = 256
 BATCH_WORDS = 10_000
 
@@ -116,6 +116,7 @@ def write_token_table(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())  # one fixed vocabulary
 
     def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         encode = WordEncoder(tokenizer.value)
         doc_ids: list[int | None] = []
         parts: list[bytes] = []
