@@ -24,6 +24,7 @@ from logweave.llm.tables import read_table
 
 TRAINING_DOCUMENTS = 4000
 STEPS = 200
+TRAINING_SLICE = 1 << 20
 RIDGE = 1e-3
 
 _CLASSES = np.zeros((5, 256), dtype=bool)
@@ -133,7 +134,13 @@ def fit(texts: pa.Array, labels: np.ndarray) -> dict[str, np.ndarray]:
     documents: for each weight, what the labels show less what the field
     expects.  Lines count by length within their document, documents alike.
     """
-    features, owner, length = line_features(texts)
+    # In slices, so that the texts' bytes are never all unfolded at once.
+    parts, done = [], 0
+    for batch in slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), "text", TRAINING_SLICE):
+        features, owner, length = line_features(batch.column("text"))
+        parts.append((features, owner + done, length))
+        done += batch.num_rows
+    features, owner, length = map(np.concatenate, zip(*parts or [line_features(texts)]))
     good = labels[owner].astype(float)
     weight = length / np.maximum(np.bincount(owner, weights=length, minlength=len(labels)), 1)[owner]
     scale = np.maximum(np.abs(features).max(axis=0), 1e-6) if len(features) else np.ones(features.shape[1])
