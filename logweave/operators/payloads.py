@@ -48,7 +48,8 @@ def decode_transactions(records: DataFrame) -> DataFrame:
     # Types do not matter here (a number and a numeric string read alike), so
     # the document is parsed into a map of field texts: one parse gives both
     # the presence of a field (even when JSON null) and its text.
-    parsed = with_column(records, "_m", F.from_json(utf8("value"), "map<string,string>"))
+    parsed = with_column(records, "_m", F.from_json(
+        utf8("value"), "map<string,string>", {"allowSingleQuotes": "false"}))
     m = F.col("_m")
     # Each step reads the previous step's columns, so every field is converted
     # once per record.
@@ -162,7 +163,10 @@ def decode_orders(records: DataFrame, keep_value: bool = False) -> DataFrame:
 
     price_text = json_text(v, "$.price")
     price_numeric = is_numeric_text(price_text)
-    price_value = F.round(price_text.try_cast("decimal(38,10)"), 2).try_cast("decimal(18,2)")
+    # Only the third decimal decides: cutting the text there first keeps
+    # 2.0149999999999997 from being rounded twice.
+    price_cut = F.regexp_replace(price_text, r"^([+-]?[0-9]*\.[0-9]{3})[0-9]+$", "$1")
+    price_value = F.round(price_cut.try_cast("decimal(38,10)"), 2).try_cast("decimal(18,2)")
     price_ok = absent("$.price") | (price_numeric & price_value.isNotNull()
                                     & ~kind("$.price").isin("BOOLEAN"))
 

@@ -192,7 +192,7 @@ BALANCE_SCHEMA_FIELDS = [("count", "int64"), ("amount", "int64"), ("time", "stri
 def publish_schema_envelope(spark: SparkSession, source_dir: str) -> DataFrame:
     """Balances as records whose JSON value carries its schema beside the payload."""
     table = balance_json(balance_by_key(spark, source_dir))
-    records = encode_envelope(table, "key", BALANCE_SCHEMA_FIELDS, name="balance")
+    records = encode_envelope(table, "key", BALANCE_SCHEMA_FIELDS)
     return write_table(records, f"{run_dir(spark, 'publish_schema_envelope')}/topic")
 
 

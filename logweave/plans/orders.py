@@ -131,7 +131,7 @@ WITH rec AS (
     coalesce(price_t, 'NULL') = 'NULL' OR (
       price_t IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
       AND regexp_full_match(price_s, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-      AND try_cast(round(try_cast(price_s AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2)) IS NOT NULL) AS price_ok
+      AND try_cast(round(try_cast(regexp_replace(price_s, '^([+-]?[0-9]*\.[0-9]{3})[0-9]+$', '\1') AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2)) IS NOT NULL) AS price_ok
   FROM f
 ), e AS (
   SELECT *, CASE
@@ -152,7 +152,7 @@ WITH rec AS (
     CASE WHEN error IS NULL THEN state_s END AS state,
     CASE WHEN error IS NULL THEN product_s END AS product,
     CASE WHEN error IS NULL THEN try_cast(qty_s AS INTEGER) END AS quantity,
-    CASE WHEN error IS NULL THEN CAST(round(CAST(price_s AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2)) END AS price
+    CASE WHEN error IS NULL THEN CAST(round(CAST(regexp_replace(price_s, '^([+-]?[0-9]*\.[0-9]{3})[0-9]+$', '\1') AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2)) END AS price
   FROM e
 ), valid AS (SELECT * FROM o WHERE error IS NULL AND id IS NOT NULL)
 """

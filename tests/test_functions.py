@@ -118,3 +118,14 @@ def test_int32_round_trip(spark, values):
 def test_wrong_widths_are_null(spark):
     df = spark.createDataFrame([(b"\x00\x00\x14",), (b"\x00" * 8,), (b"",), (b"\x00\x00\x00\x0a",)], "b binary")
     assert [r[0] for r in df.select(bytes_to_int(F.col("b"), 4)).collect()] == [None, None, None, 10]
+
+
+def test_order_price_is_rounded_once(spark):
+    from logweave.operators.payloads import decode_orders
+    from logweave.sources.topics import RECORD_SCHEMA
+    from tests.conftest import record_rows
+
+    prices = ["2.0149999999999997", "2.015", "2.005", '"7.1"', "1e2"]
+    rows = [("k", '{"id":"k","price":%s}' % p, 0, n) for n, p in enumerate(prices)]
+    out = decode_orders(spark.createDataFrame(record_rows(rows), RECORD_SCHEMA)).orderBy("offset").collect()
+    assert [str(r.price) for r in out] == ["2.01", "2.02", "2.01", "7.10", "100.00"]
