@@ -25,13 +25,14 @@ from typing import Any
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 State = tuple
 Step = Callable[[State, dict[str, Any]], State]
 
 
 def _state_fields(state_schema: str) -> list[str]:
-    return [part.strip().split()[0] for part in state_schema.split(",")]
+    return StructType.fromDDL(state_schema).fieldNames()
 
 
 def _fold_sorted(key_cols: list[str], init: Callable[[], State], step: Step,

@@ -129,3 +129,9 @@ def test_order_price_is_rounded_once(spark):
     rows = [("k", '{"id":"k","price":%s}' % p, 0, n) for n, p in enumerate(prices)]
     out = decode_orders(spark.createDataFrame(record_rows(rows), RECORD_SCHEMA)).orderBy("offset").collect()
     assert [str(r.price) for r in out] == ["2.01", "2.02", "2.01", "7.10", "100.00"]
+
+
+def test_fold_state_may_hold_decimals(spark):
+    from logweave.operators.fold import _state_fields
+
+    assert _state_fields("total decimal(18,2), n bigint") == ["total", "n"]
