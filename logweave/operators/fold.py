@@ -5,16 +5,16 @@ not associative.  The caller gives an initial state, a step function
 ``(state, row) -> state`` and the state's schema; the result has one row per
 key with the final state.
 
-Batch: rows are hash-partitioned by key and sorted by (key, order) within
-each partition, then streamed through ``mapInPandas`` in Arrow batches, the
-state carried from one batch to the next.  No key is ever collected into
-memory as a whole; a hot key is folded sequentially, which a non-associative
-fold requires.  When the fold is associative, passing ``merge`` folds
-(key, block) ranges in parallel and then merges the block states in order,
-so a hot key is spread over many tasks.
-
-Streaming: ``applyInPandasWithState`` keeps each key's state and the order
-position of its last record; records not after that position are skipped.
+Rows are hash-partitioned by key and sorted by (key, order) within each
+partition, then streamed through ``mapInArrow`` in batches, the state carried
+from one batch to the next.  No key is ever collected into memory as a whole; a
+hot key is folded sequentially, which a non-associative fold requires.  When the
+fold is associative, passing ``merge`` folds (key, block) ranges in parallel and
+then merges the block states in order, so a hot key is spread over many tasks.
+
+To fold a stream whose records may arrive late, append them to a table (see
+:func:`logweave.streaming.runner.start_append_query`) and fold that table: a
+record that arrives out of order changes every state after it.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 State = tuple
@@ -35,15 +35,22 @@ def _state_fields(state_schema: str) -> list[str]:
     return StructType.fromDDL(state_schema).fieldNames()
 
 
-def _fold_sorted(key_cols: list[str], init: Callable[[], State], step: Step,
-                 fields: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _fold_sorted(df: DataFrame, key_cols: list[str], init: Callable[[], State], step: Step,
+                 state_schema: str) -> DataFrame:
+    """Fold runs of rows with equal ``key_cols``; values keep their exact Python form."""
+    keys = df.select(*key_cols).schema
+    schema = StructType(keys.fields + StructType.fromDDL(state_schema).fields)
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def folded(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
+
         current, state = None, None
-        for pdf in batches:
+        for batch in batches:
             out: list[tuple] = []
-            cols = list(pdf.columns)
-            for values in pdf.itertuples(index=False, name=None):
-                row = dict(zip(cols, values))
+            for row in batch.to_pylist():
                 k = tuple(row[c] for c in key_cols)
                 if k != current:
                     if current is not None:
@@ -51,10 +58,11 @@ def _fold_sorted(key_cols: list[str], init: Callable[[], State], step: Step,
                     current, state = k, init()
                 state = step(state, row)
             if out:
-                yield pd.DataFrame(out, columns=key_cols + fields)
+                yield folded(out)
         if current is not None:
-            yield pd.DataFrame([current + tuple(state)], columns=key_cols + fields)
-    return run
+            yield folded([current + tuple(state)])
+
+    return df.mapInArrow(run, schema)
 
 
 def fold_by_key(df: DataFrame, key: str, order: list[str], init: Callable[[], State],
@@ -62,62 +70,18 @@ def fold_by_key(df: DataFrame, key: str, order: list[str], init: Callable[[], St
                 merge: Callable[[State, State], State] | None = None,
                 block: list[Column] | None = None) -> DataFrame:
     """One row per key: ``key`` and the state after folding its rows in ``order``."""
-    fields = _state_fields(state_schema)
-    key_type = df.schema[key].dataType.simpleString()
     if merge is None:
-        out_schema = f"{key} {key_type}, {state_schema}"
-        ordered = df.repartition(key).sortWithinPartitions(key, *order)
-        return ordered.mapInPandas(_fold_sorted([key], init, step, fields), out_schema)
+        return _fold_sorted(df.repartition(key).sortWithinPartitions(key, *order), [key], init, step, state_schema)
 
     if block is None:
         raise ValueError("merge needs block columns")
+    fields = _state_fields(state_schema)
     bnames = [f"_blk{i}" for i in range(len(block))]
-    staged = df
-    for n, c in zip(bnames, block):
-        staged = staged.withColumn(n, c)
-    block_types = [staged.schema[n].dataType.simpleString() for n in bnames]
-    partial_schema = (f"{key} {key_type}, "
-                      + ", ".join(f"{n} {t}" for n, t in zip(bnames, block_types))
-                      + f", {state_schema}")
-    partial = (staged.repartition(key, *bnames).sortWithinPartitions(key, *bnames, *order)
-               .mapInPandas(_fold_sorted([key] + bnames, init, step, fields), partial_schema))
+    staged = df.select("*", *(c.alias(n) for n, c in zip(bnames, block)))
+    partial = _fold_sorted(staged.repartition(key, *bnames).sortWithinPartitions(key, *bnames, *order),
+                           [key] + bnames, init, step, state_schema)
 
     def merge_step(state: State, row: dict[str, Any]) -> State:
         return merge(state, tuple(row[f] for f in fields))
 
-    return (partial.repartition(key).sortWithinPartitions(key, *bnames)
-            .mapInPandas(_fold_sorted([key], init, merge_step, fields),
-                         f"{key} {key_type}, {state_schema}"))
-
-
-def fold_by_key_stream(df: DataFrame, key: str, order: list[str], order_types: list[str],
-                       init: Callable[[], State], step: Step, state_schema: str) -> DataFrame:
-    """Streaming fold: per batch, each changed key's new state with its last order position."""
-    fields = _state_fields(state_schema)
-    key_type = df.schema[key].dataType.simpleString()
-    order_schema = ", ".join(f"{c} {t}" for c, t in zip(order, order_types))
-    out_schema = f"{key} {key_type}, {state_schema}, {order_schema}"
-    stored_schema = f"{state_schema}, {order_schema}"
-
-    def run(k: tuple, pdfs: Iterator[pd.DataFrame], gs: GroupState) -> Iterator[pd.DataFrame]:
-        state, last = init(), None
-        if gs.exists:
-            stored = gs.get
-            state, last = tuple(stored[:len(fields)]), tuple(stored[len(fields):])
-        pdf = pd.concat(list(pdfs), ignore_index=True).drop_duplicates(subset=order)
-        pdf = pdf.sort_values(order, kind="mergesort")
-        cols = list(pdf.columns)
-        applied = False
-        for values in pdf.itertuples(index=False, name=None):
-            row = dict(zip(cols, values))
-            pos = tuple(row[c] for c in order)
-            if last is not None and not pos > last:
-                continue
-            state, last, applied = step(state, row), pos, True
-        if applied:
-            plain = tuple(v.item() if hasattr(v, "item") else v for v in tuple(state) + last)
-            gs.update(plain)
-            yield pd.DataFrame([k + plain], columns=[key] + fields + order)
-
-    return df.groupBy(key).applyInPandasWithState(
-        run, out_schema, stored_schema, "append", GroupStateTimeout.NoTimeout)
+    return _fold_sorted(partial.repartition(key).sortWithinPartitions(key, *bnames), [key], init, merge_step, state_schema)

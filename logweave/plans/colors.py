@@ -35,6 +35,12 @@ def color_counts(votes: DataFrame) -> DataFrame:
                           "user", "color", ["partition", "offset"])
 
 
+def color_changelog(votes: DataFrame) -> DataFrame:
+    """Every change of a colour's count; repeated deliveries of a vote count once."""
+    return regroup_changelog(votes, "user", "color", ["partition", "offset"],
+                             offset_block(), offset_block(), dedupe=True)
+
+
 def favourite_color(spark: SparkSession, source_dir: str) -> DataFrame:
     """Colour counts, written with the rejected votes set aside.
 
@@ -50,9 +56,7 @@ def favourite_color(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def favourite_color_changelog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each colour count change per valid vote: old colour (step 0), new (step 1)."""
-    pairs = decode_pairs(read_topic(spark, source_dir, TOPIC))
-    return regroup_changelog(valid_votes(pairs), "user", "color", ["partition", "offset"],
-                             offset_block(), offset_block(), dedupe=True)
+    return color_changelog(valid_votes(decode_pairs(read_topic(spark, source_dir, TOPIC))))
 
 
 def publish_color_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -86,16 +86,11 @@ def customer_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_sink(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Valid orders upserted by id into an index; returns the index.
-
-    The whole topic is one batch here; a replay of the same records is
-    written as a second batch to show that it changes nothing.
-    """
+    """Valid orders upserted by id into an index, the whole topic as one batch; returns the index."""
     decoded = decode_orders(spread(read_topic(spark, source_dir, TOPIC)), keep_value=True)
     docs = valid_orders(decoded).select("id", *ORDER, "value")
     root = f"{run_dir(spark, 'upsert_sink')}/index"
     upsert_batch(docs, root, 0, "id", ORDER)
-    upsert_batch(docs, root, 1, "id", ORDER)
     schema = "id string, timestamp timestamp, partition int, offset bigint, value string"
     return read_index(spark, root, "id", ORDER, schema=schema).select("id", "partition", "offset", "value")
 

@@ -40,20 +40,19 @@ def partition_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def resumable_scan(spark: SparkSession, source_dir: str, reader: str = "reader",
-                   cap: int = 100, first_run_batches: int = 40) -> DataFrame:
+                   cap: int = 100_000) -> DataFrame:
     """A named reader taking batches of at most ``cap`` records until caught up.
 
-    The first run stops after ``first_run_batches`` batches and the second
-    resumes from its commit, as a restarted consumer would.
+    Each batch is a Spark job with a commit of its own, so ``cap`` should be
+    large for a large topic.
     """
     root = f"{run_dir(spark, 'resumable_scan')}/readers"
     records = read_topic(spark, source_dir, TRANSACTIONS).select(
         "partition", "offset", utf8("key").alias("key"), utf8("value").alias("value"))
     named = NamedReader(spark, root, reader, cap)
-    scan_run(named, records, max_batches=first_run_batches)
-    # A restarted reader: same name, resumes after the first run's commit.
-    scan_run(NamedReader(spark, root, reader, cap), records)
-    return read_reader_output(spark, named.output_path()).select(
+    scan_run(named, records)
+    schema = "partition int, offset bigint, key string, value string, reader string"
+    return read_reader_output(spark, named.output_path(), schema).select(
         "reader", "batch_id", "partition", "offset", "key", "value")
 
 

@@ -1,37 +1,49 @@
 """Named readers that take bounded batches of a topic and resume after a stop.
 
-A reader's progress is a commit log in the shared folder: after a run's
-batches are written, it records the highest offset delivered per topic
-partition and the last batch id.  The next run starts after those offsets
-(as a predicate pushed to the scan, or as Kafka starting offsets), so
-different reader names progress independently and a new name starts from the
-earliest offset.
-
-Batches are cut from one global order, (partition, offset), by a block scan
-that numbers the pending records without sending them to one task; batch
-``k`` holds the records ranked ``k*cap`` to ``(k+1)*cap - 1``.  A run that
-stops after writing but before committing is simply repeated: the same
-pending records give the same batches, and readers of the output collapse
-the repeated rows.  Nothing is deleted.
+A reader plans its next batches from the (partition, offset) columns alone: each
+is a set of offset ranges holding at most ``cap`` records.  It then reads one
+batch at a time by those ranges, hands it to a writer, and commits the highest
+offsets before it goes on.  Different reader names progress independently, and
+a new name starts from the earliest offset.
+
+A reader that stops between a write and its commit plans that batch anew under
+the same id, perhaps with other records if more have arrived.  Writers therefore
+replace a batch by its id, as :func:`logweave.sources.sinks.write_batch` does.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from logweave.operators.scan import Measure, offset_block, running_scan
+from logweave.sources.sinks import read_batches, write_batch
+
+COMMIT_SCHEMA = "partition int, offset bigint, last_batch bigint"
+# Batches planned with one pass over the offsets.
+PLANNED_BATCHES = 100
+
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("last_batch", T.LongType()),
-])
+@dataclass(frozen=True)
+class Batch:
+    """Offset ranges (partition, first, last) that together hold ``records`` records."""
+    batch_id: int
+    ranges: list[tuple[int, int, int]]
+    records: int
+
+    def of(self, records: DataFrame) -> DataFrame:
+        """The batch's records, each once; the ranges reach the scan as filters."""
+        inside = reduce(or_, ((F.col("partition") == p) & F.col("offset").between(first, last)
+                              for p, first, last in self.ranges))
+        return records.where(inside).distinct()
 
 
 class NamedReader:
@@ -43,7 +55,6 @@ class NamedReader:
         self.spark, self.name, self.cap = spark, name, cap
         self.base = f"{root.rstrip('/')}/{name}"
 
-    # -------------------------------------------------------------- progress
     def _commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.base}/commits/*")
@@ -52,81 +63,83 @@ class NamedReader:
                 raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def positions(self) -> DataFrame:
-        """Committed high-water offset per topic partition (one row per partition)."""
-        return self._commits().groupBy("partition").agg(F.max("offset").alias("_committed"))
-
-    def next_batch_id(self) -> int:
-        row = self._commits().agg(F.max("last_batch")).first()
-        return 0 if row[0] is None else int(row[0]) + 1
+    def _progress(self) -> tuple[dict[int, int], int]:
+        """Committed offset per topic partition (a small table), and the next batch id."""
+        rows = self._commits().groupBy("partition").agg(F.max("offset"), F.max("last_batch")).collect()
+        return {r[0]: r[1] for r in rows}, max((r[2] + 1 for r in rows), default=0)
 
-    # -------------------------------------------------------------- batches
     def committed_offsets(self) -> dict[int, int]:
-        """Committed high-water offset per topic partition.
+        """Committed high-water offset per topic partition."""
+        return self._progress()[0]
+
+    def uncommitted(self, records: DataFrame) -> DataFrame:
+        """Records after the committed positions, a predicate that reaches the Parquet scan."""
+        committed = self.committed_offsets()
+        if not committed:
+            return records
+        after = reduce(or_, ((F.col("partition") == p) & (F.col("offset") > F.lit(o))
+                             for p, o in sorted(committed.items())))
+        return records.where(~F.col("partition").isin(*committed) | after)
+
+    def plan(self, records: DataFrame, batches: int = PLANNED_BATCHES) -> list[Batch]:
+        """The next ``batches`` batches in (partition, offset) order.
 
-        One entry per partition of the topic, so this small table is read
-        on the driver.
+        Only partition numbers and offsets are read and shuffled; the driver
+        receives one row per batch and partition it touches.
         """
-        return {int(r["partition"]): int(r["_committed"]) for r in self.positions().collect()}
+        start = self._progress()[1]
+        ranked = running_scan(self.uncommitted(records).select("partition", "offset"), [],
+                              ["partition", "offset"], offset_block(), [Measure("_rank", "count", F.lit(1))])
+        batch_id = (F.lit(start) + F.floor((F.col("_rank") - 1) / F.lit(self.cap))).alias("batch_id")
+        rows = (ranked.where(F.col("_rank") <= self.cap * batches).groupBy(batch_id, "partition")
+                .agg(F.min("offset"), F.max("offset"), F.count(F.lit(1))).collect())
+        found: dict[int, list] = {}
+        for row in sorted(rows):
+            found.setdefault(row[0], []).append(tuple(row[1:]))
+        return [Batch(i, [r[:3] for r in ranges], sum(r[3] for r in ranges)) for i, ranges in found.items()]
+
+    def commit(self, batch: Batch) -> None:
+        """Record that everything up to the end of ``batch`` is written."""
+        marks = [(p, last, batch.batch_id) for p, _, last in batch.ranges]
+        (self.spark.createDataFrame(marks, COMMIT_SCHEMA).coalesce(1).write
+         .mode("errorifexists").parquet(f"{self.base}/commits/{uuid.uuid4().hex}"))
 
-    def pending(self, records: DataFrame, max_batches: int | None = None) -> DataFrame:
-        """The next batches: uncommitted records with ``batch_id``, each record once.
+    def run(self, records: DataFrame, write: Callable[[DataFrame, int], None],
+            max_batches: int | None = None) -> int:
+        """Write and commit batch after batch until caught up; returns the records delivered.
 
-        The committed positions become a predicate on (partition, offset),
-        which reaches the Parquet scan: row groups that hold only committed
-        offsets are skipped, so a run reads what is new rather than the
-        whole topic.
+        ``write`` gets a batch and its id and must replace what an earlier
+        attempt wrote under that id.
         """
-        start = self.next_batch_id()
-        committed = self.committed_offsets()
-        fresh = records
-        if committed:
-            seen = F.col("partition").isin(*committed)
-            after = None
-            for p, o in sorted(committed.items()):
-                cond = (F.col("partition") == p) & (F.col("offset") > F.lit(o))
-                after = cond if after is None else after | cond
-            fresh = records.where(~seen | after)
-        ranked = running_scan(fresh, [], ["partition", "offset"], offset_block(),
-                              [Measure("_rank", "count", F.lit(1))], dedupe=True)
-        batched = ranked.withColumn(
-            "batch_id", F.lit(start) + F.floor((F.col("_rank") - 1) / F.lit(self.cap)))
-        if max_batches is not None:
-            batched = batched.where(F.col("batch_id") < F.lit(start + max_batches))
-        return batched.drop("_rank")
+        delivered = done = 0
+        while max_batches is None or done < max_batches:
+            wanted = PLANNED_BATCHES if max_batches is None else min(PLANNED_BATCHES, max_batches - done)
+            planned = self.plan(records, wanted)
+            for batch in planned:
+                write(batch.of(records), batch.batch_id)
+                self.commit(batch)
+                delivered += batch.records
+            done += len(planned)
+            if len(planned) < wanted:
+                break
+        return delivered
 
     def kafka_starting_offsets(self, topic: str) -> str:
         """The reader's position as a Kafka ``startingOffsets`` option value."""
         positions = {str(p): o + 1 for p, o in self.committed_offsets().items()}
         return json.dumps({topic: positions}) if positions else "earliest"
 
-    def commit(self, delivered: DataFrame) -> None:
-        """Record what ``delivered`` (rows with partition, offset, batch_id) covered."""
-        marks = delivered.groupBy("partition").agg(
-            F.max("offset").alias("offset"), F.max("batch_id").alias("last_batch"))
-        (marks.select("partition", "offset", "last_batch").coalesce(1).write
-         .mode("errorifexists").parquet(f"{self.base}/commits/{uuid.uuid4().hex}"))
-
     def output_path(self) -> str:
         return f"{self.base}/out"
 
 
-def read_reader_output(spark: SparkSession, path: str) -> DataFrame:
-    """Everything a reader delivered, each record once."""
-    return spark.read.parquet(f"{path}/*").distinct()
-
+def read_reader_output(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Everything a reader delivered, each record once, with its ``batch_id``."""
+    return read_batches(spark, path, schema)
 
-def scan_run(reader: NamedReader, records: DataFrame,
-             max_batches: int | None = None) -> int:
-    """One run of a reader: write the next batches, then commit them.
 
-    Returns the number of records delivered (0 when nothing is pending).
-    """
-    batch = reader.pending(records, max_batches)
-    attempt = f"{reader.output_path()}/{uuid.uuid4().hex}"
-    batch.withColumn("reader", F.lit(reader.name)).write.mode("errorifexists").parquet(attempt)
-    written = reader.spark.read.parquet(attempt)
-    n = written.count()
-    if n:
-        reader.commit(written)
-    return n
+def scan_run(reader: NamedReader, records: DataFrame, max_batches: int | None = None) -> int:
+    """One run of a reader into its own output; returns the number of records delivered."""
+    return reader.run(
+        records, lambda batch, batch_id: write_batch(
+            batch.withColumn("reader", F.lit(reader.name)), reader.output_path(), batch_id), max_batches)

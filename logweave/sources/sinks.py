@@ -1,13 +1,14 @@
 """Sinks: plain tables, per-batch logs, keyed topics and upsert indexes.
 
 Nothing here deletes data.  Each write goes to a new folder; a retried batch
-writes a new attempt folder with the same rows, and readers treat identical
-rows of one batch as one, so a replay is harmless.  All paths are on the
+writes a new attempt and then a commit that names it, and readers take only the
+attempt committed last, so a replay replaces the batch.  All paths are on the
 shared folder of the cluster, never on a machine-local disk.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -35,15 +36,20 @@ def write_batch(df: DataFrame, root: str, batch_id: int,
                 compression: str = "zstd") -> None:
     """Write one micro-batch under ``root/batch_id=N/attempt=<id>``.
 
-    A retried batch writes another attempt with the same rows;
-    :func:`read_batches` collapses them.
+    The attempt counts once its commit is written, and then replaces earlier
+    attempts of the same batch.
     """
-    path = f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").option("compression", compression).parquet(path)
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").option("compression", compression).parquet(
+        f"{root}/batch_id={batch_id}/attempt={attempt}")
+    (df.sparkSession.range(1, numPartitions=1)
+     .select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(attempt).alias("attempt"),
+             F.lit(time.time_ns()).alias("committed"))
+     .write.mode("errorifexists").parquet(f"{root}/commits/{attempt}"))
 
 
 def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    """All batches written by :func:`write_batch`, one copy of each row per batch.
+    """The rows of all batches written by :func:`write_batch`, of one attempt each.
 
     With ``schema`` (the rows' columns), a sink that has written nothing yet
     reads as an empty table instead of failing.
@@ -52,12 +58,15 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
     if schema:
         reader = reader.schema(schema + ", batch_id bigint, attempt string")
     try:
-        df = reader.parquet(f"{root}/batch_id=*/attempt=*")
+        commits = spark.read.schema("batch_id bigint, attempt string, committed bigint").parquet(f"{root}/commits/*")
     except AnalysisException as err:
         if schema is None or "PATH_NOT_FOUND" not in str(err):
             raise
-        df = spark.createDataFrame([], schema + ", batch_id bigint, attempt string")
-    return df.drop("attempt").distinct()
+        return spark.createDataFrame([], schema + ", batch_id bigint")
+    valid = commits.groupBy("batch_id").agg(F.max_by("attempt", "committed").alias("attempt"))
+    rows = reader.parquet(f"{root}/batch_id=*/attempt=*")
+    return (rows.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+            .join(valid, ["batch_id", "attempt"], "left_semi").select(*rows.drop("attempt").columns))
 
 
 def topic_sink(records: DataFrame, path: str, partitions: int,

@@ -9,21 +9,21 @@ with the folder and return the result.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from logweave.functions.instants import format_instant_millis, utc_date
 from logweave.operators.payloads import decode_pairs, decode_stock, decode_transactions
-from logweave.operators.tables import latest_per_key
-from logweave.plans import colors, orders, purchases, tweets, words
+from logweave.operators.tables import count_by_key, latest_per_key
+from logweave.plans import bank, colors, orders, purchases, tweets, words
 from logweave.session import run_dir
 from logweave.sources.sinks import read_batches, write_batch
 from logweave.sources.topics import RECORD_COLUMNS, read_topic_stream, utf8
 from logweave.streaming.runner import run, start_append_query, start_update_query
-from logweave.streaming.stateful import group_moves, running_balances, running_group_counts
 
 # ------------------------------------------------------------------ word counts
 
@@ -95,95 +95,88 @@ def read_balances(spark: SparkSession, root: str) -> DataFrame:
 
 
 def per_record_balance_query(records: DataFrame, root: str) -> StreamingQuery:
-    """Every intermediate balance, one row per accepted transaction."""
-    decoded = decode_transactions(records)
-    ok = decoded.where(F.col("error").isNull()).select("key", "partition", "offset", "amount", "time_ms")
-    return start_append_query(running_balances(ok), f"{root}/changelog", f"{root}/checkpoint")
-
+    """Accepted transactions appended to a ledger, from which every balance follows.
 
-PER_RECORD_SCHEMA = ("partition int, offset bigint, key string, count bigint, "
-                     "amount bigint, time_ms bigint")
+    A record may arrive after later ones of its account, and then changes all
+    balances after it.  So the ledger holds the transactions, and
+    :func:`read_per_record_balances` runs the balances over it.  No state grows
+    with the records, and copies are removed on reading.
+    """
+    accepted = bank.accepted(decode_transactions(records)).withColumn("amount", F.col("amount").cast("bigint"))
+    return start_append_query(accepted, f"{root}/ledger", f"{root}/checkpoint")
 
 
 def read_per_record_balances(spark: SparkSession, root: str) -> DataFrame:
-    rows = spark.read.schema(PER_RECORD_SCHEMA).parquet(f"{root}/changelog")
-    return rows.select(
-        "partition", "offset", "key", "count", "amount",
-        format_instant_millis(F.greatest(F.col("time_ms"), F.lit(0).cast("bigint"))).alias("time"))
+    """The balance after each transaction received so far."""
+    return bank.balance_changelog(spark.read.schema(
+        "partition int, offset bigint, key string, amount bigint, time_ms bigint").parquet(f"{root}/ledger"))
 
 
-# ------------------------------------------------------------------ moving between groups
+# ------------------------------------------------------------------ counts of current groups
 
 
-def vote_moves_query(records: DataFrame, root: str) -> StreamingQuery:
-    """Each valid vote as moves of its user between colours, into a move log."""
-    votes = colors.valid_votes(decode_pairs(records)).select("user", "color", "partition", "offset")
-    moves = group_moves(votes, "user", "color", ["partition", "offset"], ["int", "bigint"])
-    return start_append_query(moves, f"{root}/moves", f"{root}/checkpoints/moves")
+def group_queries(updates: DataFrame, key: str, group: str, order: list[str],
+                  root: str) -> tuple[StreamingQuery, StreamingQuery]:
+    """Each key's current group, and every group seen, for :func:`read_group_counts`.
 
+    Late and repeated updates change nothing: the order decides, not arrival.
+    """
+    current = latest_value_query(updates, key, [group], f"{root}/current", order)
+    groups = start_append_query(updates.select(group).dropDuplicates(), f"{root}/groups", f"{root}/checkpoints/groups")
+    return current, groups
 
-def moves_schema(group: str, order: list[str], order_types: list[str]) -> str:
-    """Columns of a move log: the order columns, step, the group and the delta."""
-    cols = ", ".join(f"{c} {t}" for c, t in zip(order, order_types))
-    return f"{cols}, step int, {group} string, delta int"
 
+def read_group_counts(spark: SparkSession, root: str, key: str, group: str, order_schema: str) -> DataFrame:
+    """Keys per current group; a group that has lost all its keys stays with count 0."""
+    order = StructType.fromDDL(order_schema).fieldNames()
+    current = read_latest_values(spark, f"{root}/current", key, group, f"{key} string, {group} string, {order_schema}", order)
+    groups = spark.read.schema(f"{group} string").parquet(f"{root}/groups").distinct()
+    return groups.join(count_by_key(current, group), group, "left").select(
+        group, F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
-def group_count_query(spark: SparkSession, root: str, group: str, order: list[str],
-                      order_types: list[str]) -> StreamingQuery:
-    """Counts per group from the move log; each batch publishes the changed groups.
 
-    A group that loses all its keys stays with count 0.
-    """
-    moves = spark.readStream.schema(moves_schema(group, order, order_types)).parquet(f"{root}/moves")
-    counts = moves.groupBy(group).agg(F.sum("delta").cast("bigint").alias("count"))
-    return start_update_query(counts, f"{root}/counts", f"{root}/checkpoints/counts")
+def vote_updates(records: DataFrame) -> DataFrame:
+    return colors.valid_votes(decode_pairs(records)).select("user", "color", "partition", "offset")
 
 
-def read_group_counts(spark: SparkSession, root: str, group: str) -> DataFrame:
-    rows = read_batches(spark, f"{root}/counts", f"{group} string, count bigint")
-    latest = latest_per_key(rows, [group], ["batch_id"])
-    return latest.select(group, "count")
+def vote_ledger_query(records: DataFrame, root: str) -> StreamingQuery:
+    """Valid votes appended to a ledger, read by :func:`read_color_changelog`."""
+    return start_append_query(vote_updates(records), f"{root}/votes", f"{root}/checkpoint")
 
 
-def group_changelog_query(spark: SparkSession, root: str, group: str, order: list[str],
-                          order_types: list[str]) -> StreamingQuery:
-    """Every count change per move, from the move log."""
-    moves = spark.readStream.schema(moves_schema(group, order, order_types)).parquet(f"{root}/moves")
-    counted = running_group_counts(moves, group, order, order_types)
-    return start_append_query(counted, f"{root}/changelog", f"{root}/checkpoints/changelog")
+def read_color_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """Every count change of the votes received so far, in whatever order they came."""
+    return colors.color_changelog(spark.read.schema(
+        "user string, color string, partition int, offset bigint").parquet(f"{root}/votes"))
 
 
-def order_moves_query(records: DataFrame, root: str) -> StreamingQuery:
-    """Each order record as a move of its order between states, into a move log."""
+def order_updates(records: DataFrame) -> DataFrame:
     decoded = orders.valid_orders(orders.decode_orders(records))
-    updates = decoded.where(F.col("state").isNotNull()).select(
-        "id", "state", F.unix_micros("timestamp").alias("ts_us"), "partition", "offset")
-    moves = group_moves(updates, "id", "state", ["ts_us", "partition", "offset"],
-                        ["bigint", "int", "bigint"])
-    return start_append_query(moves, f"{root}/moves", f"{root}/checkpoints/moves")
+    return decoded.where(F.col("state").isNotNull()).select("id", "state", *orders.ORDER)
 
 
 # ------------------------------------------------------------------ latest per key
 
 
-def latest_value_query(rows: DataFrame, key: str, value_cols: list[str], root: str) -> StreamingQuery:
-    """Latest value per key in (partition, offset) order, kept in the state store.
+def latest_value_query(rows: DataFrame, key: str, value_cols: list[str], root: str,
+                       order: Sequence[str] = ("partition", "offset")) -> StreamingQuery:
+    """Latest value per key in ``order``, kept in the state store.
 
     Each batch publishes the keys it changed, a deletion as a null value.
     Copies and late older records cannot win: the order decides, not arrival.
     """
     latest = rows.groupBy(key).agg(F.max_by(
-        F.struct(*value_cols, "partition", "offset"),
-        F.struct("partition", "offset")).alias("_latest"))
+        F.struct(*value_cols, *order), F.struct(*order)).alias("_latest"))
     flat = latest.select(key, "_latest.*")
     return start_update_query(flat, f"{root}/changes", f"{root}/checkpoint")
 
 
 def read_latest_values(spark: SparkSession, root: str, key: str, present: str,
-                       schema: str | None = None) -> DataFrame:
+                       schema: str | None = None,
+                       order: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """The current table: per key the newest published row, unless deleted."""
     rows = read_batches(spark, f"{root}/changes", schema).drop("batch_id")
-    latest = latest_per_key(rows, [key], ["partition", "offset"])
+    latest = latest_per_key(rows, [key], list(order))
     return latest.where(F.col(present).isNotNull())
 
 
@@ -296,26 +289,23 @@ def stream_emit_per_record(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def favourite_color_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_dir(spark, "favourite_color_stream")
-    run(vote_moves_query(_stream(spark, source_dir, colors.TOPIC), root))
-    run(group_count_query(spark, root, "color", ["partition", "offset"], ["int", "bigint"]))
-    return read_group_counts(spark, root, "color")
+    updates = vote_updates(_stream(spark, source_dir, colors.TOPIC))
+    for query in group_queries(updates, "user", "color", ["partition", "offset"], root):
+        run(query)
+    return read_group_counts(spark, root, "user", "color", "partition int, offset bigint")
 
 
 def favourite_color_changelog_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_dir(spark, "favourite_color_changelog_stream")
-    run(vote_moves_query(_stream(spark, source_dir, colors.TOPIC), root))
-    run(group_changelog_query(spark, root, "color", ["partition", "offset"], ["int", "bigint"]))
-    return spark.read.schema(
-        "partition int, offset bigint, step int, color string, count bigint"
-    ).parquet(f"{root}/changelog")
+    run(vote_ledger_query(_stream(spark, source_dir, colors.TOPIC), root))
+    return read_color_changelog(spark, root)
 
 
 def order_state_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_dir(spark, "order_state_counts_stream")
-    run(order_moves_query(_stream(spark, source_dir, orders.TOPIC), root))
-    run(group_count_query(spark, root, "state", ["ts_us", "partition", "offset"],
-                          ["bigint", "int", "bigint"]))
-    return read_group_counts(spark, root, "state")
+    for query in group_queries(order_updates(_stream(spark, source_dir, orders.TOPIC)), "id", "state", orders.ORDER, root):
+        run(query)
+    return read_group_counts(spark, root, "id", "state", "timestamp timestamp, partition int, offset bigint")
 
 
 def profile_table_stream(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -48,13 +48,16 @@ def test_reader_names_are_independent(spark, topic, tmp_path):
 
 def test_reader_repeats_uncommitted_run_without_duplicates(spark, topic, tmp_path):
     reader = NamedReader(spark, str(tmp_path), "a", cap=20)
-    # A run that wrote its batches but stopped before committing.
-    reader.pending(topic, 2).withColumn("reader", F.lit("a")).write.parquet(
-        f"{reader.output_path()}/crashed")
-    while scan_run(reader, topic):
-        pass
+    # A run that wrote its first batch but stopped before committing; then more
+    # records arrive in the first partition.
+    first = reader.plan(topic, 1)[0]
+    write_batch(first.of(topic).withColumn("reader", F.lit("a")), reader.output_path(), first.batch_id)
+    more = topic.union(spark.createDataFrame([(0, o, "k", "late") for o in range(1, 30, 2)], topic.schema))
+    scan_run(reader, more)
     out = read_reader_output(spark, reader.output_path())
-    assert out.count() == topic.select("partition", "offset").distinct().count()
+    assert out.count() == more.select("partition", "offset").distinct().count()
+    assert out.select("partition", "offset").distinct().count() == out.count()
+    assert max(r["count"] for r in out.groupBy("batch_id").count().collect()) <= 20
 
 
 def docs(spark, rows):
@@ -100,6 +103,8 @@ def test_batch_log_collapses_retried_batches(spark, tmp_path):
     write_batch(df, root, 0)
     write_batch(df, root, 0)
     assert read_batches(spark, root).count() == 2
+    write_batch(df.where("word = 'a'").withColumn("count", F.lit(7).cast("bigint")), root, 0)
+    assert [tuple(r) for r in read_batches(spark, root).collect()] == [("a", 7, 0)]
 
 
 def test_topic_sink_keeps_keys_together_and_in_order(spark, tmp_path):
@@ -156,7 +161,7 @@ def test_resumed_reader_prunes_committed_offsets(spark, tmp_path):
     reader = NamedReader(spark, str(tmp_path / "readers"), "a", cap=50)
     scan_run(reader, records, max_batches=2)
     assert reader.committed_offsets() == {0: 198}
-    plan = reader.pending(records)._jdf.queryExecution().executedPlan().toString()
+    plan = reader.uncommitted(records)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(offset,198)" in plan
     assert reader.kafka_starting_offsets("t") == '{"t": {"0": 199}}'
     assert os.path.isdir(reader.output_path())

@@ -1,4 +1,4 @@
-"""Streaming jobs equal their batch versions for any order-preserving split.
+"""Streaming jobs equal their batch versions for any split.
 
 Each topic table is cut into several files in (partition, offset) order and
 read one file per micro-batch.  Runs are stopped part way and restarted from
@@ -8,6 +8,7 @@ their checkpoints; copies of earlier records are replayed in later files.
 from __future__ import annotations
 
 import os
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -109,41 +110,66 @@ def test_balance_job_sets_rejects_aside(spark, data_dir, src, tmp_path):
     assert rejects == as_set(batch.where("error IS NOT NULL"), "partition", "offset")
 
 
-def test_per_record_balances_stream(spark, data_dir, src, tmp_path):
+def shuffled(data_dir, table, folder, parts, arrange):
+    """``table`` as ``parts`` files whose records come in another order, some twice."""
+    t = pq.read_table(os.path.join(data_dir, SF, f"{table}.parquet")).sort_by(
+        [("partition", "ascending"), ("offset", "ascending")])
+    rows = list(range(t.num_rows))
+    if arrange == "reversed":
+        rows.reverse()
+    elif arrange == "shuffled":
+        random.Random(5).shuffle(rows)
+    else:  # each file holds a slice of every topic partition
+        rows.sort(key=lambda i: t["offset"][i].as_py())
+    os.makedirs(folder, exist_ok=True)
+    for i in range(parts):
+        chunk = rows[i * len(rows) // parts:(i + 1) * len(rows) // parts] + rows[:5]
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(t.take(chunk), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    return folder
+
+
+@pytest.mark.parametrize("arrange", ["reversed", "shuffled", "interleaved"])
+def test_streams_do_not_depend_on_arrival(spark, data_dir, src, tmp_path, arrange):
+    root = str(tmp_path / "out")
+    bank_in = shuffled(data_dir, "bank_transactions", str(tmp_path / "bank"), 3, arrange)
+    run(jobs.per_record_balance_query(stream(spark, bank_in), f"{root}/bank"))
+    cols = ("partition", "offset", "key", "count", "amount", "time")
+    got = jobs.read_per_record_balances(spark, f"{root}/bank")
+    want = as_set(bank.bank_balance_changelog(spark, src), *cols)
+    assert as_set(got, *cols) == want and got.count() == len(want)
+
+    votes_in = shuffled(data_dir, "color_votes", str(tmp_path / "votes"), 3, arrange)
+    run(jobs.vote_ledger_query(stream(spark, votes_in), f"{root}/changes"))
+    cols = ("partition", "offset", "step", "color", "count")
+    assert as_set(jobs.read_color_changelog(spark, f"{root}/changes"), *cols) == \
+        as_set(colors.favourite_color_changelog(spark, src), *cols)
+    for query in jobs.group_queries(jobs.vote_updates(stream(spark, votes_in)), "user", "color",
+                                    ["partition", "offset"], f"{root}/counts"):
+        run(query)
+    assert as_set(jobs.read_group_counts(spark, f"{root}/counts", "user", "color", "partition int, offset bigint"),
+                  "color", "count") == as_set(colors.favourite_color(spark, src), "color", "count")
+
+
+def test_per_record_balances_after_a_restart(spark, data_dir, src, tmp_path):
     folder, root = str(tmp_path / "in"), str(tmp_path / "out")
     stage(data_dir, "bank_transactions", folder, 4, upto=2)
     run(jobs.per_record_balance_query(stream(spark, folder), root))
     stage(data_dir, "bank_transactions", folder, 4)
     run(jobs.per_record_balance_query(stream(spark, folder), root))
     cols = ("partition", "offset", "key", "count", "amount", "time")
-    got = jobs.read_per_record_balances(spark, root)
-    assert got.count() == got.select("partition", "offset").distinct().count()
-    assert as_set(got, *cols) == as_set(bank.bank_balance_changelog(spark, src), *cols)
+    assert as_set(jobs.read_per_record_balances(spark, root), *cols) == as_set(bank.bank_balance_changelog(spark, src), *cols)
 
 
-def test_colour_streams(spark, data_dir, src, tmp_path):
+def test_order_state_stream_with_restart(spark, data_dir, src, tmp_path):
     folder, root = str(tmp_path / "in"), str(tmp_path / "out")
-    stage(data_dir, "color_votes", folder, 4, upto=3)
-    run(jobs.vote_moves_query(stream(spark, folder), root))
-    stage(data_dir, "color_votes", folder, 4)
-    run(jobs.vote_moves_query(stream(spark, folder), root))
-    run(jobs.group_count_query(spark, root, "color", ["partition", "offset"], ["int", "bigint"]))
-    run(jobs.group_changelog_query(spark, root, "color", ["partition", "offset"], ["int", "bigint"]))
-    assert as_set(jobs.read_group_counts(spark, root, "color"), "color", "count") == \
-        as_set(colors.favourite_color(spark, src), "color", "count")
-    cols = ("partition", "offset", "step", "color", "count")
-    assert as_set(spark.read.parquet(f"{root}/changelog"), *cols) == \
-        as_set(colors.favourite_color_changelog(spark, src), *cols)
-
-
-def test_order_state_stream(spark, data_dir, src, tmp_path):
-    folder, root = str(tmp_path / "in"), str(tmp_path / "out")
-    stage(data_dir, "order_feed", folder, 3)
-    run(jobs.order_moves_query(stream(spark, folder), root))
-    run(jobs.group_count_query(spark, root, "state", ["ts_us", "partition", "offset"],
-                               ["bigint", "int", "bigint"]))
-    assert as_set(jobs.read_group_counts(spark, root, "state"), "state", "count") == \
-        as_set(orders.order_state_counts(spark, src), "state", "count")
+    for upto in (2, None):
+        stage(data_dir, "order_feed", folder, 3, upto=upto)
+        for query in jobs.group_queries(jobs.order_updates(stream(spark, folder)), "id", "state", orders.ORDER, root):
+            run(query)
+    assert as_set(jobs.read_group_counts(spark, root, "id", "state", "timestamp timestamp, partition int, offset bigint"),
+                  "state", "count") == as_set(orders.order_state_counts(spark, src), "state", "count")
 
 
 def test_profile_table_stream(spark, data_dir, src, tmp_path):
@@ -222,38 +248,6 @@ def test_enrichment_sees_profiles_added_later(spark, tmp_path):
     assert read_batches(spark, f"{root}/left").select("batch_id").distinct().count() == 2
 
 
-def test_streaming_fold_equals_batch_fold(spark, data_dir, src, tmp_path):
-    from pyspark.sql import functions as F
-
-    from logweave.operators.fold import fold_by_key, fold_by_key_stream
-    from logweave.operators.payloads import decode_transactions
-    from logweave.operators.tables import latest_per_key
-    from logweave.streaming.runner import start_append_query
-
-    folder, root = str(tmp_path / "in"), str(tmp_path / "out")
-    stage(data_dir, "bank_transactions", folder, 4, upto=2)
-
-    def accepted(records):
-        return decode_transactions(records).where(F.col("error").isNull()).select(
-            "key", "partition", "offset", "amount", "time_ms")
-
-    def start():
-        folded = fold_by_key_stream(accepted(stream(spark, folder)), "key", ["partition", "offset"],
-                                    ["int", "bigint"], bank.balance_init, bank.balance_step,
-                                    bank.BALANCE_STATE)
-        return start_append_query(folded, f"{root}/states", f"{root}/checkpoint")
-
-    run(start())
-    stage(data_dir, "bank_transactions", folder, 4)
-    run(start())
-    states = latest_per_key(spark.read.parquet(f"{root}/states"), ["key"], ["partition", "offset"])
-    batch = fold_by_key(accepted(spark.read.parquet(f"{src}/bank_transactions.parquet")).distinct(),
-                        "key", ["partition", "offset"], bank.balance_init, bank.balance_step,
-                        bank.BALANCE_STATE)
-    cols = ("key", "count", "amount", "time_ms")
-    assert as_set(states, *cols) == as_set(batch, *cols)
-
-
 def test_streams_over_an_empty_topic(spark, tmp_path):
     from logweave.sources.topics import RECORD_SCHEMA
 
