@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ END_ID = 1
 BLOCK_IDS = 1 << 20
 REMEMBERED = 200_000
 SELECT_EVERY = 256
-BATCH_WORDS = 10_000
+JOINED_WORDS = 1000
 
 BLOCK = ("part int, block int, doc_ids array<long>, n_ids long, width int, ids binary, "
          "low_bits int, low binary, high binary")
@@ -81,11 +82,12 @@ class WordEncoder:
     """Packed ids of whole texts, where every distinct word goes through the tokenizer once.
 
     For vocabularies that drop white space, so that no token depends on two
-    words.  Ids are little-endian integers of ``width`` bytes.
+    words, and that treat upper case like lower case and letters apart from
+    punctuation.  Ids are little-endian integers of ``width`` bytes.
     """
 
-    def __init__(self, tokenizer: str):
-        self._tokenizer = Tokenizer.from_str(tokenizer)
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
         self._tokenizer.encode_special_tokens = True
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
         self._known: dict[str, bytes] = {}
@@ -93,16 +95,38 @@ class WordEncoder:
     def __call__(self, texts: list[str]) -> list[bytes]:
         # Rarer kinds of white space stay inside a word for the tokenizer to judge.
         split = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
+        wanted = set().union(*split)
         if len(self._known) >= REMEMBERED:
-            self._known = {}
+            self._known = {word: self._known[word] for word in wanted.intersection(self._known)}
         known = self._known
-        new = list(set().union(*split).difference(known))
-        for first in range(0, len(new), BATCH_WORDS):
-            part = new[first:first + BATCH_WORDS]
-            for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(found.ids, dtype=f"<u{self.width}").tobytes()
+        self._learn(list(wanted.difference(known)))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode words by their stems, without the punctuation at their ends."""
+        pieces = []
+        for word in words:
+            stem = word.rstrip(punctuation)
+            # Other signs stay with the punctuation, also one that lower case brings ("İ").
+            if stem and not stem[-1].lower()[-1].isalnum():
+                stem = word
+            pieces.append((stem.lower() if stem.isascii() else stem, word[len(stem):]))
+        parts = list(set().union(*pieces))
+        found: dict[str, bytes] = {}
+        for first in range(0, len(parts), JOINED_WORDS):
+            self._encode(parts[first:first + JOINED_WORDS], found)
+        for word, (stem, rest) in zip(words, pieces):
+            self._known[word] = found[stem] + found[rest]
+
+    def _encode(self, parts: list[str], found: dict[str, bytes]) -> None:
+        """Encode ``parts`` as one text, which is cut again where each part ends."""
+        encoding = self._tokenizer.encode(" ".join(parts), add_special_tokens=False)
+        starts = np.fromiter((start for start, _ in encoding.offsets), np.int64)
+        ends = np.cumsum(np.fromiter(map(len, parts), np.int64) + 1)
+        ids = np.array(encoding.ids, dtype=f"<u{self.width}").tobytes()
+        cuts = (np.r_[0, np.searchsorted(starts, ends)] * self.width).tolist()
+        found.update((part, ids[a:b]) for part, a, b in zip(parts, cuts, cuts[1:]))
+
 
 def write_token_table(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
                       end_id: int = END_ID) -> DataFrame:
@@ -112,8 +136,8 @@ def write_token_table(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
     text is empty.  Only texts are shuffled, by id ranges; a block holds about
     ``BLOCK_IDS`` ids or one document.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())  # one fixed vocabulary
+    # One fixed vocabulary, which a Python worker loads once for all its tasks.
+    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file))
 
     def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
@@ -160,7 +184,7 @@ def read_token_table(blocks: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 ids = np.frombuffer(row["ids"], dtype=f"<u{row['width']}").astype("<u4")
                 ends = Select(len(row["doc_ids"]), row["low_bits"], row["low"], row["high"]).all()
                 starts = np.r_[0, ends[:-1]]
