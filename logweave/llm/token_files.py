@@ -27,7 +27,7 @@ from logweave.llm.tables import read_table, store
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 BLOCK_IDS = 1 << 20
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 SELECT_EVERY = 256
 JOINED_WORDS = 1000
 
@@ -83,22 +83,25 @@ class WordEncoder:
 
     For vocabularies that drop white space, so that no token depends on two
     words, and that treat upper case like lower case and letters apart from
-    punctuation.  Ids are little-endian integers of ``width`` bytes.
+    punctuation.  Ids are little-endian integers of ``width`` bytes.  ``known``
+    holds the words met so far, for encoders that follow one another.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, known: dict[str, bytes]):
         self._tokenizer = tokenizer
         self._tokenizer.encode_special_tokens = True
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self._known: dict[str, bytes] = {}
+        self._known = known
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         # Rarer kinds of white space stay inside a word for the tokenizer to judge.
         split = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
         wanted = set().union(*split)
-        if len(self._known) >= REMEMBERED:
-            self._known = {word: self._known[word] for word in wanted.intersection(self._known)}
         known = self._known
+        if len(known) >= REMEMBERED:
+            again = {word: known[word] for word in wanted.intersection(known)}
+            known.clear()
+            known.update(again)
         self._learn(list(wanted.difference(known)))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
@@ -136,12 +139,13 @@ def write_token_table(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
     text is empty.  Only texts are shuffled, by id ranges; a block holds about
     ``BLOCK_IDS`` ids or one document.
     """
-    # One fixed vocabulary, which a Python worker loads once for all its tasks.
-    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file))
+    # One fixed vocabulary and no words yet.  A Python worker loads them once, so
+    # the words that one of its tasks has met also serve the next.
+    encoder = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_file), {}))
 
     def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
-        encode = WordEncoder(tokenizer.value)
+        encode = WordEncoder(*encoder.value)
         doc_ids: list[int | None] = []
         parts: list[bytes] = []
         width = encode.width
