@@ -193,9 +193,12 @@ def connect(items: DataFrame, near: Near, decide: Callable[[DataFrame], DataFram
 
     led = (shared.where("key <> leader").select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct()
            .join(side("a"), "a").join(side("b"), "b").mapInArrow(close, "a long, b long"))
-    links = store(decide(store(led, "led_pairs")), "links")
+    groups = connected_components(store(decide(store(led, "led_pairs")), "links"))
     for one_each in (True, False):
-        groups = connected_components(links).withColumnRenamed("node", "key")
-        across = store(_pairs_across(shared, groups, sketches, near, one_each), "pairs_across")
-        links = store(links.unionByName(decide(across)), "links")
-    return connected_components(links).withColumnRenamed("node", "key")
+        across = store(_pairs_across(shared, groups.withColumnRenamed("node", "key"), sketches, near, one_each), "pairs_across")
+        if across.isEmpty():  # then the next pass would find nothing either
+            break
+        found = store(decide(across), "links")
+        if not found.isEmpty():
+            groups = connected_components(found.unionByName(groups.toDF("a", "b")))
+    return groups.withColumnRenamed("node", "key")
