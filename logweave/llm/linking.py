@@ -193,7 +193,7 @@ def connect(items: DataFrame, near: Near, decide: Callable[[DataFrame], DataFram
 
     led = (shared.where("key <> leader").select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct()
            .join(side("a"), "a").join(side("b"), "b").mapInArrow(close, "a long, b long"))
-    groups = connected_components(store(decide(store(led, "led_pairs")), "links"))
+    groups = connected_components(decide(store(led, "led_pairs")))
     for one_each in (True, False):
         across = store(_pairs_across(shared, groups.withColumnRenamed("node", "key"), sketches, near, one_each), "pairs_across")
         if across.isEmpty():  # then the next pass would find nothing either
