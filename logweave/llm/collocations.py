@@ -15,6 +15,7 @@ only where every pair in them is frequent, since no other can be.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -121,58 +122,83 @@ class PhraseIndex:
                 yield length, self.phrase_keys(self.words(low[kept], length)), low[kept], width[kept]
 
 
-INDEX = "shard long, before binary, keys binary, words binary, ends binary, langs array<string>, word_langs binary"
+INDEX = "before binary, keys binary, words binary, ends binary, langs array<string>, word_langs binary"
 COUNTS = "key long, length int, shard long, place int, n int"
 
 
-def _index_texts(docs: DataFrame) -> DataFrame:
-    """An index for each shard of ``lang`` and ``text``, with the shard's vocabulary.
+@dataclass
+class Vocabulary:
+    """Distinct words: their hashes, their bytes end to end, where each one ends, and the number of its language."""
+    keys: np.ndarray
+    text: np.ndarray
+    ends: np.ndarray
+    langs: np.ndarray
+
+    @staticmethod
+    def cut(keys: np.ndarray, text: np.ndarray, begin: np.ndarray, end: np.ndarray, langs: np.ndarray) -> Vocabulary:
+        """The distinct ones of words that lie at ``begin`` to ``end`` in ``text``."""
+        keys, first = np.unique(keys, return_index=True)
+        lengths = (end - begin)[first]
+        ends = np.cumsum(lengths)
+        inside = np.arange(lengths.sum()) + np.repeat(begin[first] - ends + lengths, lengths)
+        return Vocabulary(keys, text[inside], ends, langs[first])
+
+    @staticmethod
+    def joined(parts: list[Vocabulary]) -> Vocabulary:
+        before = np.cumsum([0, *(len(p.text) for p in parts)])
+        end = np.concatenate([p.ends + b for p, b in zip(parts, before)])
+        keys, text, langs = (np.concatenate([getattr(p, c) for p in parts]) for c in ("keys", "text", "langs"))
+        return Vocabulary.cut(keys, text, np.r_[0, end[:-1]], end, langs)
+
 
-    One word in two languages is two words.
+def _read_words(texts: pa.RecordBatch, lang_names: dict[str, int]) -> tuple[np.ndarray, Vocabulary]:
+    """The hash of each word in order, with 0 between pieces of text, and the distinct words.
+
+    One word in two languages is two words.  ``lang_names`` numbers the languages met.
     """
+    langs = texts.column("lang").dictionary_encode()
+    number = np.array([lang_names.setdefault(name, len(lang_names)) for name in langs.dictionary.to_pylist()], dtype=np.int32)
+    salt, at = pack(langs.dictionary)
+    data, starts = pack(texts.column("text"))
+    data = LOWER[data]
+    begin, end, owner = words(data, starts, WORD)
+    lang = langs.indices.to_numpy()[owner]
+    hashes = mix(RangeHasher(data)(begin, end) ^ RangeHasher(salt)(at[:-1], at[1:])[lang])
+    # Pieces end where a break, or a text's end, lies between two words.
+    piece = np.cumsum(BREAK[data])[begin] + owner
+    ended = np.r_[np.flatnonzero(piece[1:] != piece[:-1]) + 1, len(piece)]
+    return np.insert(hashes, ended, 0), Vocabulary.cut(hashes, data, begin, end, number[lang])
+
+
+def _index_texts(docs: DataFrame) -> DataFrame:
+    """An index for each shard of ``lang`` and ``text``, with the shard's vocabulary."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+        held: list[tuple[np.ndarray, Vocabulary]] = []
+        names: dict[str, int] = {}
         size = 0
+
+        def shard() -> pa.RecordBatch:
+            known = Vocabulary.joined([v for _, v in held])
+            keys = np.r_[np.uint64(0), known.keys]
+            numbers = np.searchsorted(keys, np.concatenate([h for h, _ in held])).astype(np.int32)
+            parts = [PhraseIndex.transform(numbers), keys, known.text, known.ends, list(names), known.langs]
+            return pa.RecordBatch.from_arrays([
+                pa.array([p], pa.list_(pa.string())) if isinstance(p, list) else pa.array([p.tobytes()], pa.binary()) for p in parts],
+                names=["before", "keys", "words", "ends", "langs", "word_langs"])
+
         for batch in slices(batches, "text"):
-            held.append(batch)
+            held.append(_read_words(batch, names))
             size += batch.column("text").nbytes
             if size >= SHARD_BYTES:
-                yield _shard(pa.Table.from_batches(held))
+                yield shard()
                 held, size = [], 0
         if held:
-            yield _shard(pa.Table.from_batches(held))
+            yield shard()
 
-    return store(docs.select("lang", "text").mapInArrow(index, INDEX.replace("shard long, ", "")).select(
+    return store(docs.select("lang", "text").mapInArrow(index, INDEX).select(
         F.monotonically_increasing_id().alias("shard"), "*"), "phrase_index")
 
 
-def _shard(texts: pa.Table) -> pa.RecordBatch:
-    langs = texts.column("lang").combine_chunks().dictionary_encode()
-    data, starts = pack(texts.column("text").combine_chunks())
-    data = LOWER[data]
-    begin, end, owner = words(data, starts, WORD)
-    lang = langs.indices.to_numpy()[owner]
-    names = langs.dictionary.to_pylist()
-    salt = RangeHasher(np.frombuffer("".join(names).encode(), np.uint8))
-    ends = np.cumsum([0, *(len(name.encode()) for name in names)])
-    hashes = mix(RangeHasher(data)(begin, end) ^ salt(ends[:-1], ends[1:])[lang])
-    keys, sample, number = np.unique(hashes, return_index=True, return_inverse=True)
-    # Pieces end where a break, or a text's end, lies between two words.
-    breaks = np.r_[0, np.cumsum(BREAK[data])]
-    piece = breaks[begin] + owner
-    ended = np.r_[np.flatnonzero(piece[1:] != piece[:-1]) + 1, len(piece)] if len(piece) else np.zeros(1, np.int64)
-    numbers = np.insert(number + 1, ended, 0)
-    lengths = (end - begin)[sample]
-    upto = np.cumsum(lengths)
-    inside = np.arange(lengths.sum()) + np.repeat(begin[sample] - upto + lengths, lengths)
-    values = [PhraseIndex.transform(numbers).astype("<i4"), np.r_[np.uint64(0), keys], data[inside], upto.astype("<i8"),
-              names, lang[sample].astype("<i4")]
-    kinds = {4: pa.list_(pa.string())}
-    return pa.RecordBatch.from_arrays(
-        [pa.array([v if k in kinds else v.tobytes()], kinds.get(k, pa.binary())) for k, v in enumerate(values)],
-        names=["before", "keys", "words", "ends", "langs", "word_langs"])
-
-
 def _open(row: dict) -> PhraseIndex:
     return PhraseIndex(np.frombuffer(row["before"], "<i4"), np.frombuffer(row["keys"], "<u8"))
 
