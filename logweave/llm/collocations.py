@@ -8,8 +8,8 @@ before all phrases of one length gives the intervals of the next.  Each lies ins
 the interval of the phrase without its last word and came from that of the phrase
 without its first, so a phrase is known with its extensions on both sides.
 
-Counts are summed across shards.  All words and pairs are counted; longer phrases
-only where every pair in them is frequent, since no other can be.
+Counts are summed across shards in three passes: words, pairs of frequent words, and
+longer phrases in which every pair is frequent.  No other phrase can be frequent.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ LEAST_COUNT = 100
 REPORTED = 2000
 NO_LANGUAGE = "und"
 # Text of one shard.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 
 # Everything but space, tab, and what ends a piece of text.
 WORD = np.ones(256, dtype=bool)
@@ -51,8 +51,8 @@ class PhraseIndex:
         self._keys = keys
         # Suffixes sorted by the word before them are the suffixes that begin with that word.
         packed = np.sort((before.astype(np.int64) << 32) | np.arange(len(before)))
-        self._next = packed & 0xFFFFFFFF  # where each suffix goes on after its first word
-        self._first = packed >> 32
+        self._next = packed.astype(np.int32)  # where each suffix goes on after its first word
+        self._first = (packed >> 32).astype(np.int32)
 
     @staticmethod
     def transform(numbers: np.ndarray) -> np.ndarray:
@@ -73,21 +73,21 @@ class PhraseIndex:
             key = (rank[:n] << 32) | rank[compared:]
             compared *= 2
 
-    def intervals(self, longest: int = LONGEST) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    def intervals(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For each length from 1: where intervals start, their widths, and the numbers of two shorter phrases.
 
         These are the phrases without the last and without the first word, as numbers
         of the intervals of one word less.
         """
         n = len(self._first)
-        group = np.zeros(n, dtype=np.int64)
+        group = np.zeros(n, dtype=np.int32)
         for _ in range(longest):
             tail = group[self._next]
             new = np.ones(n, dtype=bool)
             new[1:] = (self._first[1:] != self._first[:-1]) | (tail[1:] != tail[:-1])
             low = np.flatnonzero(new)
             yield low, np.diff(np.r_[low, n]), group[low], tail[low]
-            group = np.cumsum(new) - 1
+            group = np.cumsum(new, dtype=np.int32) - 1
 
     def words(self, low: np.ndarray, length: int) -> np.ndarray:
         """The words of phrases of one length, a row for each interval."""
@@ -104,26 +104,28 @@ class PhraseIndex:
             total = (total + self._keys[words[:, k]]) * _FACTOR
         return mix(total).view(np.int64)
 
-    def count(self, frequent: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Length, keys, interval starts and counts: of words and pairs, or of longer phrases.
+    def count(self, longest: int, frequent: np.ndarray, checked: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Length, keys, interval starts and counts of phrases of more than ``checked`` words.
 
-        For the latter, ``frequent`` has the keys of the frequent pairs.
+        ``frequent`` has keys of phrases of ``checked`` words; no others may be inside.
         """
         kept = np.zeros(0, dtype=bool)
-        for length, (low, width, head, tail) in enumerate(self.intervals(LONGEST if frequent is not None else 2), 1):
-            if length == 1:
-                kept = self._first[low] != 0
+        for length, (low, width, head, tail) in enumerate(self.intervals(longest), 1):
+            kept = kept[head] & kept[tail] if length > 1 else self._first[low] != 0
+            if length < checked:
+                continue
+            at = np.flatnonzero(kept)
+            keys = self.phrase_keys(self.words(low[at], length))
+            if length == checked:
+                kept[at] = np.isin(keys, frequent)
             else:
-                kept = kept[head] & kept[tail]
-            if length == 2 and frequent is not None:
-                at = np.flatnonzero(kept)
-                kept[at] = np.isin(self.phrase_keys(self.words(low[at], 2)), frequent)
-            elif (length > 2) == (frequent is not None):
-                yield length, self.phrase_keys(self.words(low[kept], length)), low[kept], width[kept]
+                yield length, keys, low[at], width[at]
 
 
 INDEX = "before binary, keys binary, words binary, ends binary, langs array<string>, word_langs binary"
-COUNTS = "key long, length int, shard long, place int, n int"
+# A phrase in a shard.  ``spot`` is its place there, its count and its length in one
+# number, as every column of these many rows takes eight bytes.
+COUNTS = "key long, shard long, spot long"
 
 
 @dataclass
@@ -207,25 +209,30 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(k, 1) for batch in batches for k in range(batch.num_rows))
 
 
-def _frequent(index: DataFrame, least: int, pairs: DataFrame | None = None) -> DataFrame:
-    """Phrases that occur ``least`` times in all, a row for each shard that has them, with the ``total``."""
-    longer = pairs is not None
+def _frequent(index: DataFrame, least: int, longest: int, shorter: DataFrame | None = None, checked: int = 0) -> DataFrame:
+    """Phrases of ``checked`` + 1 to ``longest`` words that occur ``least`` times in all.
 
+    A row for each shard that has them: ``key``, ``length``, ``shard``, ``place``, ``total``.
+    ``shorter`` has the frequent phrases of ``checked`` words.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             shard = row.column("shard")[0].as_py()
-            frequent = row.column("pairs").flatten().to_numpy() if longer else None
-            for length, keys, low, width in _open(row.select(["before", "keys"]).to_pylist()[0]).count(frequent):
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(keys), pa.array(np.full(len(keys), length, np.int32)), pa.array(np.full(len(keys), shard)),
-                    pa.array(low.astype(np.int32)), pa.array(width.astype(np.int32))], names=["key", "length", "shard", "place", "n"])
+            frequent = row.column("frequent").flatten().to_numpy() if checked else np.zeros(0, np.int64)
+            found = _open(row.select(["before", "keys"]).to_pylist()[0])
+            for length, keys, low, width in found.count(longest, frequent, checked):
+                spot = (low.astype(np.int64) << 32) | (width << 3) | length
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), shard)), pa.array(spot)],
+                                                 names=["key", "shard", "spot"])
 
     shards = index.select("shard", "before", "keys")
-    if longer:
-        shards = shards.join(pairs.groupBy("shard").agg(F.collect_list("key").alias("pairs")), "shard")
+    if shorter is not None:
+        shards = shards.join(shorter.groupBy("shard").agg(F.collect_list("key").alias("frequent")), "shard")
     # A phrase has one row in each shard at most, however common it is.
-    total = F.sum("n").over(Window.partitionBy("key"))
-    return store(shards.mapInArrow(count, COUNTS).withColumn("total", total).where(F.col("total") >= least), "frequent_phrases")
+    total = F.sum(F.expr("(spot & 4294967295) div 8")).over(Window.partitionBy("key"))
+    return store(shards.mapInArrow(count, COUNTS).withColumn("total", total).where(F.col("total") >= least).select(
+        "key", F.expr("int(spot & 7)").alias("length"), "shard", F.expr("int(spot >> 32)").alias("place"), "total"),
+        "frequent_phrases")
 
 
 def _described(index: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -274,15 +281,16 @@ def find_collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "
     language is ``und``, a null text is empty; phrases are told apart by 64-bit hashes.
     """
     index = _index_texts(docs.select(F.coalesce(docs[lang_col], F.lit(NO_LANGUAGE)).alias("lang"), docs[text_col].alias("text")))
-    short = _frequent(index, least)
-    long = _frequent(index, least, short.where("length = 2").select("shard", "key"))
-    phrases = _described(index, short.unionByName(long))
+    single = _frequent(index, least, 1)
+    pairs = _frequent(index, least, 2, single, 1)
+    longer = _frequent(index, least, LONGEST, pairs, 2)
+    phrases = _described(index, single.unionByName(pairs).unionByName(longer))
 
     # A longer phrase leaves out its two inner ones if they are no more frequent.
     inner = phrases.where("length > 2").select("a", F.explode(F.array(
         F.element_at("parts", -1)["left"], F.element_at("parts", 1)["right"])).alias("key"))
-    longer = inner.groupBy("key").agg(F.max("a").alias("in_longer"))
-    candidates = phrases.where("length > 1").join(longer, "key", "left").where("in_longer is null or in_longer < a")
+    inside = inner.groupBy("key").agg(F.max("a").alias("in_longer"))
+    candidates = phrases.where("length > 1").join(inside, "key", "left").where("in_longer is null or in_longer < a")
 
     counts = store(phrases.select("key", "a"), "phrase_counts")
     totals = _language_sizes(index)

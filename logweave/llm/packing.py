@@ -164,6 +164,6 @@ def pack_documents(spark: SparkSession, folder: str, tokenizers: str | None = No
     """
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE)
     packed = pack_texts(read_table(spark, folder, "documents"), path)
-    checked = F.expr("transform(pieces, p -> struct(p.*, crc32(substring(ids, int(4 * p.offset + 1), int(4 * p.length))) AS ids_crc32))")
-    return packed.select("sequence_id", F.explode(checked).alias("p")).select(
-        F.col("p.id").alias("doc_id"), "p.start", "p.length", "p.ids_crc32", "p.doc_tokens", "sequence_id", "p.offset")
+    checked = F.expr("transform(pieces, p -> struct(p, crc32(substring(ids, int(4 * p.offset + 1), int(4 * p.length))) AS crc32))")
+    return packed.select("sequence_id", F.inline(checked)).select(
+        F.col("p.id").alias("doc_id"), "p.start", "p.length", F.col("crc32").alias("ids_crc32"), "p.doc_tokens", "sequence_id", "p.offset")
