@@ -29,8 +29,9 @@ LONGEST = 5
 LEAST_COUNT = 100
 REPORTED = 2000
 NO_LANGUAGE = "und"
-# Text of one shard.
+# Text of one shard, and of what is hashed at once.
 SHARD_BYTES = 8 << 20
+HASHED_BYTES = 1 << 20
 
 # Everything but space, tab, and what ends a piece of text.
 WORD = np.ones(256, dtype=bool)
@@ -188,7 +189,7 @@ def _index_texts(docs: DataFrame) -> DataFrame:
                 pa.array([p], pa.list_(pa.string())) if isinstance(p, list) else pa.array([p.tobytes()], pa.binary()) for p in parts],
                 names=["before", "keys", "words", "ends", "langs", "word_langs"])
 
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", HASHED_BYTES):
             held.append(_read_words(batch, names))
             size += batch.column("text").nbytes
             if size >= SHARD_BYTES:
