@@ -247,11 +247,10 @@ def post_followers(v: Column) -> Column:
                       F.lit(0).cast("decimal(38,0)"))
 
 
-def post_id(v: Column) -> Column:
-    """The top-level ``id_str``: a string's text or a number's digits, else null."""
-    k = json_kind(v, "$.id_str")
-    return F.when(k.isin("STRING", *_INT_KINDS) | k.startswith("DECIMAL"),
-                  json_text(v, "$.id_str"))
+def post_id(v: Column, path: str = "$.id_str") -> Column:
+    """The id at ``path``: a string's text or a number's digits, else null."""
+    k = json_kind(v, path)
+    return F.when(k.isin("STRING", *_INT_KINDS) | k.startswith("DECIMAL"), json_text(v, path))
 
 
 def is_delete_notice(v: Column) -> Column:

@@ -59,7 +59,7 @@ def ingest_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
         "partition", "offset", "key", "amount", "time", "error")
 
 
-_TRANSACTIONS = r"""
+TRANSACTIONS_SQL = r"""
 WITH rec AS (
   SELECT DISTINCT partition, "offset", decode(key) AS key,
          CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS v
@@ -107,17 +107,17 @@ _ISO_TEXT = r"""CASE WHEN {ms} % 1000 = 0 THEN strftime(make_timestamp({ms} * 10
 
 # DuckDB SQL computing the same results, used by the tests as an independent
 # check of the decoding rules and the aggregates.
-BALANCE_BY_KEY_SQL = _TRANSACTIONS + r"""
+BALANCE_BY_KEY_SQL = TRANSACTIONS_SQL + r"""
 SELECT key, count(*) AS count, CAST(sum(amount) AS BIGINT) AS amount,
        greatest(max(time_ms), 0) AS time_ms
 FROM ok GROUP BY key
 """
 
-INGEST_TRANSACTIONS_SQL = _TRANSACTIONS + r"""
+INGEST_TRANSACTIONS_SQL = TRANSACTIONS_SQL + r"""
 SELECT partition, "offset", key, amount, make_timestamp(time_ms * 1000) AS time, error FROM tx
 """
 
-BANK_BALANCE_SQL = _TRANSACTIONS + r"""
+BANK_BALANCE_SQL = TRANSACTIONS_SQL + r"""
 , b AS (
   SELECT key, count(*) AS count, CAST(sum(amount) AS BIGINT) AS amount,
          greatest(max(time_ms), 0) AS time_ms
@@ -128,7 +128,7 @@ SELECT key, count, amount, time,
 FROM t
 """.replace("ISO", _ISO_TEXT.format(ms="time_ms"))
 
-BANK_BALANCE_CHANGELOG_SQL = _TRANSACTIONS + r"""
+BANK_BALANCE_CHANGELOG_SQL = TRANSACTIONS_SQL + r"""
 , r AS (
   SELECT partition, "offset", key,
          count(*) OVER w AS count, CAST(sum(amount) OVER w AS BIGINT) AS amount,

@@ -98,7 +98,7 @@ def upsert_sink(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # DuckDB SQL computing the same results, used by the tests as an independent
 # check.
-_ORDERS = r"""
+ORDERS_SQL = r"""
 WITH rec AS (
   SELECT DISTINCT partition, "offset", timestamp, decode(value) AS t FROM order_feed
   WHERE value IS NOT NULL
@@ -152,21 +152,21 @@ WITH rec AS (
 ), valid AS (SELECT * FROM o WHERE error IS NULL AND id IS NOT NULL)
 """
 
-INGEST_ORDERS_SQL = _ORDERS + r"""
+INGEST_ORDERS_SQL = ORDERS_SQL + r"""
 SELECT partition, "offset", id, customer_id, state, product, quantity, price, error FROM o
 """
 
-LATEST_ORDER_STATE_SQL = _ORDERS + r"""
+LATEST_ORDER_STATE_SQL = ORDERS_SQL + r"""
 SELECT id, customer_id, state, product, quantity, price, partition, "offset" FROM valid
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, partition DESC, "offset" DESC) = 1
 """
 
-UPSERT_SINK_SQL = _ORDERS + r"""
+UPSERT_SINK_SQL = ORDERS_SQL + r"""
 SELECT id, partition, "offset", raw AS value FROM valid
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, partition DESC, "offset" DESC) = 1
 """
 
-_STATES = _ORDERS + r"""
+_STATES = ORDERS_SQL + r"""
 , upd AS (SELECT * FROM valid WHERE state IS NOT NULL)
 """
 
@@ -196,7 +196,7 @@ SELECT partition, "offset", CAST(step AS INTEGER) AS step, state,
 FROM deltas
 """
 
-CUSTOMER_ORDER_TOTALS_SQL = _ORDERS + r"""
+CUSTOMER_ORDER_TOTALS_SQL = ORDERS_SQL + r"""
 , cur AS (
   SELECT * FROM valid
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, partition DESC, "offset" DESC) = 1

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators.payloads import decode_stock
+from logweave.operators.scan import Measure, offset_block, running_scan
 from logweave.operators.tables import latest_per_key
 from logweave.sources.topics import distinct_records, read_topic
 
@@ -31,6 +32,29 @@ def stock_levels(spark: SparkSession, source_dir: str) -> DataFrame:
     return levels(decode_stock(read_topic(spark, source_dir, TOPIC)))
 
 
+def changes(decoded: DataFrame) -> DataFrame:
+    """Every valid stock record with the level before it and by how much it moves the level.
+
+    There are few products with many records each, so a product is gone through in
+    blocks of offsets.  Copies of a record are dropped on the way.
+    """
+    valid = decoded.where(F.col("error").isNull()).select("partition", "offset", "timestamp", "product", "quantity")
+    seen = running_scan(valid, ["product"], ["partition", "offset"], offset_block(), [
+        Measure("_last", "last", F.struct("quantity"))], inclusive=False)
+    log = seen.withColumn("previous_quantity", F.col("_last.quantity"))
+
+    def level(column: str) -> Column:
+        return F.coalesce(F.col(column).cast("bigint"), F.lit(0))
+
+    return log.select("partition", "offset", "timestamp", "product", "quantity", "previous_quantity",
+                      (level("quantity") - level("previous_quantity")).alias("change"))
+
+
+def stock_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every change of a product's stock, with the level before and after."""
+    return changes(decode_stock(read_topic(spark, source_dir, TOPIC)))
+
+
 # DuckDB SQL computing the same results, used by the tests as an independent
 # check.
 _STOCK = r"""
@@ -62,3 +86,12 @@ SELECT product, quantity, partition, "offset" FROM (
 """
 
 STOCK_LEVELS_STREAM_SQL = "SELECT product, quantity FROM (" + STOCK_LEVELS_SQL + ")"
+
+STOCK_CHANGE_LOG_SQL = _STOCK + r"""
+, log AS (
+  SELECT *, lag(quantity) OVER (PARTITION BY product ORDER BY partition, "offset") AS previous_quantity FROM typed WHERE error IS NULL
+)
+SELECT partition, "offset", timestamp, product, quantity, previous_quantity,
+       CAST(coalesce(quantity, 0) AS BIGINT) - coalesce(previous_quantity, 0) AS change
+FROM log JOIN (SELECT DISTINCT partition, "offset", timestamp FROM stock_feed) USING (partition, "offset")
+"""
