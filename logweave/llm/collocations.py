@@ -32,6 +32,8 @@ NO_LANGUAGE = "und"
 # Text of one shard, and of what is hashed at once.
 SHARD_BYTES = 8 << 20
 HASHED_BYTES = 1 << 20
+# A task gets one shard or so, unless there are more shards than tasks at most.
+MOST_TASKS = 20_000
 
 # Everything but space, tab, and what ends a piece of text.
 WORD = np.ones(256, dtype=bool)
@@ -210,6 +212,12 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(k, 1) for batch in batches for k in range(batch.num_rows))
 
 
+def _join_lists(index: DataFrame, lists: DataFrame) -> DataFrame:
+    """Indexes with the list of each shard; the lists are hashed, so that the large rows aren't sorted."""
+    tasks = min(MOST_TASKS, index.count() + 1)
+    return index.repartition(tasks, "shard").join(lists.hint("shuffle_hash"), "shard")
+
+
 def _frequent(index: DataFrame, least: int, longest: int, shorter: DataFrame | None = None, checked: int = 0) -> DataFrame:
     """Phrases of ``checked`` + 1 to ``longest`` words that occur ``least`` times in all.
 
@@ -228,7 +236,7 @@ def _frequent(index: DataFrame, least: int, longest: int, shorter: DataFrame | N
 
     shards = index.select("shard", "before", "keys")
     if shorter is not None:
-        shards = shards.join(shorter.groupBy("shard").agg(F.collect_list("key").alias("frequent")), "shard")
+        shards = _join_lists(shards, shorter.groupBy("shard").agg(F.collect_list("key").alias("frequent")))
     # A phrase has one row in each shard at most, however common it is.
     total = F.sum(F.expr("(spot & 4294967295) div 8")).over(Window.partitionBy("key"))
     return store(shards.mapInArrow(count, COUNTS).withColumn("total", total).where(F.col("total") >= least).select(
@@ -265,7 +273,7 @@ def _described(index: DataFrame, phrases: DataFrame) -> DataFrame:
     # One shard describes a phrase; its list is no longer than its text.
     chosen = phrases.groupBy("key", "length", "total").agg(F.min(F.struct("shard", "place")).alias("at"))
     lists = chosen.groupBy("at.shard").agg(F.collect_list(F.struct("key", "length", "total", "at.place")).alias("wanted"))
-    return store(index.join(lists, "shard").mapInArrow(
+    return store(_join_lists(index, lists).mapInArrow(
         describe, "key long, length int, a long, lang string, phrase string, parts array<struct<cut:int,left:long,right:long>>"),
         "phrases")
 
