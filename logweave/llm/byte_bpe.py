@@ -13,7 +13,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -25,6 +27,8 @@ from logweave.llm.tables import read_table
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # How the vocabulary's texts are split into pieces; no token crosses a piece.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space of other kinds, and the character that marks cuts in :func:`parts`.
+_RARE = re.compile("[^\\S \n]|\0")
 # Pieces and token pairs remembered per task; when full, the memory starts anew.
 REMEMBERED = 400_000
 
@@ -35,6 +39,20 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def parts(text: str, split: regex.Pattern) -> list[str]:
+    """``text`` in parts of one or more whole pieces.
+
+    A piece ends before a single space and on both sides of a single line break.
+    Cutting there is fast and gives fewer parts; ``split`` finds the pieces of texts
+    with other white space.
+    """
+    if not _RARE.search(text):
+        found = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+        if "" not in found and " " not in found:
+            return found
+    return split.findall(text)
+
+
 class PrefixEncoder:
     """Encodes bytes with a vocabulary whose ranks are also its merge order."""
 
@@ -171,19 +189,20 @@ def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_c
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pieces = PrefixEncoder(ranks.value), regex.compile(SPLIT)
+        encode_piece = lru_cache(REMEMBERED)(lambda piece: encoder.encode(piece.encode()))
         known: dict[str, tuple[list[int], bytes]] = {}
 
-        def learn(piece: str) -> tuple[list[int], bytes]:
+        def learn(part: str) -> tuple[list[int], bytes]:
             if len(known) >= REMEMBERED:
                 known.clear()
-            ids = encoder.encode(piece.encode())
-            known[piece] = ids, " ".join(map(str, ids)).encode()
-            return known[piece]
+            ids = [i for piece in pieces.findall(part) for i in encode_piece(piece)]
+            known[part] = ids, " ".join(map(str, ids)).encode()
+            return known[part]
 
         for batch in slices(batches, "text"):
             rows = []
             for text in batch.column("text").to_pylist():
-                found = [known.get(piece) or learn(piece) for piece in pieces.findall(text or "")]
+                found = [known.get(part) or learn(part) for part in parts(text or "", pieces)]
                 ids = [i for part, _ in found for i in part]
                 rows.append((len(ids), ids, hashlib.sha256(b" ".join([s for _, s in found])).hexdigest(),
                              hashlib.sha256(encoder.decode(ids)).hexdigest()))
