@@ -141,9 +141,11 @@ def search_index(index: DataFrame, phrases: list[tuple[str, np.ndarray]], slack:
                 items, start, end = map(np.concatenate, (items, start, end))
                 order = np.argsort(start, kind="stable")
                 items, start, end = items[order], start[order], end[order]
-                owner = np.searchsorted(begins, start, "right") - 1
+                # A phrase may be placed as if it began up to ``slack`` words before its document.
+                owner = np.searchsorted(begins, start + slack, "right") - 1
+                start, end = np.maximum(start - begins[owner], 0), np.minimum(end - begins[owner], lengths[owner])
                 cuts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1], True])
-                hits = [(int(owner[a]), _merged(start[a:b] - begins[owner[a]], end[a:b] - begins[owner[a]]),
+                hits = [(int(owner[a]), _merged(start[a:b], end[a:b]),
                          sorted(set(items[a:b]))) for a, b in zip(cuts[:-1], cuts[1:])]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([batch.column("segment")[row].as_py()] * len(hits), pa.int64()),

@@ -171,15 +171,16 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def connect(items: DataFrame, near: Near, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def connect(items: DataFrame, signed: DataFrame, near: Near, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``key`` and ``component`` (smallest key reachable) of every item that is linked to another.
 
-    ``items`` has ``key``, ``size``, ``sketch`` (bytes of one length) and
-    ``signatures`` (packed 64-bit numbers); rows with one key are one item.
+    ``items`` has ``key``, ``size`` and ``sketch`` (bytes of one length), and ``signed``
+    has ``key`` and ``signatures`` (packed 64-bit numbers), which is read once; rows
+    with one key are one item.
     ``decide`` reduces pairs (``a``, ``b``) of keys to those that link.
     """
     sketches = store(items.groupBy("key").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch")), "sketches")
-    shared = _shared_signatures(items)
+    shared = _shared_signatures(signed)
 
     def side(name: str) -> DataFrame:
         return sketches.select(F.col("key").alias(name), F.col("size").alias(f"size_{name}"),

@@ -28,6 +28,8 @@ from logweave.llm.tables import read_table, store
 PARITY_BITS = 512
 SPARE_PARTS = 0.25
 BAND_GROWTH = 1.5
+# Similar sets lie at most one size band apart from this similarity on.
+LEAST_PERCENT = 67
 
 SET = "id long, key long, size long, parity binary, signatures binary"
 
@@ -162,12 +164,15 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Groups of documents connected by similarity of their shingle sets.
 
     Two documents link when the Jaccard similarity of their sets of
-    ``length``-word shingles is ``percent`` / 100 or more.  Output per input row:
+    ``length``-word shingles is ``percent`` / 100 or more; ``percent`` must be at least
+    ``LEAST_PERCENT``.  Output per input row:
     the id, ``n_shingles`` and ``component_id``, the smallest id reachable by
     links.  A text without words, or null, links with nothing and is its own
     component.  A null id counts as the smallest bigint in between and is null
     again in the result.  Sets are told apart by 64-bit hashes.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"sets less than {LEAST_PERCENT} percent similar can't be joined")
     lowest = F.lit(-(1 << 63)).cast("long")
     docs = docs.select(F.coalesce(docs[id_col].cast("long"), lowest).alias("id"), docs[text_col].alias("text"))
     sets = _describe(docs, length, percent)
@@ -177,7 +182,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         differ = np.bitwise_count(parity_a ^ parity_b).sum(axis=1, dtype=np.int64)
         return (100 + percent) * differ <= (100 - percent) * (size_a + size_b)
 
-    groups = connect(filled.select("key", "size", F.col("parity").alias("sketch"), "signatures"), near,
+    groups = connect(filled.select("key", "size", F.col("parity").alias("sketch")), filled.select("key", "signatures"), near,
                      lambda pairs: _linked(pairs, sets, docs, length, percent))
 
     # A set's smallest id first, then the smallest of its component.
