@@ -75,14 +75,17 @@ class RangeHasher:
 
     def __init__(self, data: np.ndarray):
         n = len(data)
+        # In place: eight bytes of sums and of powers for each byte of data are all that is held.
+        self._sums = np.zeros(n + 1, dtype=np.uint64)
         powers = np.full(n + 1, _BASE, dtype=np.uint64)
         powers[0] = 1
         np.multiply.accumulate(powers, out=powers)
-        self._sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:n], out=self._sums[1:])
-        inverse = np.full(n + 1, _BASE_INVERSE, dtype=np.uint64)
-        inverse[0] = 1
-        self._inverse = np.multiply.accumulate(inverse, out=inverse)
+        terms = self._sums[1:]
+        np.add(data, np.uint64(1), out=terms)
+        terms *= powers[:n]
+        np.cumsum(terms, out=terms)
+        powers[1:] = _BASE_INVERSE
+        self._inverse = np.multiply.accumulate(powers, out=powers)
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self._sums[end] - self._sums[start]) * self._inverse[start])
