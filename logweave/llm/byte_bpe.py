@@ -29,8 +29,10 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space of other kinds, and the character that marks cuts in :func:`parts`.
 _RARE = re.compile("[^\\S \n]|\0")
-# Pieces and token pairs remembered per task; when full, the memory starts anew.
-REMEMBERED = 400_000
+# Parts of texts and token pairs remembered per task (when full, the memory starts
+# anew), and the latest pieces, which serve new parts.
+REMEMBERED = 250_000
+LATEST_PIECES = 60_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -189,7 +191,7 @@ def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_c
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pieces = PrefixEncoder(ranks.value), regex.compile(SPLIT)
-        encode_piece = lru_cache(REMEMBERED)(lambda piece: encoder.encode(piece.encode()))
+        encode_piece = lru_cache(LATEST_PIECES)(lambda piece: encoder.encode(piece.encode()))
         known: dict[str, tuple[list[int], bytes]] = {}
 
         def learn(part: str) -> tuple[list[int], bytes]:
