@@ -31,8 +31,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _RARE = re.compile("[^\\S \n]|\0")
 # Parts of texts and token pairs remembered per task (when full, the memory starts
 # anew), and the latest pieces, which serve new parts.
-REMEMBERED = 250_000
-LATEST_PIECES = 60_000
+REMEMBERED = 300_000
+LATEST_PIECES = 150_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
