@@ -24,6 +24,10 @@ from logweave.llm.tables import store
 GROUPED = 1 << 21
 COMPARED = 1 << 20
 CROWD = 2048
+# Buckets of signatures hold those of this many items, some 100,000 to 600,000 signatures;
+# links within a chunk travel in pieces of LINKS.
+BUCKET_ITEMS = 4096
+LINKS = 4096
 
 SHARED = "signature long, key long, leader long"
 
@@ -35,35 +39,48 @@ def _rows(columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
 
-def _shared_signatures(sets: DataFrame) -> DataFrame:
+def _bytes_of(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """``values`` between every two of ``cuts``, as binaries."""
+    offsets = (cuts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _shared_signatures(sets: DataFrame, buckets: int) -> DataFrame:
     """Signatures held by several sets, each set with a leader it shares the signature with.
 
-    Sets are grouped where they lie; only the first of each group is shuffled by
-    signature, so a signature that everything shares brings one row per input
-    chunk.  The others are spread evenly.
+    Sets are grouped where they lie; only the first of each group meets those of
+    other input chunks, so a signature that everything shares brings one entry per
+    chunk.  Entries are shuffled in packed arrays, one per chunk and bucket of
+    signatures: 32 bits tell the signatures of a bucket apart, and the rare two
+    that fall together only bring candidates that are then found to differ.
     """
-    names = ["place", "key", "signature", "leader", "crowd"]
+    names = ["bucket", "signatures", "keys"]
 
-    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def grouped() -> pa.RecordBatch:
             signature, key = np.concatenate(held[0]), np.concatenate(held[1])
-            order = np.lexsort((key, signature))
-            signature, key = signature[order], key[order]
-            new = np.r_[True, (signature[1:] != signature[:-1]) | (key[1:] != key[:-1])]
-            signature, key = signature[new], key[new]
-            head = np.r_[True, signature[1:] != signature[:-1]]
-            at = np.flatnonzero(head)
-            group_of = np.cumsum(head) - 1
-            crowd = np.diff(np.r_[at, len(key)]) > 1
-            place = np.where(head, signature, mix((signature ^ key).view(np.uint64)).view(np.int64))
-            return _rows([place, key, np.where(head, 0, signature), np.where(head, 0, key[at][group_of]),
-                          np.where(head, 1 + crowd[group_of], 0).astype(np.int32)], names)
+            bucket = (signature >> np.uint64(32)) % np.uint64(buckets)
+            signature = (bucket << np.uint64(32) | signature & np.uint64(0xFFFFFFFF)).view(np.int64)
+            signature, key, leader, head = _led(signature, key)
+            # A group's first set goes to the signature's bucket, the links within the group
+            # (three numbers each) to any.
+            first, keys = signature[head], key[head]
+            filled, at = np.unique(first >> 32, return_index=True)
+            several = ~(head & np.r_[head[1:], True])
+            links = np.stack([signature[several], key[several], leader[several]], 1).ravel()
+            pieces = np.r_[np.arange(0, len(links), 3 * LINKS), len(links)]
+            spread = -1 - (mix((links[pieces[:-1]] ^ links[pieces[:-1] + 1]).view(np.uint64)) >> np.uint64(1)).view(np.int64)
+            cuts = np.r_[at, len(first)]
+            return pa.RecordBatch.from_arrays([
+                pa.array(np.r_[filled, spread]),
+                pa.concat_arrays([_bytes_of(first.astype(np.uint32), cuts), _bytes_of(links[:0], np.zeros(len(pieces), np.int64))]),
+                pa.concat_arrays([_bytes_of(keys, cuts), _bytes_of(links, pieces)])], names=names)
 
         held: tuple[list, list] = ([], [])
         size = 0
         for batch in batches:
             raw, cuts = pack(batch.column("signatures"))
-            held[0].append(raw.view(np.int64) if raw.ctypes.data % 8 == 0 else raw.copy().view(np.int64))
+            held[0].append(np.frombuffer(raw.tobytes(), np.uint64))
             held[1].append(np.repeat(batch.column("key").to_numpy(), np.diff(cuts) // 8))
             size += len(held[1][-1])
             if size >= GROUPED:
@@ -73,34 +90,39 @@ def _shared_signatures(sets: DataFrame) -> DataFrame:
             yield grouped()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last group of a batch may go on in the next: its leader, and the
-        # leader's row as long as it is unknown whether anyone joins.
-        last, leader, waiting = None, 0, False
+        def met() -> pa.RecordBatch:
+            low = np.concatenate([np.frombuffer(s, np.uint32) for s, _ in held]).astype(np.int64)
+            signature, key, leader, head = _led(last << 32 | low, np.concatenate([np.frombuffer(k, np.int64) for _, k in held]))
+            alone = head & np.r_[head[1:], True]
+            return _rows([signature[~alone], key[~alone], leader[~alone]], ["signature", "key", "leader"])
+
+        held: list[tuple[bytes, bytes]] = []
+        last = -1
         for batch in batches:
-            place, key, signature, old, kind = (batch.column(c).to_numpy() for c in names)
-            plain = kind == 0
-            rows = [[signature[plain], key[plain], old[plain]]]
-            place, key, crowd = place[~plain], key[~plain], kind[~plain] > 1
-            if len(place):
-                head = np.r_[place[0] != last, place[1:] != place[:-1]]
-                if waiting and not head[0] and (key[place == last] != leader).any():
-                    rows.append([np.array([last]), np.array([leader]), np.array([leader])])
-                    waiting = False
-                group_of = np.cumsum(head)
-                leaders = np.r_[leader, key[head]][group_of]
-                several = np.bincount(group_of, weights=crowd | (key != leaders), minlength=group_of[-1] + 1) > 0
-                if not head[0] and not waiting:
-                    several[0] = True
-                kept = several[group_of]
-                rows.append([place[kept], key[kept], leaders[kept]])
-                if len(np.flatnonzero(head)):
-                    waiting = not several[-1]
-                last, leader = place[-1], leaders[-1]
-            yield _rows([np.concatenate(c) for c in zip(*rows)], ["signature", "key", "leader"])
-
-    schema = "place long, key long, signature long, leader long, crowd int"
-    return store(sets.select("key", "signatures").mapInArrow(group, schema)
-                 .repartition("place").sortWithinPartitions("place", "key").mapInArrow(gather, SHARED), "shared_signatures")
+            for bucket, signatures, keys in zip(*(batch.column(c).to_pylist() for c in names)):
+                if bucket < 0:
+                    yield _rows(list(np.frombuffer(keys, np.int64).reshape(-1, 3).T), ["signature", "key", "leader"])
+                    continue
+                if bucket != last and held:
+                    yield met()
+                    held = []
+                last = bucket
+                held.append((signatures, keys))
+        if held:
+            yield met()
+
+    return store(sets.select("key", "signatures").mapInArrow(split, "bucket long, signatures binary, keys binary")
+                 .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(gather, SHARED), "shared_signatures")
+
+
+def _led(signature: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct entries by signature and key, the lowest key of each signature, and where each signature starts."""
+    order = np.lexsort((key, signature))
+    signature, key = signature[order], key[order]
+    new = np.r_[True, (signature[1:] != signature[:-1]) | (key[1:] != key[:-1])]
+    signature, key = signature[new], key[new]
+    head = np.r_[True, signature[1:] != signature[:-1]]
+    return signature, key, key[head][np.cumsum(head) - 1], head
 
 
 def _sketches(batch: pa.RecordBatch, column: str) -> np.ndarray:
@@ -180,7 +202,7 @@ def connect(items: DataFrame, signed: DataFrame, near: Near, decide: Callable[[D
     ``decide`` reduces pairs (``a``, ``b``) of keys to those that link.
     """
     sketches = store(items.groupBy("key").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch")), "sketches")
-    shared = _shared_signatures(signed)
+    shared = _shared_signatures(signed, sketches.count() // BUCKET_ITEMS + 1)
 
     def side(name: str) -> DataFrame:
         return sketches.select(F.col("key").alias(name), F.col("size").alias(f"size_{name}"),
