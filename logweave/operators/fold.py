@@ -12,9 +12,7 @@ hot key is folded sequentially, which a non-associative fold requires.  When the
 fold is associative, passing ``merge`` folds (key, block) ranges in parallel and
 then merges the block states in order, so a hot key is spread over many tasks.
 
-To fold a stream whose records may arrive late, append them to a table (see
-:func:`logweave.streaming.runner.start_append_query`) and fold that table: a
-record that arrives out of order changes every state after it.
+Streams are folded by :func:`logweave.streaming.jobs.fold_query` and ``read_fold``.
 """
 
 from __future__ import annotations

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from logweave.functions.instants import format_instant_millis, utc_date
+from logweave.operators.fold import State, Step, fold_by_key
 from logweave.operators.payloads import decode_pairs, decode_stock, decode_transactions
 from logweave.operators.tables import count_by_key, latest_per_key
 from logweave.plans import bank, colors, orders, purchases, tweets, words
@@ -112,6 +113,29 @@ def read_per_record_balances(spark: SparkSession, root: str) -> DataFrame:
         "partition int, offset bigint, key string, amount bigint, time_ms bigint").parquet(f"{root}/ledger"))
 
 
+# ------------------------------------------------------------------ folds
+
+
+def fold_query(records: DataFrame, root: str) -> StreamingQuery:
+    """Records appended to a ledger, for :func:`read_fold`.
+
+    ``records`` may hold any columns, among them those that give the order.  A record
+    that arrives late changes every state after it, so the ledger keeps records, not states.
+    """
+    return start_append_query(records, f"{root}/ledger", f"{root}/checkpoint")
+
+
+def read_fold(spark: SparkSession, root: str, columns: str, key: str, order: list[str], init: Callable[[], State],
+              step: Step, state_schema: str, merge: Callable[[State, State], State] | None = None,
+              block: list[Column] | None = None) -> DataFrame:
+    """Each key's state after the records received so far, in ``order`` and without copies.
+
+    ``columns`` is the ledger's schema; the rest is as in :func:`logweave.operators.fold.fold_by_key`.
+    """
+    ledger = spark.read.schema(columns).parquet(f"{root}/ledger").distinct()
+    return fold_by_key(ledger, key, order, init, step, state_schema, merge, block)
+
+
 # ------------------------------------------------------------------ counts of current groups
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from logweave.operators.payloads import decode_transactions
 from logweave.plans import bank, colors, orders, purchases, tweets, words
 from logweave.sources.sinks import read_batches, write_batch
 from logweave.sources.topics import read_topic_stream
@@ -258,3 +259,33 @@ def test_streams_over_an_empty_topic(spark, tmp_path):
     assert jobs.favourite_color_changelog_stream(spark, str(folder)).count() == 0
     spark.createDataFrame([], RECORD_SCHEMA).write.parquet(str(folder / "text_lines.parquet"))
     assert jobs.word_count_stream(spark, str(folder)).count() == 0
+
+
+def test_fold_of_a_stream_with_late_records(spark, data_dir, tmp_path):
+    """A fold that depends on the order, over files that arrive last to first."""
+    whole = stage(data_dir, "bank_transactions", str(tmp_path / "whole"), 3)
+    late = tmp_path / "late"
+    late.mkdir()
+    names = sorted(os.listdir(whole), reverse=True)
+    root = str(tmp_path / "fold")
+
+    def step(state, row):
+        return (state[0] * 31 + row["amount"] + row["offset"]) % 1_000_003, state[1] + 1
+
+    def read():
+        return as_set(jobs.read_fold(
+            spark, root, "partition int, offset bigint, key string, amount bigint", "key", ["partition", "offset"],
+            lambda: (7, 0), step, "hash bigint, n bigint"), "key", "hash", "n")
+
+    for arrived in (names[:1], names[1:]):
+        for name in arrived:
+            os.link(os.path.join(whole, name), late / name)
+        accepted = bank.accepted(decode_transactions(stream(spark, str(late)))).selectExpr(
+            "partition", "offset", "key", "cast(amount as bigint) amount")
+        run(jobs.fold_query(accepted, root))
+
+    expected = {}
+    rows = bank.accepted(bank.decoded_transactions(spark, os.path.join(data_dir, SF))).orderBy("partition", "offset").collect()
+    for r in rows:
+        expected[r.key] = step(expected.get(r.key, (7, 0)), {"amount": int(r.amount), "offset": r.offset})
+    assert read() == {(k, *v) for k, v in expected.items()}
