@@ -168,7 +168,8 @@ def _read_words(texts: pa.RecordBatch, lang_names: dict[str, int]) -> tuple[np.n
     data = LOWER[data]
     begin, end, owner = words(data, starts, WORD)
     lang = langs.indices.to_numpy()[owner]
-    hashes = mix(RangeHasher(data)(begin, end) ^ RangeHasher(salt)(at[:-1], at[1:])[lang])
+    # The language's hash is mixed once more: a word may be spelled like its own, or another, language.
+    hashes = mix(RangeHasher(data)(begin, end) ^ mix(RangeHasher(salt)(at[:-1], at[1:]))[lang])
     # Pieces end where a break, or a text's end, lies between two words.
     piece = np.cumsum(BREAK[data])[begin] + owner
     ended = np.r_[np.flatnonzero(piece[1:] != piece[:-1]) + 1, len(piece)]

@@ -51,5 +51,12 @@ def test_report_matches_plain_counts(spark, monkeypatch, shard_bytes):
         assert got == counted(rows, 6, reported)
 
 
+def test_words_spelled_like_a_language(spark):
+    rows = [("de", "das es und de en gut"), ("es", "el de es en und la"), ("en", "a de en es b"), (None, "dies und das und de")] * 3
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(2)
+    got = sorted(map(tuple, collocations.find_collocations(docs, least=3).collect()))
+    assert got == counted(rows, 3, collocations.REPORTED)
+
+
 def test_no_texts(spark):
     assert collocations.find_collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
