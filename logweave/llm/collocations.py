@@ -32,6 +32,8 @@ NO_LANGUAGE = "und"
 # Text of one shard, and of what is hashed at once.
 SHARD_BYTES = 8 << 20
 HASHED_BYTES = 1 << 20
+# Phrases of a shard that are hashed and handed on at once.
+PHRASES_AT_ONCE = 1 << 16
 # A task gets one shard or so, unless there are more shards than tasks at most.
 MOST_TASKS = 20_000
 
@@ -117,12 +119,14 @@ class PhraseIndex:
             kept = kept[head] & kept[tail] if length > 1 else self._first[low] != 0
             if length < checked:
                 continue
-            at = np.flatnonzero(kept)
-            keys = self.phrase_keys(self.words(low[at], length))
-            if length == checked:
-                kept[at] = np.isin(keys, frequent)
-            else:
-                yield length, keys, low[at], width[at]
+            every = np.flatnonzero(kept)
+            for k in range(0, len(every), PHRASES_AT_ONCE):
+                at = every[k:k + PHRASES_AT_ONCE]
+                keys = self.phrase_keys(self.words(low[at], length))
+                if length == checked:
+                    kept[at] = np.isin(keys, frequent)
+                else:
+                    yield length, keys, low[at], width[at]
 
 
 INDEX = "before binary, keys binary, words binary, ends binary, langs array<string>, word_langs binary"
