@@ -1,9 +1,9 @@
 """Named readers that take bounded batches of a topic and resume after a stop.
 
-A reader plans its next batches from the (partition, offset) columns alone: each
-is a set of offset ranges holding at most ``cap`` records.  It then reads one
-batch at a time by those ranges, hands it to a writer, and commits the highest
-offsets before it goes on.  Different reader names progress independently, and
+A reader goes over the topic once and deals what it hasn't had yet into batches of
+at most ``cap`` records, each stored in a folder of its own.  It then takes one
+batch at a time, hands it to a writer, and commits the highest offsets before it
+goes on, so the time for a batch doesn't grow with the topic.  Different reader names progress independently, and
 a new name starts from the earliest offset.
 
 A reader that stops between a write and its commit plans that batch anew under
@@ -28,8 +28,10 @@ from logweave.operators.scan import Measure, offset_block, running_scan
 from logweave.sources.sinks import read_batches, write_batch
 
 COMMIT_SCHEMA = "partition int, offset bigint, last_batch bigint"
-# Batches planned with one pass over the offsets.
-PLANNED_BATCHES = 100
+# Batches planned with one pass over the topic; the driver holds their offset ranges.
+PLANNED_BATCHES = 10_000
+# Offsets that are ranked in one task, with whole records.
+RANKED_OFFSETS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -38,12 +40,11 @@ class Batch:
     batch_id: int
     ranges: list[tuple[int, int, int]]
     records: int
+    path: str
 
     def of(self, records: DataFrame) -> DataFrame:
-        """The batch's records, each once; the ranges reach the scan as filters."""
-        inside = reduce(or_, ((F.col("partition") == p) & F.col("offset").between(first, last)
-                              for p, first, last in self.ranges))
-        return records.where(inside).distinct()
+        """The batch's records, each once, with the columns of the ``records`` it was planned from."""
+        return records.sparkSession.read.schema(records.schema).parquet(self.path)
 
 
 class NamedReader:
@@ -84,24 +85,29 @@ class NamedReader:
     def plan(self, records: DataFrame, batches: int = PLANNED_BATCHES) -> list[Batch]:
         """The next ``batches`` batches in (partition, offset) order.
 
-        Only partition numbers and offsets are read and shuffled; the driver
-        receives one row per batch and partition it touches.
+        Their records are stored apart; the driver receives one row per batch and
+        partition it touches.
         """
         start = self._progress()[1]
-        ranked = running_scan(self.uncommitted(records).select("partition", "offset"), [],
-                              ["partition", "offset"], offset_block(), [Measure("_rank", "count", F.lit(1))])
-        batch_id = (F.lit(start) + F.floor((F.col("_rank") - 1) / F.lit(self.cap))).alias("batch_id")
-        rows = (ranked.where(F.col("_rank") <= self.cap * batches).groupBy(batch_id, "partition")
-                .agg(F.min("offset"), F.max("offset"), F.count(F.lit(1))).collect())
+        ranked = running_scan(self.uncommitted(records), [], ["partition", "offset"],
+                              offset_block(size=RANKED_OFFSETS), [Measure("_rank", "count", F.lit(1))])
+        path = f"{self.base}/planned/{uuid.uuid4().hex}"
+        (ranked.where(F.col("_rank") <= self.cap * batches)
+         .withColumn("_batch", F.lit(start) + F.floor((F.col("_rank") - 1) / F.lit(self.cap))).drop("_rank")
+         .write.partitionBy("_batch").parquet(path))
+        rows = (self.spark.read.schema("partition int, offset bigint, _batch bigint").parquet(path)
+                .groupBy("_batch", "partition").agg(F.min("offset"), F.max("offset"), F.count(F.lit(1))).collect())
         found: dict[int, list] = {}
         for row in sorted(rows):
             found.setdefault(row[0], []).append(tuple(row[1:]))
-        return [Batch(i, [r[:3] for r in ranges], sum(r[3] for r in ranges)) for i, ranges in found.items()]
+        return [Batch(i, [r[:3] for r in ranges], sum(r[3] for r in ranges), f"{path}/_batch={i}")
+                for i, ranges in found.items()]
 
     def commit(self, batch: Batch) -> None:
         """Record that everything up to the end of ``batch`` is written."""
-        marks = [(p, last, batch.batch_id) for p, _, last in batch.ranges]
-        (self.spark.createDataFrame(marks, COMMIT_SCHEMA).coalesce(1).write
+        marks = F.array(*(F.struct(F.lit(p).cast("int").alias("partition"), F.lit(last).cast("bigint").alias("offset"),
+                                   F.lit(batch.batch_id).cast("bigint").alias("last_batch")) for p, _, last in batch.ranges))
+        (self.spark.range(1, numPartitions=1).select(F.inline(marks)).write
          .mode("errorifexists").parquet(f"{self.base}/commits/{uuid.uuid4().hex}"))
 
     def run(self, records: DataFrame, write: Callable[[DataFrame, int], None],

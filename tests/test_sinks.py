@@ -37,6 +37,21 @@ def test_reader_caps_batches_and_resumes(spark, topic, tmp_path):
     assert [b for _, _, b in order] == sorted(b for _, _, b in order)
 
 
+def test_reader_reads_the_topic_once_for_all_batches(spark, topic, tmp_path):
+    topic.write.parquet(str(tmp_path / "topic"))
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    records = spark.read.parquet(str(tmp_path / "topic")).mapInArrow(seen, topic.schema)
+    reader = NamedReader(spark, str(tmp_path), "a", cap=10)
+    assert scan_run(reader, records) == topic.distinct().count()
+    assert read.value <= 2 * topic.count()  # ranking may read it a second time
+
+
 def test_reader_names_are_independent(spark, topic, tmp_path):
     a = NamedReader(spark, str(tmp_path), "a", cap=25)
     scan_run(a, topic, max_batches=2)
