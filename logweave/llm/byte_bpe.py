@@ -5,7 +5,8 @@ For every prefix of a piece of text exactly one token can end its encoding.
 may follow the encoding of what precedes it.  Following ``last`` from the end
 gives the ids.  Appending bytes extends ``last`` without touching what is there;
 an edit keeps it up to the first changed byte.  Time is linear in the length of
-a piece, whatever it holds.
+a piece, whatever it holds.  Short pieces, which are nearly all, are encoded many
+at a time: the same byte of each, then the next.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.llm.packed import slices
+from logweave.llm.packed import Lookup, RangeHasher, gather, mix, pack, slices
 from logweave.llm.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -29,10 +30,15 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space of other kinds, and the character that marks cuts in :func:`parts`.
 _RARE = re.compile("[^\\S \n]|\0")
-# Parts of texts and token pairs remembered per task (when full, the memory starts
-# anew), and the latest pieces, which serve new parts.
+# Parts of texts and token pairs remembered per Python worker (when full, the memory starts anew).
 REMEMBERED = 300_000
-LATEST_PIECES = 150_000
+# Pieces of up to SHORT bytes are encoded together, TOGETHER at a time; their token pairs
+# are remembered in 2 ** PAIR_BITS places.
+SHORT = 32
+TOGETHER = 1 << 15
+PAIR_BITS = 20
+# Bytes of text encoded at a time: with more, a worker's memory grows, and time hardly falls.
+TEXT_SLICE = 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -176,6 +182,103 @@ class PrefixEncoder:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+class PieceEncoder:
+    """Encodes many pieces side by side, as :class:`PrefixEncoder` does one."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.single = PrefixEncoder(ranks)
+        self._longest = min(SHORT, self.single.longest)
+        tokens = list(ranks)
+        data, starts = pack(pa.array(tokens, pa.binary()))
+        self._token = Lookup(RangeHasher(data)(starts[:-1], starts[1:]), np.fromiter(ranks.values(), np.int32))
+        # The two tokens each token is made of (-1: a single byte), and every two that make one.
+        self._halves = np.full((max(ranks.values()) + 1, 2), -1)
+        for token in ranks.values():
+            self._halves[token] = self.single._made_of(token) or -1
+        made = np.array([(ranks[t[:k]], ranks[t[k:]], ranks[t]) for t in tokens for k in range(1, len(t))
+                         if t[:k] in ranks and t[k:] in ranks], np.int64).reshape(-1, 3)
+        self._merged = Lookup(self._pair(made[:, 0], made[:, 1]), made[:, 2])
+        self._follows = np.zeros(1 << PAIR_BITS, np.int64)
+        self.texts = [self.single.tokens.get(token, b"") for token in range(len(self._halves))]
+        self._sizes = np.fromiter(map(len, self.texts), np.int64)
+
+    @staticmethod
+    def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return mix((left.astype(np.uint64) << np.uint64(32)) + right.astype(np.uint64) + np.uint64(1))
+
+    def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = self._pair(left, right)
+        place = pair >> np.uint64(64 - PAIR_BITS)
+        # The upper bits name the pair, the lowest holds the answer.
+        name = (pair << np.uint64(1)).view(np.int64)
+        known = self._follows[place]
+        new = np.flatnonzero((known & -2) != name)
+        if len(new):
+            _, first, again = np.unique(name[new], return_index=True, return_inverse=True)
+            held = self._borders_hold(left[new[first]], right[new[first]])[again]
+            known[new] = name[new] | held
+            self._follows[place[new]] = known[new]
+        return (known & 1).astype(bool)
+
+    def _borders_hold(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """:meth:`PrefixEncoder.may_follow` for many pairs."""
+        holds = np.ones(len(left), dtype=bool)
+        at, left, right = np.arange(len(left)), left.astype(np.int64), right.astype(np.int64)
+        left_made = right_made = np.full(len(left), len(self._halves))
+        while len(at):
+            across = self._merged(self._pair(left, right))
+            broken = (across >= 0) & (across < left_made) & (across <= right_made)
+            holds[at[broken]] = False
+            left_parts, right_parts = self._halves[left], self._halves[right]
+            left_whole, right_whole = left_parts[:, 0] < 0, right_parts[:, 0] < 0
+            undo_left = ~left_whole & (right_whole | (left > right))
+            left_made, right_made = np.where(undo_left, left, left_made), np.where(undo_left, right_made, right)
+            left, right = np.where(undo_left, left_parts[:, 1], left), np.where(undo_left, right, right_parts[:, 0])
+            on = ~broken & ~(left_whole & right_whole)
+            at, left, right, left_made, right_made = (a[on] for a in (at, left, right, left_made, right_made))
+        return holds
+
+    def _last_tokens(self, data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """``last`` of all pieces; the longest pieces come first."""
+        hasher, last = RangeHasher(data), np.zeros(len(data), np.int32)
+        for size in range(1, int(length.max(initial=0)) + 1):
+            end = start[:np.searchsorted(-length, -size, "right")] + size
+            for width in range(min(size, self._longest), 0, -1):
+                begin = end - width
+                token = self._token(hasher(begin, end))
+                fits = np.flatnonzero(token >= 0)
+                if width < size:
+                    fits = fits[self._may_follow(last[begin[fits] - 1], token[fits])]
+                last[end[fits] - 1] = token[fits]
+                end = np.delete(end, fits)
+                if not len(end):
+                    break
+        return last
+
+    def encode(self, pieces: list[bytes]) -> list[bytes]:
+        """The token ids of each piece, as packed 32-bit integers."""
+        out = [b""] * len(pieces)
+        order = sorted(range(len(pieces)), key=lambda k: -len(pieces[k]))
+        long = next((n for n, k in enumerate(order) if len(pieces[k]) <= SHORT), len(order))
+        for k in order[:long]:
+            out[k] = np.array(self.single.encode(pieces[k]), np.int32).tobytes()
+        for first in range(long, len(order), TOGETHER):
+            some = order[first:first + TOGETHER]
+            data, starts = pack(pa.array([pieces[k] for k in some], pa.binary()))
+            last = self._last_tokens(data, starts[:-1], np.diff(starts))
+            # Follow ``last`` from every end at once.
+            ends, begins, kept = starts[1:], starts[:-1], np.zeros(len(data), dtype=bool)
+            while len(ends):
+                kept[ends - 1] = True
+                ends = ends - self._sizes[last[ends - 1]]
+                on = ends > begins
+                ends, begins = ends[on], begins[on]
+            ids, cuts = last[kept].tobytes(), (4 * np.r_[0, np.cumsum(kept)][starts]).tolist()
+            for k, a, b in zip(some, cuts, cuts[1:]):
+                out[k] = ids[a:b]
+        return out
+
+
 def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text",
                  with_ids: bool = True) -> DataFrame:
     """Encode every text, decode the ids again, and give digests of both.
@@ -184,37 +287,44 @@ def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_c
     false), ``ids_sha256`` (of the decimal ids joined by spaces) and
     ``decoded_sha256``.  A null text is empty and has no tokens.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))  # one fixed vocabulary
-    fields = [("id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.list_(pa.int32())),
-              ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]
-    fields = [f for f in fields if with_ids or f[0] != "ids"]
+    # One fixed vocabulary and no parts yet.  A Python worker loads them once, so
+    # the parts that one of its tasks has met also serve the next.
+    shared = docs.sparkSession.sparkContext.broadcast((PieceEncoder(read_ranks(rank_file)), {}))
+    names = ["id", "n_tokens", *["ids"] * with_ids, "ids_sha256", "decoded_sha256"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pieces = PrefixEncoder(ranks.value), regex.compile(SPLIT)
-        encode_piece = lru_cache(LATEST_PIECES)(lambda piece: encoder.encode(piece.encode()))
-        known: dict[str, tuple[list[int], bytes]] = {}
-
-        def learn(part: str) -> tuple[list[int], bytes]:
+        (encoder, known), pieces = shared.value, regex.compile(SPLIT)
+        decimals = [b"%d " % token for token in range(len(encoder.texts))]
+
+        def learn(new: list[str]) -> None:
+            split = [pieces.findall(part) for part in new]
+            lacking = [piece for piece in set().union(*split) if piece not in known]
+            known.update(zip(lacking, encoder.encode([piece.encode() for piece in lacking])))
+            known.update((part, b"".join(map(known.__getitem__, found))) for part, found in zip(new, split))
+
+        def digests(values: list[bytes], ids: np.ndarray, cuts: np.ndarray, end: int) -> list[str]:
+            """Of each text's ``values``, without the last ``end`` bytes."""
+            data, at = gather(values, pa.array(ids), cuts)
+            return [hashlib.sha256(data[a:max(a, b - end)]).hexdigest() for a, b in zip(at.tolist(), at[1:].tolist())]
+
+        for batch in slices(batches, "text", TEXT_SLICE):
+            found = [parts(text or "", pieces) for text in batch.column("text").to_pylist()]
+            every = pa.array([part for some in found for part in some], pa.large_string()).dictionary_encode()
+            distinct = every.dictionary.to_numpy(zero_copy_only=False).tolist()
             if len(known) >= REMEMBERED:
                 known.clear()
-            ids = [i for piece in pieces.findall(part) for i in encode_piece(piece)]
-            known[part] = ids, " ".join(map(str, ids)).encode()
-            return known[part]
-
-        for batch in slices(batches, "text"):
-            rows = []
-            for text in batch.column("text").to_pylist():
-                found = [known.get(part) or learn(part) for part in parts(text or "", pieces)]
-                ids = [i for part, _ in found for i in part]
-                rows.append((len(ids), ids, hashlib.sha256(b" ".join([s for _, s in found])).hexdigest(),
-                             hashlib.sha256(encoder.decode(ids)).hexdigest()))
-            columns = dict(zip(("n_tokens", "ids", "ids_sha256", "decoded_sha256"), zip(*rows)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id") if name == "id" else pa.array(columns[name], kind) for name, kind in fields],
-                names=[name for name, _ in fields])
+            learn([part for part in distinct if part not in known])
+            data, at = gather([known[part] for part in distinct], every.indices, np.cumsum([0, *map(len, found)]))
+            ids, cuts = data.view(np.int32), at // 4
+            columns = {"id": batch.column("id"), "n_tokens": pa.array(np.diff(cuts)),
+                       "ids_sha256": pa.array(digests(decimals, ids, cuts, 1), pa.string()),
+                       "decoded_sha256": pa.array(digests(encoder.texts, ids, cuts, 0), pa.string())}
+            if with_ids:
+                columns["ids"] = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([columns[name] for name in names], names=names)
 
     types = {"id": "long", "n_tokens": "long", "ids": "array<int>"}
-    schema = ", ".join(f"{name} {types.get(name, 'string')}" for name, _ in fields)
+    schema = ", ".join(f"{name} {types.get(name, 'string')}" for name in names)
     return (docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
             .mapInArrow(encode, schema).withColumnRenamed("id", id_col))
 
