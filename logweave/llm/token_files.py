@@ -12,16 +12,18 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logweave.llm.packed import slices
+from logweave.llm.packed import gather, slices
 from logweave.llm.tables import read_table, store
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -91,19 +93,25 @@ class WordEncoder:
         self._tokenizer = tokenizer
         self._tokenizer.encode_special_tokens = True
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self._model, self._code = tokenizer.model, "H" if self.width == 2 else "I"
         self._known = known
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
+    def __call__(self, texts: pa.Array) -> list[bytes]:
         # Rarer kinds of white space stay inside a word for the tokenizer to judge.
-        split = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
-        wanted = set().union(*split)
-        known = self._known
+        for space in "\n\t":
+            texts = pc.replace_substring(texts, space, " ")
+        split = pc.split_pattern(texts.fill_null(""), " ")
+        every = split.flatten().dictionary_encode()
+        words, known = every.dictionary.to_numpy(zero_copy_only=False).tolist(), self._known
         if len(known) >= REMEMBERED:
-            again = {word: known[word] for word in wanted.intersection(known)}
+            again = {word: known[word] for word in words if word in known}
             known.clear()
             known.update(again)
-        self._learn(list(wanted.difference(known)))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        self._learn([word for word in words if word not in known])
+        cuts = split.offsets.to_numpy()
+        data, at = gather([known[word] for word in words], every.indices, cuts - cuts[0])
+        packed, at = data.tobytes(), at.tolist()
+        return [packed[a:b] for a, b in zip(at, at[1:])]
 
     def _learn(self, words: list[str]) -> None:
         """Encode words by their stems, without the punctuation at their ends."""
@@ -114,21 +122,29 @@ class WordEncoder:
             if stem and not stem[-1].lower()[-1].isalnum():
                 stem = word
             pieces.append((stem.lower() if stem.isascii() else stem, word[len(stem):]))
-        parts = list(set().union(*pieces))
-        found: dict[str, bytes] = {}
+        # Stems and punctuation are words too, and may have been met before.
+        known = self._known
+        parts = []
+        for part in set().union(*pieces):
+            if part in known:
+                continue
+            if part.isascii() and part.isalpha():  # nothing to normalise or to split
+                ids = [token.id for token in self._model.tokenize(part)]
+                known[part] = array(self._code, ids).tobytes()
+            else:
+                parts.append(part)
         for first in range(0, len(parts), JOINED_WORDS):
-            self._encode(parts[first:first + JOINED_WORDS], found)
-        for word, (stem, rest) in zip(words, pieces):
-            self._known[word] = found[stem] + found[rest]
+            self._encode(parts[first:first + JOINED_WORDS])
+        known.update((word, known[stem] + known[rest]) for word, (stem, rest) in zip(words, pieces))
 
-    def _encode(self, parts: list[str], found: dict[str, bytes]) -> None:
+    def _encode(self, parts: list[str]) -> None:
         """Encode ``parts`` as one text, which is cut again where each part ends."""
         encoding = self._tokenizer.encode(" ".join(parts), add_special_tokens=False)
         starts = np.fromiter((start for start, _ in encoding.offsets), np.int64)
         ends = np.cumsum(np.fromiter(map(len, parts), np.int64) + 1)
         ids = np.array(encoding.ids, dtype=f"<u{self.width}").tobytes()
         cuts = (np.r_[0, np.searchsorted(starts, ends)] * self.width).tolist()
-        found.update((part, ids[a:b]) for part, a, b in zip(parts, cuts, cuts[1:]))
+        self._known.update((part, ids[a:b]) for part, a, b in zip(parts, cuts, cuts[1:]))
 
 
 def write_token_table(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -164,8 +180,7 @@ def write_token_table(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
 
         for batch in slices(batches, "text"):
             part = batch.column("part")[0].as_py()
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            for doc_id, ids in zip(batch.column("id").to_pylist(), encode(texts)):
+            for doc_id, ids in zip(batch.column("id").to_pylist(), encode(batch.column("text"))):
                 doc_ids.append(doc_id)
                 parts.append(ids + end)
                 size += len(parts[-1]) // width
