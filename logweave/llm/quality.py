@@ -24,7 +24,8 @@ from logweave.llm.tables import read_table
 
 TRAINING_DOCUMENTS = 4000
 STEPS = 200
-TRAINING_SLICE = 1 << 20
+# Bytes of text measured at a time; their measures take many times as much memory.
+TEXT_SLICE = 1 << 20
 RIDGE = 1e-3
 
 _CLASSES = np.zeros((5, 256), dtype=bool)
@@ -136,7 +137,7 @@ def fit(texts: pa.Array, labels: np.ndarray) -> dict[str, np.ndarray]:
     """
     # In slices, so that the texts' bytes are never all unfolded at once.
     parts, done = [], 0
-    for batch in slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), "text", TRAINING_SLICE):
+    for batch in slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), "text", TEXT_SLICE):
         features, owner, length = line_features(batch.column("text"))
         parts.append((features, owner + done, length))
         done += batch.num_rows
@@ -169,7 +170,7 @@ def score_texts(docs: DataFrame, model: dict[str, np.ndarray], text_col: str = "
     which nothing is known.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_col):
+        for batch in slices(batches, text_col, TEXT_SLICE):
             features, owner, length = line_features(batch.column(text_col))
             share = _document_share(marginals(features @ model["weights"], model["link"], owner),
                                     owner, length, batch.num_rows)
