@@ -56,9 +56,11 @@ def search(found: DataFrame, terms: list[str], hits: int = HITS) -> DataFrame:
     totals = counted.groupBy("term").agg(
         F.count(F.lit(1)).alias("posts"), F.count_if(F.col("f") > 0).alias("n"), F.avg("w").alias("a"))
     rarity = F.log(1 + (F.col("posts") - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    length = REPETITION * (1 - LENGTH) + REPETITION * LENGTH * F.col("w") / F.col("a")
+    # From left to right, with rounded factors, so that scores equal the formula's to the last digit.
+    fixed, by_length = round(REPETITION * (1 - LENGTH), 12), round(REPETITION * LENGTH, 12)
+    weight = F.col("f") + F.lit(fixed) + F.lit(by_length) * F.col("w") / F.col("a")
     scored = counted.where("f > 0").join(totals, "term").select(
-        "term", "id", (rarity * ((REPETITION + 1) * F.col("f") / (F.col("f") + length))).alias("score"))
+        "term", "id", (rarity * (REPETITION + 1) * F.col("f") / weight).alias("score"))
     best = Window.partitionBy("term").orderBy(F.desc("score"), "id")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= hits).select("term", "rank", "id", "score")
 
