unusual_transactions: take a week's totals from one running scan

Symptom: the query decoded the topic twice and shuffled about nine times what it read.
Evidence: on 0.05 GB it wrote 428 MB of shuffles and read 513 MB, with 11 exchanges. The totals at both ends of each week were scanned, brought together again, and then joined to a second copy of the decoded transactions.
Fix: a transaction enters its account's running totals at its time and leaves them 7 days later, so the totals before it are its week and no join brings them back. For this, the block scan can take rows that are equal in their order together. The rows returned are the same.
Effect: at 1 GB of input CPU 1000 -> 716 s, shuffle 4.61 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.39 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 1074 -> 772 MB; at 6 GB of input CPU 3976 -> 2998 s, shuffle 28.49 -> 16.29 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 2.33 GB, longest task 26 -> 32 s, peak JVM execution memory of a task 872 -> 520 MB; with hot keys, at 1 GB of input CPU 966 -> 701 s, shuffle 4.61 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.39 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 1074 -> 772 MB.

@@ -57,7 +57,7 @@ def time_block(ts: str = "timestamp", size_ms: int = TIME_BLOCK_MS) -> list[Colu
 
 def running_scan(df: DataFrame, keys: list[str], order: list[str],
                  block: list[Column], measures: list[Measure],
-                 inclusive: bool = True, dedupe: bool = True) -> DataFrame:
+                 inclusive: bool = True, dedupe: bool = True, ties: bool = False) -> DataFrame:
     """Add each measure's running value per ``keys`` in ``order``.
 
     ``order`` must be unique within a key.  With ``inclusive`` the current row
@@ -65,6 +65,10 @@ def running_scan(df: DataFrame, keys: list[str], order: list[str],
     are none, 0 for sums and counts).  ``keys`` may be empty for one global
     order.  Key columns must not be null.
 
+    With ``ties``, ``order`` is a single whole number that may repeat within a key.
+    Rows equal in it count for each other if ``inclusive``, and not otherwise.  This
+    is for sums, counts and greatest values.
+
     ``dedupe`` (the default) drops identical rows after the repartition,
     which removes repeated deliveries without another shuffle.  It also
     keeps the optimizer from narrowing the summary branch's input, so both
@@ -122,8 +126,8 @@ def running_scan(df: DataFrame, keys: list[str], order: list[str],
 
     # Inside the block, in order.
     end = Window.currentRow if inclusive else -1
-    within_w = (Window.partitionBy(*part).orderBy(*[F.col(c) for c in order])
-                .rowsBetween(Window.unboundedPreceding, end))
+    ordered = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order])
+    within_w = (ordered.rangeBetween if ties else ordered.rowsBetween)(Window.unboundedPreceding, end)
     within = data
     for n, m in zip(mnames, measures):
         c = F.col(n)

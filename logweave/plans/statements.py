@@ -36,26 +36,20 @@ def unusual(transactions: DataFrame, least: int = LEAST_IN_WEEK, times: int = TI
     """Transactions of more than ``times`` the mean size of those in the week before.
 
     The week holds the account's earlier transactions of up to 7 days, by their own
-    times; with fewer than ``least`` nothing is unusual.  What happened up to a
-    moment is a running total, and a week is the difference of two.  Totals are
-    scanned in blocks, so an account with a large share of all transactions is
-    spread over many tasks.
+    times; with fewer than ``least`` nothing is unusual.  ``transactions`` must hold
+    each accepted transaction once.  Each enters the account's running totals at its
+    time and leaves them 7 days later, so the totals before a moment are those of its
+    week.  They are scanned in blocks, so an account with a large share of all
+    transactions is spread over many tasks.
     """
     size = F.abs("amount")
-    moments = transactions.groupBy("key", "time_ms").agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("sum"))
-    # For each moment a mark where its week begins, which counts for nothing, and one where it ends.
-    nothing = F.lit(0).cast("bigint")
-    marks = moments.select("key", F.inline(F.array(
-        F.struct((F.col("time_ms") - WEEK_MS).alias("at"), F.lit(0).alias("ends"), nothing.alias("n"), nothing.alias("sum")),
-        F.struct(F.col("time_ms").alias("at"), F.lit(1).alias("ends"), F.col("n"), F.col("sum")))))
-    before = running_scan(marks, ["key"], ["at", "ends"], [F.floor(F.col("at") / F.lit(SCANNED_MS))], [
-        Measure("n_before", "sum", F.col("n")), Measure("sum_before", "sum", F.col("sum"))], inclusive=False)
-    sign = F.col("ends") * 2 - 1
-    weeks = before.groupBy("key", (F.col("at") + (1 - F.col("ends")) * F.lit(WEEK_MS)).alias("time_ms")).agg(
-        F.sum(sign * F.col("n_before")).cast("bigint").alias("week_count"),
-        F.sum(sign * F.col("sum_before")).cast("bigint").alias("week_sum")).where(F.col("week_count") >= least)
-    return (transactions.join(weeks, ["key", "time_ms"]).where(size * F.col("week_count") > times * F.col("week_sum"))
-            .select("partition", "offset", "key", "amount", "time_ms", "week_count",
+    moves = transactions.select("partition", "offset", "key", "amount", F.inline(F.array(
+        F.struct(F.col("time_ms").alias("at"), F.lit(1).alias("n")),
+        F.struct((F.col("time_ms") + WEEK_MS).alias("at"), F.lit(-1).alias("n")))))
+    weeks = running_scan(moves, ["key"], ["at"], [F.floor(F.col("at") / F.lit(SCANNED_MS))], [
+        Measure("week_count", "sum", F.col("n")), Measure("week_sum", "sum", F.col("n") * size)], inclusive=False, ties=True)
+    return (weeks.where((F.col("n") == 1) & (F.col("week_count") >= least) & (size * F.col("week_count") > times * F.col("week_sum")))
+            .select("partition", "offset", "key", "amount", F.col("at").alias("time_ms"), "week_count",
                     (F.col("week_sum") / F.col("week_count")).alias("week_mean")))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from logweave.plans import bank, colors, purchases, topics, words
+from logweave.plans import bank, colors, purchases, statements, topics, words
 
 
 def executed_plan(df) -> str:
@@ -33,6 +33,11 @@ def test_block_scan_reads_its_input_once(spark, data_dir):
     assert "ReadSchema: struct<key:binary,value:binary,partition:int,offset:bigint>" in plan
 
 
+def test_unusual_transactions_are_decoded_once(spark, data_dir):
+    plan = executed_plan(statements.unusual_transactions(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.split("Initial Plan")[0].count("FileScan parquet") == 1
+
+
 def test_batch_jobs_stay_in_the_jvm(spark, data_dir):
     src = os.path.join(data_dir, "sf0.001")
     for job in (bank.balance_by_key, bank.bank_balance_changelog, words.word_count,

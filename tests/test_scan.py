@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators.fold import fold_by_key
 from logweave.operators.scan import Measure, offset_block, running_scan
+from logweave.plans import statements
 
 
 def brute(rows, inclusive=True):
@@ -60,6 +61,33 @@ def test_hot_key_over_many_blocks_with_copies(spark):
     assert scan(spark, copies, block_size=16, dedupe=True) == brute(rows)
 
 
+def test_equal_places_count_together(spark):
+    rows = [(k, at, 10 * at + n) for k in "ab" for at in (1, 2, 2, 2, 5, 9, 9) for n in range(2)]
+    df = spark.createDataFrame(rows, "key string, at bigint, amount bigint")
+    for inclusive in (True, False):
+        got = running_scan(df, ["key"], ["at"], [F.floor(F.col("at") / F.lit(4))], [Measure("sum", "sum", F.col("amount"))],
+                           inclusive=inclusive, dedupe=False, ties=True).select("key", "at", "amount", "sum").collect()
+        assert sorted(map(tuple, got)) == sorted(
+            (k, at, x, sum(r[2] for r in rows if r[0] == k and (r[1] < at or inclusive and r[1] == at))) for k, at, x in rows)
+
+
+def test_unusual_transactions_at_the_edges_of_a_week(spark):
+    week, hour = statements.WEEK_MS, 3_600_000
+    # Made up for the test: equal times, equal amounts, both ends of a week, a missing account and times before 1970.
+    times = [0, 0, 5, 5, hour - 1, hour, hour, 2 * hour, week - 1, week, week + 1, week + 5, week + 6, week + hour, -week, -1, -1]
+    rows = [(0, n, key, (-1) ** n * (900 if n % 4 == 3 else 1 + n % 2), at)
+            for n, (key, at) in enumerate((k, t) for k in ("a", "b", None) for t in times)]
+    expected = []
+    for partition, offset, key, amount, at in rows:
+        sizes = [abs(r[3]) for r in rows if key and r[2] == key and at - week <= r[4] < at]
+        if len(sizes) >= 3 and abs(amount) * len(sizes) > 2 * sum(sizes):
+            expected.append((partition, offset, key, amount, at, len(sizes), sum(sizes) / len(sizes)))
+    df = spark.createDataFrame(rows, "partition int, offset bigint, key string, amount bigint, time_ms bigint")
+    assert expected
+    assert sorted(map(tuple, statements.unusual(df, least=3, times=2).collect())) == sorted(expected)
+    assert statements.unusual(df.limit(0)).count() == 0
+
+
 def test_global_order_without_keys(spark):
     df = spark.createDataFrame([(p, o) for p in range(3) for o in range(0, 50, 3)],
                                "partition int, offset bigint")
