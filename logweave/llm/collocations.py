@@ -14,14 +14,16 @@ longer phrases in which every pair is frequent.  No other phrase can be frequent
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logweave.llm.membership import PLACES, bitmap_of, maybe_in
 from logweave.llm.packed import LOWER, RangeHasher, mix, pack, slices, words
 from logweave.llm.tables import read_table, store
 
@@ -36,6 +38,8 @@ HASHED_BYTES = 1 << 20
 PHRASES_AT_ONCE = 1 << 16
 # A task gets one shard or so, unless there are more shards than tasks at most.
 MOST_TASKS = 20_000
+# Frequent phrases that a bitmap of fixed size tells from most others.
+MOST_MARKED = PLACES // 8
 
 # Everything but space, tab, and what ends a piece of text.
 WORD = np.ones(256, dtype=bool)
@@ -109,10 +113,11 @@ class PhraseIndex:
             total = (total + self._keys[words[:, k]]) * _FACTOR
         return mix(total).view(np.int64)
 
-    def count(self, longest: int, frequent: np.ndarray, checked: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def count(self, longest: int, frequent: Callable[[np.ndarray], np.ndarray],
+              checked: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Length, keys, interval starts and counts of phrases of more than ``checked`` words.
 
-        ``frequent`` has keys of phrases of ``checked`` words; no others may be inside.
+        ``frequent`` tells by their keys which phrases of ``checked`` words may be inside.
         """
         kept = np.zeros(0, dtype=bool)
         for length, (low, width, head, tail) in enumerate(self.intervals(longest), 1):
@@ -124,7 +129,7 @@ class PhraseIndex:
                 at = every[k:k + PHRASES_AT_ONCE]
                 keys = self.phrase_keys(self.words(low[at], length))
                 if length == checked:
-                    kept[at] = np.isin(keys, frequent)
+                    kept[at] = frequent(keys)
                 else:
                     yield length, keys, low[at], width[at]
 
@@ -227,12 +232,23 @@ def _frequent(index: DataFrame, least: int, longest: int, shorter: DataFrame | N
     """Phrases of ``checked`` + 1 to ``longest`` words that occur ``least`` times in all.
 
     A row for each shard that has them: ``key``, ``length``, ``shard``, ``place``, ``total``.
-    ``shorter`` has the frequent phrases of ``checked`` words.
+    ``shorter`` has the frequent phrases of ``checked`` words.  A bitmap of them goes to
+    the indexes, which then stay where they are.  A rare phrase that it lets through
+    costs some rows, but nothing around it reaches ``least``.  If they are too many for
+    the bitmap, the indexes are joined with the list of each shard.
     """
+    bitmap = None
+    if shorter is not None:
+        known = shorter.select("key").distinct()
+        bitmap = bitmap_of(known) if known.count() <= MOST_MARKED else None
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             shard = row.column("shard")[0].as_py()
-            frequent = row.column("frequent").flatten().to_numpy() if checked else np.zeros(0, np.int64)
+            if "frequent" in row.schema.names:
+                frequent = partial(np.isin, test_elements=row.column("frequent").flatten().to_numpy())
+            else:
+                frequent = partial(maybe_in, bitmap)
             found = _open(row.select(["before", "keys"]).to_pylist()[0])
             for length, keys, low, width in found.count(longest, frequent, checked):
                 spot = (low.astype(np.int64) << 32) | (width << 3) | length
@@ -240,7 +256,7 @@ def _frequent(index: DataFrame, least: int, longest: int, shorter: DataFrame | N
                                                  names=["key", "shard", "spot"])
 
     shards = index.select("shard", "before", "keys")
-    if shorter is not None:
+    if shorter is not None and bitmap is None:
         shards = _join_lists(shards, shorter.groupBy("shard").agg(F.collect_list("key").alias("frequent")))
     # A phrase has one row in each shard at most, however common it is.
     total = F.sum(F.expr("(spot & 4294967295) div 8")).over(Window.partitionBy("key"))

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from logweave.llm import collocations
@@ -36,9 +37,10 @@ def counted(rows: list[tuple], least: int, reported: int) -> list[tuple]:
     return sorted(out)
 
 
-@pytest.mark.parametrize("shard_bytes", [1, 3000, 1 << 24])
-def test_report_matches_plain_counts(spark, monkeypatch, shard_bytes):
+@pytest.mark.parametrize("shard_bytes, most_marked", [(1, 1000), (3000, 1000), (1 << 24, 1000), (3000, 0)])
+def test_report_matches_plain_counts(spark, monkeypatch, shard_bytes, most_marked):
     monkeypatch.setattr(collocations, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(collocations, "MOST_MARKED", most_marked)
     rng = random.Random(3)
     phrases = ["New York City", "ab c", "über alle Maßen gut", "one two three four five six", "a a a"]
     rows = [(None, None), ("en", ""), ("de", " \t,.\n"), ("en", "one two\x0bthree four\rfive"), (None, "only here")]
@@ -51,6 +53,17 @@ def test_report_matches_plain_counts(spark, monkeypatch, shard_bytes):
         assert got == counted(rows, 6, reported)
 
 
+def test_indexes_are_moved_only_to_describe_phrases(spark, monkeypatch):
+    joined, join = [], collocations._join_lists
+    monkeypatch.setattr(collocations, "_join_lists", lambda index, lists: (joined.append(lists.columns), join(index, lists))[1])
+    # A bitmap that lets every phrase through changes no count.
+    monkeypatch.setattr(collocations, "maybe_in", lambda bitmap, keys: np.ones(len(keys), dtype=bool))
+    rows = [("en", "one two three four"), ("en", "two three one two"), (None, "one rare"), ("en", None)] * 4
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(2)
+    assert sorted(map(tuple, collocations.find_collocations(docs, least=5).collect())) == counted(rows, 5, collocations.REPORTED)
+    assert joined == [["shard", "wanted"]]
+
+
 def test_words_spelled_like_a_language(spark):
     rows = [("de", "das es und de en gut"), ("es", "el de es en und la"), ("en", "a de en es b"), (None, "dies und das und de")] * 3
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(2)
